@@ -1,0 +1,27 @@
+"""Column expressions used by the loads and reports (all JVM-side built-ins)."""
+
+from matchframe.functions.casts import (
+    date_prefix,
+    decimal_text,
+    optional_int,
+    optional_int_malformed,
+    strict_int,
+    strict_int_text,
+    truncated_int,
+    truncated_int_malformed,
+)
+from matchframe.functions.expressions import case_indicator, round_half_away, team_won
+
+__all__ = [
+    "case_indicator",
+    "date_prefix",
+    "decimal_text",
+    "optional_int",
+    "optional_int_malformed",
+    "round_half_away",
+    "strict_int",
+    "strict_int_text",
+    "team_won",
+    "truncated_int",
+    "truncated_int_malformed",
+]
