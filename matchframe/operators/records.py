@@ -25,6 +25,12 @@ from matchframe.functions.casts import (
 from matchframe.specs import GAME_COLUMNS, GAME_FEED_HEADERS, TEAM_COLUMNS, TEAM_FEED_HEADERS
 
 
+# The raw id text kept beside the typed columns for reject reports. Column
+# names are case-insensitive, so it cannot keep the feed name ``TEAM_ID``
+# next to ``team_id``.
+RAW_ID = "raw_id"
+
+
 class MissingHeaderError(ValueError):
     """A feed lacks a header the load needs."""
 
@@ -59,7 +65,7 @@ def type_teams(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
         F.col("CITY").alias("city"),
         F.col("ARENA").alias("arena"),
         optional_int("ARENACAPACITY").alias("arena_capacity"),
-        F.col("TEAM_ID"),
+        F.col("TEAM_ID").alias(RAW_ID),
         team_reject_reason().alias("reject_reason"),
     )
 
@@ -99,8 +105,7 @@ def type_games(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
         truncated_int("PTS_home").alias("pts_home"),
         truncated_int("PTS_away").alias("pts_away"),
         strict_int("HOME_TEAM_WINS").alias("home_team_wins"),
-        F.col("GAME_ID"),
-        F.col("HOME_TEAM_WINS"),
+        F.col("GAME_ID").alias(RAW_ID),
         game_reject_reason().alias("reject_reason"),
     )
 
@@ -118,7 +123,7 @@ def rejected(typed: DataFrame, position: Sequence[str], raw_id: str) -> DataFram
     """
     return (
         typed.filter(F.col("reject_reason").isNotNull())
-        .select(*position, raw_id, F.col("reject_reason").alias("reason"))
+        .select(*position, F.col(RAW_ID).alias(raw_id), F.col("reject_reason").alias("reason"))
         .dropDuplicates(list(position))
     )
 

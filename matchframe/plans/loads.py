@@ -21,8 +21,9 @@ from matchframe.operators.constraints import (
     first_on_all_keys,
     insert_if_absent,
     raise_on_unknown_teams,
+    unknown_team_references,
 )
-from matchframe.operators.records import type_games, type_teams, well_formed
+from matchframe.operators.records import team_rejects, type_games, type_teams, well_formed
 from matchframe.sources import store
 from matchframe.specs import (
     FEED_POSITION,
@@ -72,30 +73,51 @@ def accepted_games(
 def load_teams(spark: SparkSession, team_feed: DataFrame, location: str) -> DataFrame:
     """Append the feed's new teams to the store; returns the appended rows.
 
-    The batch is checkpointed before the write so the append does not read
-    the table it writes, and the returned rows stay valid afterwards.
+    Malformed records are appended to the ``team_rejects`` quarantine table
+    with their first error. The batch is checkpointed before the write so the
+    append does not read the table it writes, and the returned rows stay
+    valid afterwards.
     """
     stored = store.table_scan(spark, location, "teams")
     batch = teams_to_insert(team_feed, stored).checkpoint()
+    store.quarantine_append(team_rejects(team_feed, FEED_POSITION), location, "team_rejects")
     store.validated_append(batch, location, "teams")
     return batch
 
 
+# What a games load does with an accepted game that names a team not stored:
+# fail the load before writing anything, or set such games aside in the
+# ``unknown_team_games`` quarantine table and store the rest.
+RAISE = "raise"
+QUARANTINE = "quarantine"
+
+
 def load_games(
     spark: SparkSession,
     game_records: DataFrame,
     location: str,
     position: Sequence[str] = FEED_POSITION,
+    unknown_teams: str = RAISE,
 ) -> DataFrame:
     """Append the accepted games of a feed to the store; returns them with positions.
 
-    An accepted game naming a team that is not stored fails the load before
-    anything is written.
+    With ``unknown_teams="raise"`` an accepted game naming a team that is not
+    stored fails the load before anything is written. With ``"quarantine"``
+    those games (and only those) are written to the quarantine table instead;
+    they still held their keys during acceptance, so a reload sets the same
+    games aside again and adds nothing.
     """
+    if unknown_teams not in (RAISE, QUARANTINE):
+        raise ValueError(f"unknown_teams must be {RAISE!r} or {QUARANTINE!r}")
     stored = store.table_scan(spark, location, "games")
     teams = store.table_scan(spark, location, "teams")
     accepted = accepted_games(game_records, stored, position).checkpoint()
-    raise_on_unknown_teams(accepted, teams)
+    if unknown_teams == RAISE:
+        raise_on_unknown_teams(accepted, teams)
+    else:
+        orphans = unknown_team_references(accepted, teams, [*position, "game_id"])
+        store.quarantine_append(orphans, location, "unknown_team_games")
+        accepted = accepted.join(orphans.select(*position), list(position), "left_anti")
     store.validated_append(accepted, location, "games")
     return accepted
 
@@ -106,11 +128,13 @@ def run_pipeline(
     game_feed: DataFrame,
     location: str,
     reset: bool = False,
+    unknown_teams: str = RAISE,
 ) -> dict[str, DataFrame]:
     """Create (or, with ``reset``, empty) the store, load teams then games, report.
 
-    Returns the three reports over the stored tables (lazy) under the keys
-    ``head_to_head``, ``home_advantage`` and ``season_scoring``.
+    The three reports (``head_to_head``, ``home_advantage`` and
+    ``season_scoring``, with their defaults) are written under
+    ``{location}/reports`` and returned as read back from there.
     """
     from matchframe.plans import reports
 
@@ -119,14 +143,20 @@ def run_pipeline(
     else:
         store.table_create(spark, location)
     load_teams(spark, team_feed, location)
-    load_games(spark, game_feed, location)
+    load_games(spark, game_feed, location, unknown_teams=unknown_teams)
     games = store.table_scan(spark, location, "games")
     teams = store.table_scan(spark, location, "teams")
-    return {
+    results = {
         "head_to_head": reports.head_to_head(games, teams),
         "home_advantage": reports.home_advantage(games, teams),
         "season_scoring": reports.season_scoring(games),
     }
+    out = {}
+    for name, df in results.items():
+        path = f"{location.rstrip('/')}/reports/{name}"
+        df.coalesce(1).write.mode("overwrite").parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out
 
 
 def inserted_per_file(accepted: DataFrame) -> DataFrame:

@@ -25,8 +25,10 @@ from matchframe.session import broadcast_if_small
 
 # One CSV field after its leading comma: a quoted field with doubled quotes
 # inside, or any run of non-comma characters. Lines are prefixed with a comma
-# so every field, including an empty first one, has a non-empty match.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# so every field, including an empty first one, has a non-empty match. The
+# quantifiers are possessive so a long quoted field is matched without
+# backtracking (a backtracking group recurses once per character).
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 LINE_COLUMNS = ["feed_file", "received_at", "line_no", "line"]
 

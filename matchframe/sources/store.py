@@ -90,6 +90,15 @@ def validated_append(df: DataFrame, location: str, table: str) -> None:
     )
 
 
+def quarantine_append(df: DataFrame, location: str, name: str) -> None:
+    """Append set-aside records to the quarantine table ``name`` of the store."""
+    df.write.mode("append").parquet(f"{location.rstrip('/')}/quarantine/{name}")
+
+
+def read_quarantine(spark: SparkSession, location: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{location.rstrip('/')}/quarantine/{name}")
+
+
 def clustered_write(df: DataFrame, path: str) -> None:
     """Rewrite a games table at ``path`` partitioned by season, sorted by date and home team."""
     _writer(clustered(df.select(*GAME_COLUMNS), "games"), "games", "overwrite").parquet(path)
