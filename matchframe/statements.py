@@ -102,8 +102,8 @@ DROP_RECORDS = f"""drop_text AS (
 
 
 def _greedy(cand: str) -> str:
-    """CTE text: ``greedy`` rounds over ``{cand}`` (with ``pos``) and ``accepted`` rows."""
-    return f"""greedy(rnd, pos, state) AS (
+    """CTE text: rounds ``greedy_{cand}`` over ``{cand}`` (with ``pos``), ``accepted_{cand}``."""
+    return f"""greedy_{cand}(rnd, pos, state) AS (
   SELECT 0, pos, 0 FROM {cand}
   UNION ALL
   SELECT rnd + 1, pos, CASE WHEN state <> 0 THEN state WHEN acc THEN 1 WHEN blocked THEN 2 ELSE 0 END
@@ -118,12 +118,12 @@ def _greedy(cand: str) -> str:
           AND g.pos = min(CASE WHEN g.state = 0 THEN g.pos END)
                 OVER (PARTITION BY c.game_date, c.home_team_id, c.visitor_team_id) AS acc,
         count(*) FILTER (WHERE g.state = 0) OVER () AS pending
-      FROM greedy g JOIN {cand} c USING (pos)
+      FROM greedy_{cand} g JOIN {cand} c USING (pos)
     ) WHERE pending > 0
   )
 ), accepted_{cand} AS (
-  SELECT c.* FROM greedy g JOIN {cand} c USING (pos)
-  WHERE g.rnd = (SELECT max(rnd) FROM greedy) AND g.state = 1
+  SELECT c.* FROM greedy_{cand} g JOIN {cand} c USING (pos)
+  WHERE g.rnd = (SELECT max(rnd) FROM greedy_{cand}) AND g.state = 1
 )"""
 
 
@@ -334,26 +334,34 @@ HEAD_TO_HEAD_RATIO = over_stored(
     sum(CASE WHEN b_won THEN 1 ELSE 0 END)::BIGINT AS team_b_wins, count(*)::BIGINT AS total_games
   FROM ({_H2H_ITEMS}))"""
 )
-_HOME_MEANS = f"""SELECT g.home_team_id, t.nickname AS team, count(*)::BIGINT AS home_games_played,
-  {round2_mean('sum(pts_home)', 'count(pts_home)')} AS avg_home_pts,
-  {round2_mean('sum(pts_away)', 'count(pts_away)')} AS avg_opponent_pts,
-  {round2_mean('sum(pts_home - pts_away)', _MARGIN_N)} AS avg_home_margin
-FROM games g JOIN teams t ON t.team_id = g.home_team_id"""
-HOME_ADVANTAGE = over_stored(
-    f"""SELECT team, home_games_played, avg_home_pts, avg_opponent_pts, avg_home_margin FROM (
-  {_HOME_MEANS} GROUP BY g.home_team_id, t.nickname HAVING count(*) > 50)
+def home_advantage(table: str) -> str:
+    """The home advantage leaderboard (more than 50 home games, top 5) over ``table``."""
+    return f"""SELECT team, home_games_played, avg_home_pts, avg_opponent_pts, avg_home_margin FROM (
+  SELECT g.home_team_id, t.nickname AS team, count(*)::BIGINT AS home_games_played,
+    {round2_mean('sum(pts_home)', 'count(pts_home)')} AS avg_home_pts,
+    {round2_mean('sum(pts_away)', 'count(pts_away)')} AS avg_opponent_pts,
+    {round2_mean('sum(pts_home - pts_away)', _MARGIN_N)} AS avg_home_margin
+  FROM {table} g JOIN teams t ON t.team_id = g.home_team_id
+  GROUP BY g.home_team_id, t.nickname HAVING count(*) > 50)
 ORDER BY avg_home_margin DESC NULLS LAST, home_team_id LIMIT 5"""
-)
+
+
+HOME_ADVANTAGE = over_stored(home_advantage("games"))
 HOME_ADVANTAGE_BY_SEASON = over_stored(
     f"""SELECT g.season, g.home_team_id, t.nickname AS team, count(*)::BIGINT AS home_games_played,
   {round2_mean('sum(pts_home - pts_away)', _MARGIN_N)} AS avg_home_margin
 FROM games g JOIN teams t ON t.team_id = g.home_team_id GROUP BY g.season, g.home_team_id, t.nickname"""
 )
-_SEASON_MEANS = f"""SELECT season,
+def season_means(table: str) -> str:
+    """Season scoring means over ``table`` (default first season 2004)."""
+    return f"""SELECT season,
   {round2_mean('sum(pts_home + pts_away)', 'count(*)')} AS avg_combined_score,
   {round2_mean('sum(pts_home)', 'count(*)')} AS avg_home_score,
   {round2_mean('sum(pts_away)', 'count(*)')} AS avg_away_score
-FROM games WHERE season >= 2004 AND pts_home IS NOT NULL AND pts_away IS NOT NULL GROUP BY season"""
+FROM {table} WHERE season >= 2004 AND pts_home IS NOT NULL AND pts_away IS NOT NULL GROUP BY season"""
+
+
+_SEASON_MEANS = season_means("games")
 SEASON_SCORING = over_stored(_SEASON_MEANS + " ORDER BY season")
 SCORING_TREND_SERIES = over_stored(
     f"""SELECT season, 'avg_combined_score' AS series, avg_combined_score AS value FROM ({_SEASON_MEANS})
@@ -386,3 +394,46 @@ FROM (SELECT season, home_team_id AS team_id, true AS is_home, home_team_wins =
 WHERE team_id IN (SELECT team_id FROM teams)
 GROUP BY season, team_id"""
 )
+
+
+# The stored games after the later drop files are loaded on top, in arrival
+# order (every games feed file before every drop file): one acceptance over
+# both, since first wins in arrival order however files are batched.
+AFTER_DROPS = (
+    STORED_TABLES
+    + f""", {DROP_RECORDS}, drop_typed AS (
+  {_reasoned(_typed_games('drop_records', 'line_no'))}
+), all_cand AS (
+  SELECT *, row_number() OVER (ORDER BY src, feed_file, line) AS pos FROM (
+    SELECT 0 AS src, feed_file, feed_line AS line, {GAME_COLS} FROM typed_games
+    UNION ALL
+    SELECT 1, feed_file, line, {GAME_COLS} FROM drop_typed WHERE reason IS NULL)
+), {_greedy('all_cand')}, stored_arrivals AS (
+  SELECT * FROM accepted_all_cand
+  WHERE home_team_id IN (SELECT team_id FROM teams) AND visitor_team_id IN (SELECT team_id FROM teams)
+), final_games AS (
+  SELECT {GAME_COLS} FROM stored_arrivals
+)
+"""
+)
+
+
+def after_drops(body: str) -> str:
+    """A statement over ``final_games``: the stored games after the drop files."""
+    return AFTER_DROPS + body
+
+
+LOAD_METRICS = after_drops(
+    """, file_records AS (
+  SELECT feed_file, line, reason FROM game_records
+  UNION ALL SELECT feed_file, line, reason FROM drop_typed
+)
+SELECT r.feed_file, count(DISTINCT r.line)::BIGINT AS records_read,
+  count(DISTINCT r.line) FILTER (WHERE r.reason IS NULL OR r.reason = 'bad_win_flag')::BIGINT
+    AS records_parsed,
+  coalesce(max(i.n), 0)::BIGINT AS records_inserted
+FROM file_records r
+LEFT JOIN (SELECT feed_file, count(*) AS n FROM stored_arrivals GROUP BY feed_file) i
+  ON i.feed_file = r.feed_file
+GROUP BY r.feed_file"""
+)
