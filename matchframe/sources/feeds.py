@@ -134,8 +134,7 @@ def parse_files(files: DataFrame, headers: Sequence[str]) -> DataFrame:
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per CSV file under ``path``: name, modification time and full text."""
     return (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(
             F.col("_metadata.file_name").alias("feed_file"),
             F.col("_metadata.file_modification_time").alias("received_at"),
