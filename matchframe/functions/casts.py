@@ -35,10 +35,13 @@ def strict_int_text(c: Column | str) -> Column:
 
 
 def strict_int(c: Column | str) -> Column:
-    """Strict integer text to bigint; NULL when malformed, empty or beyond 64 bits."""
+    """Strict integer text to bigint; NULL when malformed, empty or beyond 64 bits.
+
+    One pattern test guards the text; the cast itself takes the sign and
+    leading zeros and returns NULL past 64 bits.
+    """
     c = _col(c)
-    digits = F.regexp_extract(c, STRICT_INT_PATTERN, 1)
-    return F.when(c.rlike(STRICT_INT_PATTERN), digits.try_cast("bigint")).cast("bigint")
+    return F.when(c.rlike(STRICT_INT_PATTERN), F.trim(c, F.lit(" ")).try_cast("bigint")).cast("bigint")
 
 
 def optional_int(c: Column | str) -> Column:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,12 +109,14 @@ def first_on_all_keys(
     loop ends), and rounds touch only contested rows, never the whole feed.
 
     Position copies (rows equal at one position) are allowed in ``df``.
-    The result is checkpointed in the shared folder and has ``df``'s columns.
+    The input is persisted while it is read by the per-key aggregates; the
+    result is checkpointed in the shared folder (cutting its lineage) and
+    has ``df``'s columns.
     """
     shared_dir(df.sparkSession)
     columns = df.columns
     first_key, other_keys = list(keys[0]), [list(k) for k in keys[1:]]
-    with_pos = df.withColumn(POS, _pos(order))
+    with_pos = df.withColumn(POS, _pos(order)).persist(StorageLevel.MEMORY_AND_DISK)
     rest = [c for c in columns if c not in first_key]
 
     by_first = with_pos.groupBy(*first_key).agg(
@@ -129,7 +132,7 @@ def first_on_all_keys(
             "_alone",
             F.col("_alone") & (F.col(f"_lo{i}") == F.col(f"_hi{i + 1}")),
         )
-    heads = heads.checkpoint()
+    heads = heads.persist(StorageLevel.MEMORY_AND_DISK)
 
     clean = heads.filter(F.col("_alone")).select(*columns)
     contested_ids = heads.filter(~F.col("_alone")).select(*first_key)
@@ -151,6 +154,9 @@ def first_on_all_keys(
     out = clean
     for part in accepted_parts:
         out = out.unionByName(part)
+    out = out.checkpoint()
+    heads.unpersist()
+    with_pos.unpersist()
     return out
 
 

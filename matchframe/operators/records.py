@@ -14,14 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.functions.casts import (
-    date_prefix,
-    optional_int,
-    optional_int_malformed,
-    strict_int,
-    truncated_int,
-    truncated_int_malformed,
-)
+from matchframe.functions.casts import date_prefix, optional_int, strict_int, truncated_int
 from matchframe.specs import GAME_COLUMNS, GAME_FEED_HEADERS, TEAM_COLUMNS, TEAM_FEED_HEADERS
 
 
@@ -42,22 +35,14 @@ def require_headers(raw: DataFrame, headers: Sequence[str]) -> None:
         raise MissingHeaderError(f"feed lacks required headers: {missing}")
 
 
-def team_reject_reason() -> Column:
-    """First error of a team record: capacity, then id, then required text."""
-    return (
-        F.when(optional_int_malformed("ARENACAPACITY"), F.lit("bad_capacity"))
-        .when(strict_int("TEAM_ID").isNull(), F.lit("bad_team_id"))
-        .when(
-            F.col("ABBREVIATION").isNull() | F.col("NICKNAME").isNull() | F.col("CITY").isNull(),
-            F.lit("missing_field"),
-        )
-    )
-
-
 def type_teams(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Typed team columns, ``reject_reason`` and the ``keep`` columns (positions)."""
+    """Typed team columns, ``reject_reason`` and the ``keep`` columns (positions).
+
+    Typing runs in one projection and the reason in the next, over the typed
+    values, so each field's pattern test runs once per record.
+    """
     require_headers(raw, TEAM_FEED_HEADERS)
-    return raw.select(
+    typed = raw.select(
         *keep,
         strict_int("TEAM_ID").alias("team_id"),
         F.col("ABBREVIATION").alias("abbreviation"),
@@ -66,36 +51,35 @@ def type_teams(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
         F.col("ARENA").alias("arena"),
         optional_int("ARENACAPACITY").alias("arena_capacity"),
         F.col("TEAM_ID").alias(RAW_ID),
-        team_reject_reason().alias("reject_reason"),
-    )
-
-
-def game_reject_reason() -> Column:
-    """First reason a game record is dropped before key checks."""
-    any_missing = None
-    for h in GAME_FEED_HEADERS:
-        cond = F.col(h).isNull()
-        any_missing = cond if any_missing is None else (any_missing | cond)
-    bad_number = (
-        strict_int("GAME_ID").isNull()
-        | strict_int("SEASON").isNull()
-        | strict_int("HOME_TEAM_ID").isNull()
-        | strict_int("VISITOR_TEAM_ID").isNull()
-        | strict_int("HOME_TEAM_WINS").isNull()
-        | truncated_int_malformed("PTS_home")
-        | truncated_int_malformed("PTS_away")
+        F.coalesce(F.col("ARENACAPACITY") != F.lit(""), F.lit(False)).alias("_has_capacity"),
     )
-    return (
-        F.when(any_missing, F.lit("missing_field"))
-        .when(bad_number, F.lit("malformed_number"))
-        .when(~strict_int("HOME_TEAM_WINS").isin(0, 1), F.lit("bad_win_flag"))
+    # First error: capacity, then id, then required text.
+    reason = (
+        F.when(F.col("_has_capacity") & F.col("arena_capacity").isNull(), F.lit("bad_capacity"))
+        .when(F.col("team_id").isNull(), F.lit("bad_team_id"))
+        .when(
+            F.col("abbreviation").isNull() | F.col("nickname").isNull() | F.col("city").isNull(),
+            F.lit("missing_field"),
+        )
     )
+    return typed.select(*keep, *TEAM_COLUMNS, RAW_ID, reason.alias("reject_reason"))
 
 
 def type_games(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Typed game columns, ``reject_reason`` and the ``keep`` columns (positions)."""
+    """Typed game columns, ``reject_reason`` and the ``keep`` columns (positions).
+
+    The reason is the first rule the record breaks: a loaded field absent
+    (``missing_field``), a number that does not type (``malformed_number``;
+    an empty score is NULL, not malformed), or a flag other than 0 or 1
+    (``bad_win_flag``). It is derived from the typed values in a second
+    projection, so each field's pattern test runs once per record.
+    """
     require_headers(raw, GAME_FEED_HEADERS)
-    return raw.select(
+    missing = None
+    for h in GAME_FEED_HEADERS:
+        cond = F.col(h).isNull()
+        missing = cond if missing is None else (missing | cond)
+    typed = raw.select(
         *keep,
         strict_int("GAME_ID").alias("game_id"),
         date_prefix("GAME_DATE_EST").alias("game_date"),
@@ -106,8 +90,25 @@ def type_games(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
         truncated_int("PTS_away").alias("pts_away"),
         strict_int("HOME_TEAM_WINS").alias("home_team_wins"),
         F.col("GAME_ID").alias(RAW_ID),
-        game_reject_reason().alias("reject_reason"),
+        missing.alias("_missing"),
+        (F.col("PTS_home") != F.lit("")).alias("_has_home"),
+        (F.col("PTS_away") != F.lit("")).alias("_has_away"),
+    )
+    bad_number = (
+        F.col("game_id").isNull()
+        | F.col("season").isNull()
+        | F.col("home_team_id").isNull()
+        | F.col("visitor_team_id").isNull()
+        | F.col("home_team_wins").isNull()
+        | (F.col("_has_home") & F.col("pts_home").isNull())
+        | (F.col("_has_away") & F.col("pts_away").isNull())
+    )
+    reason = (
+        F.when(F.col("_missing"), F.lit("missing_field"))
+        .when(bad_number, F.lit("malformed_number"))
+        .when(~F.col("home_team_wins").isin(0, 1), F.lit("bad_win_flag"))
     )
+    return typed.select(*keep, *GAME_COLUMNS, RAW_ID, reason.alias("reject_reason"))
 
 
 def well_formed(typed: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -111,7 +111,7 @@ def load_games(
         raise ValueError(f"unknown_teams must be {RAISE!r} or {QUARANTINE!r}")
     stored = store.table_scan(spark, location, "games")
     teams = store.table_scan(spark, location, "teams")
-    accepted = accepted_games(game_records, stored, position).checkpoint()
+    accepted = accepted_games(game_records, stored, position)
     if unknown_teams == RAISE:
         raise_on_unknown_teams(accepted, teams)
     else:

@@ -47,8 +47,18 @@ DROP_HEADERS = [
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a landed feed table ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read a landed feed table ``{folder}/{name}.parquet``.
+
+    Typing a feed is CPU-bound pattern matching fused into the scan. A feed
+    written as a few large row groups scans in fewer tasks than the cluster
+    has cores, so it is then spread round-robin over the default parallelism
+    first; a feed that already splits widely is left as it is.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def strip_cr(line: Column) -> Column:

@@ -27,7 +27,14 @@ from matchframe.sources import feeds, store
 from matchframe.specs import DROP_POSITION, GAME_FEED_HEADERS, GAMES_SCHEMA
 
 
-def landed_files(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+# Files per micro-batch: each batch pays one games load (a few jobs and a
+# scan of the stored keys), so batches take several files at once.
+FILES_PER_TRIGGER = 10
+
+
+def landed_files(
+    spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """A stream of whole landed files: ``feed_file``, ``received_at`` and ``value``.
 
     Files are taken oldest first by modification time, ``files_per_trigger``
@@ -46,7 +53,9 @@ def landed_files(spark: SparkSession, landing: str, files_per_trigger: int = 1)
     )
 
 
-def landed_records(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def landed_records(
+    spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """A stream of header-addressed text records of the landed files."""
     return feeds.parse_files(landed_files(spark, landing, files_per_trigger), feeds.DROP_HEADERS)
 
@@ -63,7 +72,7 @@ def incremental_game_load(
     landing: str,
     location: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     unknown_teams: str = loads.RAISE,
 ) -> DataFrame:
     """Load the landed game files into the store's games table, batch by batch.
@@ -89,7 +98,7 @@ def stream_game_rejects(
     landing: str,
     quarantine: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Append the malformed records of the landed files to a quarantine table.
 
