@@ -38,14 +38,6 @@ def drop_records(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.parse_lines(game_drops(spark, folder), feeds.DROP_HEADERS, DROP_POSITION)
 
 
-def typed_game_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Well-formed typed game feed records, one per position."""
-    return (
-        loads.typed_games(game_feed(spark, folder), FEED_POSITION)
-        .dropDuplicates(FEED_POSITION)
-    )
-
-
 def typed_drop_records(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed typed records of the later game files, with (feed_file, line_no)."""
     typed = type_games(drop_records(spark, folder), DROP_POSITION)

@@ -125,12 +125,14 @@ def game_drop_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_by_game_id(spark: SparkSession, folder: str) -> DataFrame:
-    typed = catalog.typed_game_records(spark, folder)
+    """Earliest typed record per game id (position copies collapse in the ``min``)."""
+    typed = loads.typed_games(catalog.game_feed(spark, folder), FEED_POSITION)
     return constraints.first_by_key(typed, GAME_KEY, FEED_POSITION)
 
 
 def first_by_natural_key(spark: SparkSession, folder: str) -> DataFrame:
-    typed = catalog.typed_game_records(spark, folder)
+    """Earliest typed record per (date, home team, visitor)."""
+    typed = loads.typed_games(catalog.game_feed(spark, folder), FEED_POSITION)
     return constraints.first_by_key(typed, GAME_NATURAL_KEY, FEED_POSITION)
 
 
@@ -145,19 +147,23 @@ def new_games_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_team_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records and roles naming a team not stored; position copies removed after the filter."""
     teams = catalog.stored_teams(spark, folder)
-    typed = catalog.typed_game_records(spark, folder)
-    return constraints.unknown_team_references(typed, teams, [*FEED_POSITION, "game_id"])
+    typed = loads.typed_games(catalog.game_feed(spark, folder), FEED_POSITION)
+    refs = constraints.unknown_team_references(typed, teams, [*FEED_POSITION, "game_id"])
+    return refs.dropDuplicates([*FEED_POSITION, "role"])
 
 
 def discarded_corrections(spark: SparkSession, folder: str) -> DataFrame:
     games = catalog.stored_games(spark, folder)
-    return audits.discarded_corrections(catalog.typed_game_records(spark, folder), games)
+    typed = loads.typed_games(catalog.game_feed(spark, folder), FEED_POSITION)
+    return audits.discarded_corrections(typed, games)
 
 
 def natural_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     games = catalog.stored_games(spark, folder)
-    return audits.natural_key_conflicts(catalog.typed_game_records(spark, folder), games)
+    typed = loads.typed_games(catalog.game_feed(spark, folder), FEED_POSITION)
+    return audits.natural_key_conflicts(typed, games)
 
 
 # Loads and the store -----------------------------------------------------------
