@@ -21,11 +21,6 @@ from pyspark.sql import functions as F
 
 from matchframe.session import broadcast_if_small, shared_dir
 
-# Rounds of the two-key acceptance before giving up with an error. Each round
-# accepts at least the earliest remaining record, and real conflict chains
-# need a handful of rounds; reaching this limit means a pathological feed.
-MAX_ACCEPT_ROUNDS = 200
-
 POS = "_pos"
 
 
@@ -90,7 +85,6 @@ def first_on_all_keys(
     df: DataFrame,
     keys: Sequence[Sequence[str]],
     order: Sequence[str],
-    max_rounds: int = MAX_ACCEPT_ROUNDS,
 ) -> DataFrame:
     """Accept rows in arrival order unless an earlier *accepted* row shares any key.
 
@@ -105,8 +99,10 @@ def first_on_all_keys(
     with nothing and is accepted at once; that is nearly all of a real feed.
     Only the contested rest is resolved in rounds: accept rows earliest on
     every key, anti-join away rows sharing a key with them, checkpoint,
-    repeat. Each round accepts at least the earliest remaining row (so the
-    loop ends), and rounds touch only contested rows, never the whole feed.
+    repeat. Each round accepts at least the earliest remaining row, so the
+    loop ends after at most as many rounds as there are contested rows (real
+    feeds settle in a handful), and rounds touch only contested rows, never
+    the whole feed.
 
     Position copies (rows equal at one position) are allowed in ``df``.
     The input is persisted while it is read by the per-key aggregates; the
@@ -143,11 +139,7 @@ def first_on_all_keys(
     )
 
     accepted_parts = []
-    rounds = 0
     while not contested.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"two-key acceptance did not settle in {max_rounds} rounds")
         accepted = _earliest_on_all_keys(contested, [first_key, *other_keys]).checkpoint()
         accepted_parts.append(accepted.select(*columns))
         contested = _remove_conflicts(contested, accepted, [first_key, *other_keys]).checkpoint()

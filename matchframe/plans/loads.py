@@ -80,7 +80,9 @@ def load_teams(spark: SparkSession, team_feed: DataFrame, location: str) -> Data
     """
     stored = store.table_scan(spark, location, "teams")
     batch = teams_to_insert(team_feed, stored).checkpoint()
-    store.quarantine_append(team_rejects(team_feed, FEED_POSITION), location, "team_rejects")
+    store.quarantine_append(
+        team_rejects(team_feed, FEED_POSITION), location, "team_rejects", FEED_POSITION
+    )
     store.validated_append(batch, location, "teams")
     return batch
 
@@ -116,7 +118,7 @@ def load_games(
         raise_on_unknown_teams(accepted, teams)
     else:
         orphans = unknown_team_references(accepted, teams, [*position, "game_id"])
-        store.quarantine_append(orphans, location, "unknown_team_games")
+        store.quarantine_append(orphans, location, "unknown_team_games", [*position, "role"])
         accepted = accepted.join(orphans.select(*position), list(position), "left_anti")
     store.validated_append(accepted, location, "games")
     return accepted

@@ -90,9 +90,17 @@ def validated_append(df: DataFrame, location: str, table: str) -> None:
     )
 
 
-def quarantine_append(df: DataFrame, location: str, name: str) -> None:
-    """Append set-aside records to the quarantine table ``name`` of the store."""
-    df.write.mode("append").parquet(f"{location.rstrip('/')}/quarantine/{name}")
+def quarantine_append(df: DataFrame, location: str, name: str, key: list[str]) -> None:
+    """Append set-aside records to the quarantine table ``name``, once per ``key``.
+
+    Records already quarantined under the same key (a reload of the same
+    feed) are not appended again.
+    """
+    path = f"{location.rstrip('/')}/quarantine/{name}"
+    spark = df.sparkSession
+    if _exists(spark, path):
+        df = df.join(spark.read.parquet(path).select(*key), list(key), "left_anti")
+    df.write.mode("append").parquet(path)
 
 
 def read_quarantine(spark: SparkSession, location: str, name: str) -> DataFrame:

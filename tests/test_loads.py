@@ -65,6 +65,7 @@ def test_load_teams(spark, scratch):
     before = store.table_scan(spark, scratch, "teams").collect()
     loads.load_teams(spark, team_feed(spark), scratch)
     assert sorted(store.table_scan(spark, scratch, "teams").collect()) == sorted(before)
+    assert store.read_quarantine(spark, scratch, "team_rejects").count() == 3
 
 
 def _store_with_teams(spark, scratch):
