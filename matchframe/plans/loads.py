@@ -118,7 +118,11 @@ def load_games(
         raise_on_unknown_teams(accepted, teams)
     else:
         orphans = unknown_team_references(accepted, teams, [*position, "game_id"])
-        store.quarantine_append(orphans, location, "unknown_team_games", [*position, "role"])
+        # The quarantine names positions as the games feed does, whatever the source.
+        set_aside = orphans.select(
+            *[F.col(p).alias(q) for p, q in zip(position, FEED_POSITION)], "game_id", "role", "team_id"
+        )
+        store.quarantine_append(set_aside, location, "unknown_team_games", [*FEED_POSITION, "role"])
         accepted = accepted.join(orphans.select(*position), list(position), "left_anti")
     store.validated_append(accepted, location, "games")
     return accepted
