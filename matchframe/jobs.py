@@ -337,6 +337,10 @@ def game_count_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return reports.game_count_by_season(catalog.stored_games(spark, folder))
 
 
+def home_win_share_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.home_win_share_by_season(catalog.stored_games(spark, folder))
+
+
 def head_to_head(spark: SparkSession, folder: str, a: str = "BOS", b: str = "LAL") -> DataFrame:
     teams, games = catalog.stored_tables(spark, folder)
     return reports.head_to_head(games, teams, a, b)

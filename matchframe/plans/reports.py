@@ -194,6 +194,28 @@ def season_standings(games: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def home_win_share_by_season(games: DataFrame) -> DataFrame:
+    """Per season: games between two teams, home wins by the flag, and the home win share.
+
+    The league-wide home advantage by results rather than points; the share
+    is unrounded. Self-games are left out, since neither side is the guest.
+    """
+    played = exclude_self_games(games)
+    return (
+        played.groupBy("season")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.sum(case_indicator(F.col("home_team_wins") == 1)).cast("bigint").alias("home_wins"),
+        )
+        .select(
+            "season",
+            "games",
+            "home_wins",
+            (F.col("home_wins").cast("double") / F.col("games").cast("double")).alias("home_win_share"),
+        )
+    )
+
+
 def game_count_by_season(games: DataFrame) -> DataFrame:
     """All, fully scored and self-games per season."""
     return games.groupBy("season").agg(

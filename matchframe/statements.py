@@ -309,6 +309,11 @@ FLAG_SCORE_DISAGREEMENTS = over_stored(
     f"""SELECT {GAME_COLS} FROM games WHERE pts_home IS NOT NULL AND pts_away IS NOT NULL
   AND ((home_team_wins = 1 AND pts_home <= pts_away) OR (home_team_wins = 0 AND pts_home > pts_away))"""
 )
+HOME_WIN_SHARE_BY_SEASON = over_stored(
+    """SELECT season, count(*)::BIGINT AS games, sum((home_team_wins = 1)::INT)::BIGINT AS home_wins,
+  sum((home_team_wins = 1)::INT) / count(*)::DOUBLE AS home_win_share
+FROM games WHERE home_team_id <> visitor_team_id GROUP BY season"""
+)
 GAME_COUNT_BY_SEASON = over_stored(
     """SELECT season, count(*)::BIGINT AS games,
   count(*) FILTER (WHERE pts_home IS NOT NULL AND pts_away IS NOT NULL)::BIGINT AS scored_games,

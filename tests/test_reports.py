@@ -103,3 +103,10 @@ def test_approximate_sketches(spark):
     assert q[1]["n"] == 2 and q[1]["q50"] in (10,)
     d = reports.approx_distinct_opponents(games(spark)).collect()
     assert all(r["distinct_visitors"] >= 1 for r in d)
+
+
+def test_home_win_share_leaves_out_self_games(spark):
+    out = {r["season"]: r for r in reports.home_win_share_by_season(games(spark)).collect()}
+    assert (out[2004]["games"], out[2004]["home_wins"]) == (3, 2)
+    assert out[2004]["home_win_share"] == 2 / 3
+    assert (out[2005]["games"], out[2005]["home_wins"], out[2005]["home_win_share"]) == (1, 0, 0.0)
