@@ -11,6 +11,7 @@ would be appended); the ``load_*`` functions validate and write it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,8 +140,8 @@ def run_pipeline(
     """Create (or, with ``reset``, empty) the store, load teams then games, report.
 
     The three reports (``head_to_head``, ``home_advantage`` and
-    ``season_scoring``, with their defaults) are written under
-    ``{location}/reports`` and returned as read back from there.
+    ``season_scoring``, with their defaults) are written to a new folder per
+    run under ``{location}/reports/<name>`` and returned as read back.
     """
     from matchframe.plans import reports
 
@@ -157,10 +158,11 @@ def run_pipeline(
         "home_advantage": reports.home_advantage(games, teams),
         "season_scoring": reports.season_scoring(games),
     }
+    run_id = uuid.uuid4().hex[:12]
     out = {}
     for name, df in results.items():
-        path = f"{location.rstrip('/')}/reports/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
+        path = f"{location.rstrip('/')}/reports/{name}/run={run_id}"
+        df.coalesce(1).write.parquet(path)
         out[name] = spark.read.parquet(path)
     return out
 

@@ -108,8 +108,9 @@ def read_quarantine(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def clustered_write(df: DataFrame, path: str) -> None:
-    """Rewrite a games table at ``path`` partitioned by season, sorted by date and home team."""
-    _writer(clustered(df.select(*GAME_COLUMNS), "games"), "games", "overwrite").parquet(path)
+    """Write a games table to the new folder ``path``, partitioned by season and
+    sorted by date and home team within each season; an existing folder is an error."""
+    _writer(clustered(df.select(*GAME_COLUMNS), "games"), "games", "errorifexists").parquet(path)
 
 
 def read_games(spark: SparkSession, path: str) -> DataFrame:

@@ -118,8 +118,19 @@ def stored_games_stream(spark: SparkSession, games_path: str) -> DataFrame:
     return spark.readStream.schema(GAMES_SCHEMA).parquet(games_path)
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+def _publish(df: DataFrame, result: str, batch_id: int) -> None:
+    """Write one trigger's report under ``result`` as its own batch folder.
+
+    A replayed batch rewrites only the folder that batch id wrote before.
+    """
+    df.coalesce(1).write.mode("overwrite").parquet(f"{result.rstrip('/')}/batch={batch_id}")
+
+
+def latest_report(spark: SparkSession, result: str) -> DataFrame:
+    """The report of the last trigger (the highest batch folder)."""
+    reports = spark.read.parquet(result)
+    last = reports.agg(F.max("batch")).first()[0]
+    return reports.filter(F.col("batch") == F.lit(last)).drop("batch")
 
 
 def season_scoring_stream(
@@ -147,7 +158,7 @@ def season_scoring_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(
+        _publish(
             batch.select(
                 "season",
                 round_half_away(F.col("c")).alias("avg_combined_score"),
@@ -155,10 +166,11 @@ def season_scoring_stream(
                 round_half_away(F.col("a")).alias("avg_away_score"),
             ),
             result,
+            batch_id,
         )
 
     _run(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    return spark.read.parquet(result).orderBy("season")
+    return latest_report(spark, result).orderBy("season")
 
 
 def home_advantage_stream(
@@ -201,11 +213,11 @@ def home_advantage_stream(
             .orderBy(*rank)
             .limit(k)
         )
-        _overwrite(board, result)
+        _publish(board, result, batch_id)
 
     _run(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     return (
-        spark.read.parquet(result)
+        latest_report(spark, result)
         .orderBy(*rank)
         .select("team", "home_games_played", "avg_home_pts", "avg_opponent_pts", "avg_home_margin")
     )
