@@ -76,3 +76,20 @@ def test_unknown_team_raises(spark):
     assert [(r["game_id"], r["role"], r["team_id"]) for r in refs] == [(2, "visitor", 99)]
     with pytest.raises(constraints.UnknownTeamError):
         constraints.raise_on_unknown_teams(games, teams)
+
+
+def test_hot_keys_hold_a_third_of_rows(spark):
+    # Made-up arrivals: one game id and one natural key each carry a third of all rows.
+    n = 3000
+    arrivals = []
+    for i in range(n):
+        if i % 3 == 0:
+            arrivals.append((7, f"nk{i}"))
+        elif i % 3 == 1:
+            arrivals.append((100_000 + i, "HOT"))
+        else:
+            arrivals.append((200_000 + i, f"nk{i}"))
+    assert _accept(spark, arrivals) == sequential(arrivals)
+    firsts = constraints.first_by_key(_rows(spark, arrivals), ["game_id"], POS)
+    hot = firsts.filter("game_id = 7").collect()
+    assert [(r["feed_line"], r["nk"]) for r in hot] == [(1, "nk0")]

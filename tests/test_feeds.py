@@ -10,6 +10,7 @@ def _lines(spark, rows):
 
 
 def test_parse_lines_dialect(spark):
+    # Made-up CSV lines covering quoting, CRLF, blank, short and long records.
     rows = [
         ("a.csv", 1, HEADER + "\r"),
         ("a.csv", 2, '1,2020-01-01,10,20,2019,100,90,1,"Final, ""OT"""\r'),

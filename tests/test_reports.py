@@ -11,6 +11,7 @@ GAMES = (
 
 
 def teams(spark):
+    # Made-up teams; two share the abbreviation AAA and the nickname Ants.
     return spark.createDataFrame(
         [(1, "AAA", "Ants", "x", None, None), (2, "BBB", "Bees", "y", None, None),
          (3, "AAA", "Ants", "z", None, None), (4, "CCC", "Cats", "w", None, None)],
@@ -19,6 +20,7 @@ def teams(spark):
 
 
 def games(spark):
+    # Made-up games, with an unscored game, a self-game and a half-scored game.
     return spark.createDataFrame(
         [
             (1, "2005-01-01", 2004, 1, 2, 100, 90, 1),
