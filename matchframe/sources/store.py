@@ -70,11 +70,12 @@ def clustered(df: DataFrame, table: str) -> DataFrame:
 
     Range partitioning on the sort columns (sampled, so balanced however the
     keys are skewed) gives each task a contiguous slice of seasons and dates;
-    sorting within the task orders the files' row groups.
+    sorting within the task orders the files' row groups. No partition count
+    is fixed, so adaptive execution coalesces the slices of a small batch
+    instead of writing many tiny files.
     """
     sort_by = SORT_BY[table]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(c) for c in sort_by]).sortWithinPartitions(*sort_by)
+    return df.repartitionByRange(*[F.col(c) for c in sort_by]).sortWithinPartitions(*sort_by)
 
 
 def validated_append(df: DataFrame, location: str, table: str) -> None:
