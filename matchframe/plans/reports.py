@@ -21,10 +21,13 @@ from matchframe.operators.relational import (
 )
 from matchframe.session import broadcast_if_small
 
-# Relative accuracy of the approximate quartiles (ranks within 1/10000 of n).
-QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Accuracy of the approximate quartiles: the returned margin's rank is within
+# n / QUANTILE_ACCURACY of the exact rank (a tenth of the 1% the report allows),
+# while the per-team sketch stays small however many games a team hosts.
+QUANTILE_ACCURACY = 1_000
+# Relative standard deviation of the distinct-count sketch: 2% keeps 95% of
+# estimates within 5% (two standard deviations) with 4,096 registers a group.
+DISTINCT_RSD = 0.02
 
 
 def head_to_head(games: DataFrame, teams: DataFrame, a: str = "BOS", b: str = "LAL") -> DataFrame:
