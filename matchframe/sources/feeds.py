@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.session import broadcast_if_small
@@ -120,9 +120,9 @@ def parse_files(files: DataFrame, headers: Sequence[str]) -> DataFrame:
 
     ``files`` has ``feed_file``, ``received_at`` and ``value`` (the file's
     full text). Each row carries its own header as line 1, so records bind
-    fields by name without any join; this works on a stream as well. Output
-    as ``parse_lines``: ``feed_file``, ``line_no``, ``received_at`` and one
-    string column per requested header.
+    fields by name without any join or aggregate, which a stateless stream
+    of landed files needs. Output as ``parse_lines``: ``feed_file``,
+    ``line_no``, ``received_at`` and one string column per requested header.
     """
     lines = F.split(F.col("value"), "\n")
     exploded = files.select(
@@ -141,23 +141,58 @@ def parse_files(files: DataFrame, headers: Sequence[str]) -> DataFrame:
     )
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per CSV file under ``path``: name, modification time and full text."""
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(
-            F.col("_metadata.file_name").alias("feed_file"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            "value",
-        )
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Exact line numbers for lines read from splittable text files.
+
+    ``raw`` has ``feed_file``, ``_block`` (the byte offset of the file split
+    the line was read from), ``_row`` (``monotonically_increasing_id`` taken
+    straight after the scan, so a split's lines are consecutive and in file
+    order) and ``line``. Each split's line count and first row id are
+    aggregated into a table with one row per split; a running sum over a
+    file's splits gives each split's first line number, and that small table
+    is broadcast back. No file is ever gathered into one task.
+    """
+    splits = raw.groupBy("feed_file", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row")
+    )
+    before = Window.partitionBy("feed_file").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
     )
+    offsets = splits.select(
+        "feed_file", "_block", "_first_row", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    numbered = raw.join(broadcast_if_small(offsets), ["feed_file", "_block"], "inner")
+    line_no = F.col("_offset") + (F.col("_row") - F.col("_first_row")) + F.lit(1)
+    rest = [c for c in raw.columns if c not in ("feed_file", "_block", "_row", "line")]
+    return numbered.select("feed_file", line_no.cast("bigint").alias("line_no"), *rest, "line")
+
+
+def scanned_lines(lines: DataFrame) -> DataFrame:
+    """Attach file name, modification time, split offset and row id to a text scan.
+
+    ``lines`` is a text source read with ``lineSep="\\n"`` (a carriage return
+    stays in the line and is removed by the parser). The row id must be taken
+    here, before any shuffle.
+    """
+    return lines.select(
+        F.col("_metadata.file_name").alias("feed_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` with exact line numbers, read splittably."""
+    return number_lines(scanned_lines(spark.read.option("lineSep", "\n").text(path)))
 
 
 def csv_records(spark: SparkSession, path: str, headers: Sequence[str]) -> DataFrame:
     """Header-addressed text records of the CSV files under ``path``.
 
-    Each file is read whole, so its line numbers give arrival order within
-    the file; ``feed_file`` is the file name and ``received_at`` its
-    modification time. A quoted field that spans lines is not supported.
+    ``feed_file`` is the file name, ``line_no`` the line number in it and
+    ``received_at`` its modification time. Large files are read in splits
+    like any text file. A quoted field that spans lines is not supported.
     """
-    return parse_files(read_whole_files(spark, path), headers)
+    return parse_lines(read_lines(spark, path), headers, ("feed_file", "line_no"))

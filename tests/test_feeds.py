@@ -1,5 +1,7 @@
 """CSV lines of the later game files parsed into header-addressed records."""
 
+from pyspark.sql import functions as F
+
 from matchframe.sources import feeds
 
 HEADER = "GAME_ID,GAME_DATE_EST,HOME_TEAM_ID,VISITOR_TEAM_ID,SEASON,PTS_home,PTS_away,HOME_TEAM_WINS,GAME_STATUS_TEXT"
@@ -51,3 +53,35 @@ def test_whole_files_match_lines(spark, scratch):
         ("drop_1.csv", 2, "1", "100"),
         ("drop_1.csv", 4, "2", '9"9'),
     ]
+
+
+def test_split_reads_number_lines_exactly(spark, scratch):
+    # Made-up game lines, enough of them that each file is read in many splits.
+    for k, n in ((1, 3000), (2, 1700)):
+        with open(f"{scratch}/drop_{k}.csv", "w", newline="") as f:
+            f.write(HEADER + "\n")
+            for i in range(n):
+                sep = "\r\n" if i % 7 == 0 else "\n"
+                f.write(f"{k}{i:05d},2020-01-01,10,20,2019,{i},90,1,Final{sep}")
+                if i % 500 == 0:
+                    f.write("\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = feeds.scanned_lines(spark.read.option("lineSep", "\n").text(scratch))
+        assert lines.rdd.getNumPartitions() > 20
+        split = feeds.csv_records(spark, scratch, feeds.DROP_HEADERS)
+        got = sorted((r["feed_file"], r["line_no"], r["GAME_ID"]) for r in split.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    whole = spark.read.text(scratch, wholetext=True).select(
+        F.col("_metadata.file_name").alias("feed_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        "value",
+    )
+    want = sorted(
+        (r["feed_file"], r["line_no"], r["GAME_ID"])
+        for r in feeds.parse_files(whole, feeds.DROP_HEADERS).collect()
+    )
+    assert len(got) == 4700
+    assert got == want
