@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.session import broadcast_if_small, shared_dir
+from matchframe.session import BROADCAST_MAX_ROWS, broadcast_if_small, shared_dir
 
 POS = "_pos"
 
@@ -156,16 +156,31 @@ def insert_if_absent(
     batch: DataFrame,
     stored: DataFrame,
     keys: Sequence[Sequence[str]],
+    small_batch: bool = False,
 ) -> DataFrame:
     """Batch rows that clash with no stored row on any key; stored rows win.
 
     One ``left_anti`` join per key against the stored key columns. Only key
     columns of the stored table are read (the scan is pruned to them), and
     Spark broadcasts whichever side its size statistics allow.
+
+    A left anti join can only broadcast its right (stored) side, so a small
+    batch against a large table would shuffle the table's key columns. With
+    ``small_batch`` the batch's keys, once their count passes the broadcast
+    check, are broadcast into a semi join on the stored side first: the
+    stored scan is filtered map-side and only the stored keys the batch
+    shares reach the anti join. The caller should persist ``batch``, which
+    is then read once for its keys and once for its rows.
     """
     out = batch
     for key in keys:
-        out = out.join(stored.select(*key), list(key), "left_anti")
+        side = stored.select(*key)
+        if small_batch:
+            probe = batch.select(*key).dropna()
+            n = probe.limit(BROADCAST_MAX_ROWS + 1).count()
+            if n <= BROADCAST_MAX_ROWS:
+                side = side.join(F.broadcast(probe), list(key), "left_semi")
+        out = out.join(side, list(key), "left_anti")
     return out
 
 

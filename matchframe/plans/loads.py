@@ -58,16 +58,21 @@ def accepted_games(
     game_records: DataFrame,
     stored_games: DataFrame | None = None,
     position: Sequence[str] = FEED_POSITION,
+    small_batch: bool = False,
 ) -> DataFrame:
     """Records a games load accepts, with their positions.
 
     Records clashing with a stored game on either key are skipped first;
     the rest are taken in arrival order, first wins on game id and natural
-    key together. Position copies count once.
+    key together. Position copies count once. ``small_batch`` narrows the
+    stored keys to the batch's before the clash check (see
+    ``insert_if_absent``).
     """
     typed = typed_games(game_records, position)
     if stored_games is not None:
-        typed = insert_if_absent(typed, stored_games, [GAME_KEY, GAME_NATURAL_KEY])
+        typed = insert_if_absent(
+            typed, stored_games, [GAME_KEY, GAME_NATURAL_KEY], small_batch=small_batch
+        )
     return first_on_all_keys(typed, [GAME_KEY, GAME_NATURAL_KEY], position)
 
 
@@ -101,6 +106,7 @@ def load_games(
     location: str,
     position: Sequence[str] = FEED_POSITION,
     unknown_teams: str = RAISE,
+    small_batch: bool = False,
 ) -> DataFrame:
     """Append the accepted games of a feed to the store; returns them with positions.
 
@@ -114,7 +120,7 @@ def load_games(
         raise ValueError(f"unknown_teams must be {RAISE!r} or {QUARANTINE!r}")
     stored = store.table_scan(spark, location, "games")
     teams = store.table_scan(spark, location, "teams")
-    accepted = accepted_games(game_records, stored, position)
+    accepted = accepted_games(game_records, stored, position, small_batch=small_batch)
     if unknown_teams == RAISE:
         raise_on_unknown_teams(accepted, teams)
     else:

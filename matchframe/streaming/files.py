@@ -85,8 +85,15 @@ def incremental_game_load(
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        records = batch.select("feed_file", "line_no", *GAME_FEED_HEADERS)
-        loads.load_games(spark, records, location, DROP_POSITION, unknown_teams=unknown_teams)
+        # A micro-batch is a few files against the whole store: keep it in
+        # memory so its keys can narrow the stored side before the clash check.
+        records = batch.select("feed_file", "line_no", *GAME_FEED_HEADERS).persist()
+        try:
+            loads.load_games(
+                spark, records, location, DROP_POSITION, unknown_teams=unknown_teams, small_batch=True
+            )
+        finally:
+            records.unpersist()
 
     writer = landed_records(spark, landing, files_per_trigger).writeStream.foreachBatch(load_batch)
     _run(writer, checkpoint)

@@ -45,3 +45,27 @@ def test_typing_reads_only_loaded_fields(spark, folder):
 def test_grouped_tallies_aggregate_before_the_shuffle(spark, folder):
     plan = _plan(jobs.home_game_counts(spark, folder))
     assert "partial_count" in plan
+
+
+def test_small_batch_narrows_stored_keys_without_shuffling_them(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from matchframe.operators.constraints import insert_if_absent
+
+    path = f"{scratch}/stored"
+    spark.range(200_000).select(
+        F.col("id").alias("k1"), (F.col("id") % 977).alias("k2a"), (F.col("id") % 13).alias("k2b")
+    ).write.parquet(path)
+    stored = spark.read.parquet(path)
+    # Made-up batch: clashes on either key, repeats, NULL keys and new keys.
+    batch = spark.createDataFrame(
+        [(5, 1, 1, "a"), (5, 1, 1, "b"), (300_000, 5, 5, "c"), (300_001, 976, 12, "d"),
+         (None, 2, 2, "e"), (300_002, None, 3, "f"), (300_003, 976, 0, "g")],
+        "k1 long, k2a long, k2b long, tag string",
+    )
+    keys = [["k1"], ["k2a", "k2b"]]
+    narrowed = insert_if_absent(batch, stored, keys, small_batch=True)
+    plain = insert_if_absent(batch, stored, keys)
+    assert sorted(r["tag"] for r in narrowed.collect()) == sorted(r["tag"] for r in plain.collect()) == ["f"]
+    plan = _plan(narrowed)
+    assert plan.count("BroadcastHashJoin") >= 2 and "LeftSemi" in plan
