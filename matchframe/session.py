@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +18,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Stores, staging tables and streaming checkpoints made by query runs live
-    under it, so they survive the loss of any executor. The setting is read
-    from the session and never invented here.
+    under it, so they survive the loss of any executor. Only a session that runs
+    in one process (master ``local``) may leave the setting out; it gets a new
+    temporary folder. On a cluster a missing setting raises.
     """
     sc = spark.sparkContext
     value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        value = tempfile.mkdtemp(prefix="matchframe-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(value)
     return value.rstrip("/")
@@ -35,6 +40,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/matchframe-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet under the shared folder and read back.
+
+    Cuts the lineage so that later steps and lost executors never repeat the work
+    behind ``df``, and gives the optimizer the real size of the result.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its row count.
 
