@@ -40,6 +40,8 @@ def best_by_digest(landing: str, template: DataFrame, bytes_per_batch: int = 100
     spark = template.sparkSession
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Each partition has a store of its own; without this, every one reserves megabytes of disk.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     out = fresh_dir(spark, "digests")
 
