@@ -80,7 +80,10 @@ def duplicate_groups(docs: DataFrame, digest=sha256) -> DataFrame:
     doc_id, file, position, keep_id, group_size, kept and digest. ``digest`` maps
     a normalised text to its digest.
     """
-    rows = located(docs)
+    return _groups(located(docs), digest)
+
+
+def _groups(rows: DataFrame, digest) -> DataFrame:
     text = normalised(F.col("row.text"))
     rank = F.struct(
         (-F.length(F.coalesce("row.text", F.lit("")))).alias("shortness"),
@@ -89,7 +92,7 @@ def duplicate_groups(docs: DataFrame, digest=sha256) -> DataFrame:
         "file",
         "position",
     )
-    spark = docs.sparkSession
+    spark = rows.sparkSession
     landing = fresh_dir(spark, "landing")
     prints = rows.select(digest(text).alias("digest"), rank.alias("rank"))
     prints.write.parquet(landing)
@@ -123,5 +126,5 @@ def duplicate_groups(docs: DataFrame, digest=sha256) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text, columns unchanged."""
     rows = located(docs)
-    dropped = duplicate_groups(docs).where("not kept").select("file", "position")
+    dropped = _groups(rows, sha256).where("not kept").select("file", "position")
     return without(rows, written(dropped, "dropped"))

@@ -132,7 +132,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     each once, take part in the search, so equal texts cost nothing more. ``text``
     and columns named like the new ones are left out of the result.
     """
-    kept = [c for c in docs.columns if c not in ("text", "fingerprint", "component_id")]
+    kept = [c for c in docs.columns if c not in ("text", "fingerprint", "component_id", "root")]
     prints = written(docs.select(*kept, fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "prints")
     classes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "classes")
     parts = connected_components(fingerprint_links(classes, max_distance)).withColumnRenamed("node", "fingerprint")
