@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.llm.rows import NOT_SPACES, SPACES, let
+from matchframe.llm.rows import NOT_SPACES, SPACES, let, located, without
 from matchframe.session import written
 
 #: The cutoffs of each rule at every level of strictness, from the most lenient one on.
@@ -168,8 +168,9 @@ def assess_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **limits: float) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, columns unchanged."""
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    rows = measured(docs.select(row, F.col(stratum).alias("stratum")))
-    narrow = written(rows.select("row.doc_id", "stratum", "m"), "measures")
-    return judged(rows, learned_levels(narrow, labels, **limits)).where("kept").select("row.*")
+    """The rows of ``docs`` that the rules keep, columns unchanged. Texts are measured once."""
+    rows = located(docs)
+    measures = measured(rows.withColumn("stratum", F.col("row")[stratum]))
+    measures = written(measures.select("row.doc_id", "stratum", "file", "position", "m"), "measures")
+    dropped = judged(measures, learned_levels(measures, labels, **limits)).where("not kept")
+    return without(rows, written(dropped.select("file", "position"), "dropped"))

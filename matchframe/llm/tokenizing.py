@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 SAFE_BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
-#: Pieces that a worker remembers between batches, about 100 MB of them.
-REMEMBERED = 300_000
+#: Marks that never share a token with the letter before them.
+MARKS = ".,!?#*&$%"
+#: Pieces that a worker remembers between batches, about 200 MB of them.
+REMEMBERED = 1_000_000
+#: Pieces that are looked up at a time.
+GROUP = 300_000
 BATCH_BYTES = 1 << 18
 
 
@@ -57,7 +61,7 @@ class PieceEncoder:
             pieces = SAFE_BOUNDARY.split(text or "")
             group.append(pieces)
             size += len(pieces)
-            if size >= REMEMBERED:
+            if size >= GROUP:
                 yield from self._look_up(group)
                 group, size = [], 0
         yield from self._look_up(group)
@@ -65,8 +69,23 @@ class PieceEncoder:
     def _look_up(self, group: list[list[str]]) -> Iterator[bytes]:
         """All but the first piece of a text have lost the space before them, which is given back here."""
         known = self.known
-        new = list({piece for pieces in group for piece in pieces[1:]}.difference(known))
+        pieces_met = {piece for pieces in group for piece in pieces[1:]}.difference(known)
+        # A word with a mark behind it is made up of the ids of both.
+        marked, new = {}, set()
+        for piece in pieces_met:
+            word = piece.rstrip(MARKS)
+            if word != piece and word and word[-1].isalpha():
+                marked[piece] = word
+                if word not in known:
+                    new.add(word)
+            else:
+                new.add(piece)
+        new = list(new)
         known.update(zip(new, self._encode(f" {piece}" for piece in new), strict=True))
+        marks = list({piece[len(word) :] for piece, word in marked.items()})
+        ids = dict(zip(marks, self._encode(marks), strict=True))
+        known.update((piece, known[word] + ids[piece[len(word) :]]) for piece, word in marked.items())
+        new += marked
         firsts = self._encode(pieces[0] for pieces in group)
         for first, pieces in zip(firsts, group, strict=True):
             yield first + b"".join(map(known.__getitem__, pieces[1:]))

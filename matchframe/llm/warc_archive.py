@@ -133,7 +133,8 @@ def parse_fields(content: bytes) -> tuple[dict[str, str], int]:
     head, found, _ = content.partition(b"\r\n\r\n")
     lines = head.decode("utf-8", "replace").split("\r\n")
     fields = {k.strip().lower(): v.strip() for k, colon, v in (line.partition(":") for line in lines[1:]) if colon}
-    if not found or not re.fullmatch(r"WARC/1\.\d", lines[0]) or not re.fullmatch(r"\d{1,15}", fields.get("content-length", "")):
+    cut = any(re.search(r"WARC/1\.\d$", line) for line in lines[1:])  # the next record starts inside the header
+    if cut or not found or not re.fullmatch(r"WARC/1\.\d", lines[0]) or not re.fullmatch(r"\d{1,15}", fields.get("content-length", "")):
         raise DamagedRecord("record header is damaged")
     return fields, len(head) + 4
 
