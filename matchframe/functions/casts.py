@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, as $ would also match before a final line break.
 # Strict integer text: optional surrounding spaces, optional sign, ASCII digits.
-STRICT_INT_PATTERN = r"^ *([+-]?[0-9]+) *$"
+STRICT_INT_PATTERN = r"^ *([+-]?[0-9]+) *\z"
 
 # Plain decimal number text: optional surrounding spaces, optional sign,
 # digits with an optional point and fraction (or a leading point), optional
 # exponent. Excludes nan, inf, hex and Spark's own suffixes such as 12d.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 # 2**63 as a double: truncated scores must lie in [-2**63, 2**63).

@@ -15,7 +15,7 @@ from matchframe import catalog
 from matchframe.functions import casts
 from matchframe.operators import constraints, records, relational
 from matchframe.plans import audits, loads, reports
-from matchframe.session import broadcast_if_small, fresh_dir
+from matchframe.session import fresh_dir
 from matchframe.sources import store
 from matchframe.specs import (
     DROP_POSITION,
@@ -227,19 +227,13 @@ def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
     teams, games = catalog.stored_tables(spark, folder)
     feed = catalog.game_feed(spark, folder)
     drops = catalog.drop_records(spark, folder)
-    feed_accepted = loads.accepted_games(feed, None, FEED_POSITION)
-    drop_accepted = loads.accepted_games(drops, games, DROP_POSITION)
-    feed_metrics = audits.file_metrics(feed, _known_teams(feed_accepted, teams), FEED_POSITION)
-    drop_metrics = audits.file_metrics(drops, _known_teams(drop_accepted, teams), DROP_POSITION)
+    feed_accepted = loads.accepted_games(feed, None, FEED_POSITION, teams=teams)
+    drop_accepted = loads.accepted_games(drops, games, DROP_POSITION, teams=teams)
+    feed_metrics = audits.file_metrics(feed, feed_accepted, FEED_POSITION)
+    drop_metrics = audits.file_metrics(drops, drop_accepted, DROP_POSITION)
     return feed_metrics.unionByName(drop_metrics)
 
 
-def _known_teams(games: DataFrame, teams: DataFrame) -> DataFrame:
-    ids = broadcast_if_small(teams.select("team_id"))
-    out = games.join(ids.withColumnRenamed("team_id", "home_team_id"), "home_team_id", "left_semi")
-    return out.join(ids.withColumnRenamed("team_id", "visitor_team_id"), "visitor_team_id", "left_semi")
-
-
 # Reports over the stored tables ------------------------------------------------
 
 

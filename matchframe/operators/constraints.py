@@ -205,6 +205,13 @@ def unknown_team_references(
     return roles.join(ids, "team_id", "left_anti").select(*keep, "role", "team_id")
 
 
+def with_known_teams(games: DataFrame, teams: DataFrame) -> DataFrame:
+    """The games whose two teams are both stored."""
+    for role in ("home_team_id", "visitor_team_id"):
+        games = games.join(teams.select(F.col("team_id").alias(role)), role, "left_semi")
+    return games
+
+
 def raise_on_unknown_teams(accepted: DataFrame, teams: DataFrame) -> None:
     """Fail the load, before anything is written, if an accepted game names an unknown team."""
     bad = unknown_team_references(accepted, teams, ["game_id"])

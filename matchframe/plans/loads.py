@@ -23,6 +23,7 @@ from matchframe.operators.constraints import (
     insert_if_absent,
     raise_on_unknown_teams,
     unknown_team_references,
+    with_known_teams,
 )
 from matchframe.operators.records import team_rejects, type_games, type_teams, well_formed
 from matchframe.sources import store
@@ -59,6 +60,7 @@ def accepted_games(
     stored_games: DataFrame | None = None,
     position: Sequence[str] = FEED_POSITION,
     small_batch: bool = False,
+    teams: DataFrame | None = None,
 ) -> DataFrame:
     """Records a games load accepts, with their positions.
 
@@ -66,9 +68,12 @@ def accepted_games(
     the rest are taken in arrival order, first wins on game id and natural
     key together. Position copies count once. ``small_batch`` narrows the
     stored keys to the batch's before the clash check (see
-    ``insert_if_absent``).
+    ``insert_if_absent``). With ``teams``, records naming any other team are
+    left out first, so that they hold no key against a later record.
     """
     typed = typed_games(game_records, position)
+    if teams is not None:
+        typed = with_known_teams(typed, teams)
     if stored_games is not None:
         typed = insert_if_absent(
             typed, stored_games, [GAME_KEY, GAME_NATURAL_KEY], small_batch=small_batch
@@ -76,7 +81,9 @@ def accepted_games(
     return first_on_all_keys(typed, [GAME_KEY, GAME_NATURAL_KEY], position)
 
 
-def load_teams(spark: SparkSession, team_feed: DataFrame, location: str) -> DataFrame:
+def load_teams(
+    spark: SparkSession, team_feed: DataFrame, location: str, position: Sequence[str] = FEED_POSITION
+) -> DataFrame:
     """Append the feed's new teams to the store; returns the appended rows.
 
     Malformed records are appended to the ``team_rejects`` quarantine table
@@ -85,9 +92,12 @@ def load_teams(spark: SparkSession, team_feed: DataFrame, location: str) -> Data
     valid afterwards.
     """
     stored = store.table_scan(spark, location, "teams")
-    batch = teams_to_insert(team_feed, stored).checkpoint()
+    batch = teams_to_insert(team_feed, stored, position).checkpoint()
     store.quarantine_append(
-        team_rejects(team_feed, FEED_POSITION), location, "team_rejects", FEED_POSITION
+        team_rejects(team_feed, position).withColumnsRenamed(dict(zip(position, FEED_POSITION))),
+        location,
+        "team_rejects",
+        FEED_POSITION,
     )
     store.validated_append(batch, location, "teams")
     return batch
@@ -112,25 +122,25 @@ def load_games(
 
     With ``unknown_teams="raise"`` an accepted game naming a team that is not
     stored fails the load before anything is written. With ``"quarantine"``
-    those games (and only those) are written to the quarantine table instead;
-    they still held their keys during acceptance, so a reload sets the same
-    games aside again and adds nothing.
+    all well-formed records naming such a team are written to the quarantine
+    table and hold no key, so the stored games are the same however a feed is
+    split into loads, and a reload adds nothing.
     """
     if unknown_teams not in (RAISE, QUARANTINE):
         raise ValueError(f"unknown_teams must be {RAISE!r} or {QUARANTINE!r}")
     stored = store.table_scan(spark, location, "games")
     teams = store.table_scan(spark, location, "teams")
-    accepted = accepted_games(game_records, stored, position, small_batch=small_batch)
     if unknown_teams == RAISE:
+        accepted = accepted_games(game_records, stored, position, small_batch=small_batch)
         raise_on_unknown_teams(accepted, teams)
     else:
-        orphans = unknown_team_references(accepted, teams, [*position, "game_id"])
+        accepted = accepted_games(game_records, stored, position, small_batch=small_batch, teams=teams)
+        orphans = unknown_team_references(typed_games(game_records, position), teams, [*position, "game_id"])
         # The quarantine names positions as the games feed does, whatever the source.
         set_aside = orphans.select(
             *[F.col(p).alias(q) for p, q in zip(position, FEED_POSITION)], "game_id", "role", "team_id"
         )
         store.quarantine_append(set_aside, location, "unknown_team_games", [*FEED_POSITION, "role"])
-        accepted = accepted.join(orphans.select(*position), list(position), "left_anti")
     store.validated_append(accepted, location, "games")
     return accepted
 
@@ -142,6 +152,7 @@ def run_pipeline(
     location: str,
     reset: bool = False,
     unknown_teams: str = RAISE,
+    position: Sequence[str] = FEED_POSITION,
 ) -> dict[str, DataFrame]:
     """Create (or, with ``reset``, empty) the store, load teams then games, report.
 
@@ -155,8 +166,8 @@ def run_pipeline(
         store.table_reset(spark, location)
     else:
         store.table_create(spark, location)
-    load_teams(spark, team_feed, location)
-    load_games(spark, game_feed, location, unknown_teams=unknown_teams)
+    load_teams(spark, team_feed, location, position)
+    load_games(spark, game_feed, location, position, unknown_teams=unknown_teams)
     games = store.table_scan(spark, location, "games")
     teams = store.table_scan(spark, location, "teams")
     results = {

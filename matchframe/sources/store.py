@@ -56,7 +56,9 @@ def table_create(spark: SparkSession, location: str) -> None:
 def table_reset(spark: SparkSession, location: str) -> None:
     """Discard all stored rows for a full reload; columns and types stay declared."""
     for table in TABLES:
-        _writer(_empty(spark, table), table, "overwrite").parquet(table_path(location, table))
+        # A session may overwrite only the partitions that are written, which are none here.
+        writer = _writer(_empty(spark, table), table, "overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(table_path(location, table))
 
 
 def table_scan(spark: SparkSession, location: str, table: str) -> DataFrame:
