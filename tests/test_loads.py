@@ -124,3 +124,28 @@ def test_clustered_write_prunes_seasons(spark, scratch):
     assert sorted(back.collect()) == sorted(store.table_scan(spark, scratch, "games").collect())
     plan = back.filter(F.col("season") == 2019)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(season" in plan
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_unknown_team_records_hold_no_key_however_a_feed_is_split(spark, scratch, split):
+    feed = game_feed(spark, GOOD)
+    store.table_create(spark, scratch)
+    teams = feed.select(F.col("HOME_TEAM_ID").alias("id")).union(feed.select("VISITOR_TEAM_ID")).distinct()
+    rows = teams.select(F.trim("id").cast("long").alias("team_id"), *[F.lit("x").alias(c) for c in ("abbreviation", "nickname", "city", "arena")], F.lit(1).cast("long").alias("arena_capacity"))
+    store.validated_append(rows, scratch, "teams")
+    # An earlier record with the same ids that names a team nobody knows.
+    blocked = feed.withColumn("HOME_TEAM_ID", F.lit("999")).withColumn("feed_file", F.lit("0000.csv"))
+    for part in [blocked, feed] if split else [blocked.unionByName(feed)]:
+        loads.load_games(spark, part, scratch, unknown_teams=loads.QUARANTINE)
+    ids = {r["game_id"] for r in store.table_scan(spark, scratch, "games").collect()}
+    assert ids == {1, 3}  # as when the feed is loaded alone
+
+
+def test_reset_empties_the_store_in_dynamic_overwrite_mode(spark, scratch):
+    test_unknown_team_records_hold_no_key_however_a_feed_is_split(spark, scratch, False)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        store.table_reset(spark, scratch)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert store.table_scan(spark, scratch, "games").count() == 0
