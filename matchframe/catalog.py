@@ -33,6 +33,10 @@ def game_drops(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.read_feed(spark, folder, "game_drops")
 
 
+def team_drops(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.read_feed(spark, folder, "team_drops")
+
+
 def drop_records(spark: SparkSession, folder: str) -> DataFrame:
     """Header-addressed text records of the later game files (lines in a table)."""
     return feeds.parse_lines(game_drops(spark, folder), feeds.DROP_HEADERS, DROP_POSITION)
@@ -57,6 +61,14 @@ def load_store(spark: SparkSession, folder: str, location: str) -> str:
     return location
 
 
+def load_updated_store(spark: SparkSession, folder: str) -> str:
+    """A new store with the folder's feeds and then its later game files loaded."""
+    location = load_store(spark, folder, fresh_dir(spark, "store"))
+    drops = drop_records(spark, folder)
+    loads.load_games(spark, drops, location, DROP_POSITION, unknown_teams=loads.QUARANTINE)
+    return location
+
+
 def store_location(spark: SparkSession, folder: str) -> str:
     """The store loaded from ``folder`` in this application, loading it on first use."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))

@@ -16,13 +16,15 @@ from matchframe.functions import casts
 from matchframe.operators import constraints, records, relational
 from matchframe.plans import audits, loads, reports
 from matchframe.session import fresh_dir
-from matchframe.sources import store
+from matchframe.sources import feeds, store
 from matchframe.specs import (
     DROP_POSITION,
     FEED_POSITION,
     GAME_COLUMNS,
+    GAME_FEED_HEADERS,
     GAME_KEY,
     GAME_NATURAL_KEY,
+    TEAM_FEED_HEADERS,
 )
 
 # Abbreviation used when a job needs one team and none is given: the
@@ -234,6 +236,45 @@ def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return feed_metrics.unionByName(drop_metrics)
 
 
+def missing_file_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The needed header fields that later team and game files lack."""
+    teams = feeds.missing_headers(catalog.team_drops(spark, folder), TEAM_FEED_HEADERS)
+    games = feeds.missing_headers(catalog.game_drops(spark, folder), GAME_FEED_HEADERS)
+    return teams.select(F.lit("team_drops").alias("source"), "*").union(games.select(F.lit("game_drops"), "*"))
+
+
+def load_team_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The teams table after the later team files are loaded on top of the teams feed."""
+    location = fresh_dir(spark, "store")
+    store.table_create(spark, location)
+    loads.load_teams(spark, catalog.team_feed(spark, folder), location)
+    loads.load_team_files(spark, catalog.team_drops(spark, folder), location)
+    return store.table_scan(spark, location, "teams")
+
+
+def release_quarantined_games(spark: SparkSession, folder: str) -> DataFrame:
+    """The games that can be stored once the later team files have brought their teams."""
+    location = catalog.load_updated_store(spark, folder)
+    loads.load_team_files(spark, catalog.team_drops(spark, folder), location)
+    early = loads.release_games(spark, catalog.game_feed(spark, folder), location)
+    late = loads.release_games(spark, catalog.drop_records(spark, folder), location, DROP_POSITION)
+    return early.select(*GAME_COLUMNS).union(late.select(*GAME_COLUMNS))
+
+
+def apply_game_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored games, later files included, with the values that were delivered last."""
+    games = store.table_scan(spark, catalog.load_updated_store(spark, folder), "games")
+    first = loads.typed_games(catalog.game_feed(spark, folder))
+    later = catalog.typed_drop_records(spark, folder)
+    deliveries = [
+        typed.select(*GAME_COLUMNS, F.struct(F.lit(turn).alias("turn"), F.col("feed_file"), F.col(line).alias("line")).alias("arrival"))
+        for turn, (typed, line) in enumerate([(first, "feed_line"), (later, "line_no")])
+    ]
+    path = fresh_dir(spark, "corrected-games")
+    store.clustered_write(loads.corrected_games(games, deliveries[0].union(deliveries[1])), path)
+    return store.read_games(spark, path)
+
+
 # Reports over the stored tables ------------------------------------------------
 
 
@@ -377,6 +418,14 @@ def season_standings(spark: SparkSession, folder: str) -> DataFrame:
     return reports.season_standings(games, teams)
 
 
+def longest_win_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.longest_win_streaks(catalog.stored_games(spark, folder))
+
+
+def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.team_ratings(catalog.stored_games(spark, folder))
+
+
 def approx_home_margin_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_home_margin_quantiles(catalog.stored_games(spark, folder))
 

@@ -26,13 +26,15 @@ from matchframe.operators.constraints import (
     with_known_teams,
 )
 from matchframe.operators.records import team_rejects, type_games, type_teams, well_formed
-from matchframe.sources import store
+from matchframe.sources import feeds, store
 from matchframe.specs import (
+    DROP_POSITION,
     FEED_POSITION,
     GAME_COLUMNS,
     GAME_KEY,
     GAME_NATURAL_KEY,
     TEAM_COLUMNS,
+    TEAM_FEED_HEADERS,
     TEAM_KEY,
 )
 
@@ -103,6 +105,18 @@ def load_teams(
     return batch
 
 
+def load_team_files(spark: SparkSession, lines: DataFrame, location: str) -> DataFrame:
+    """Append the new teams of CSV files, given as (feed_file, line_no, line); returns them.
+
+    A file whose header lacks a needed field stores nothing and is listed in the
+    ``refused_team_files`` quarantine table; the other files load all the same.
+    """
+    refused = feeds.missing_headers(lines, TEAM_FEED_HEADERS)
+    store.quarantine_append(refused, location, "refused_team_files", ["feed_file", "missing_field"])
+    complete = lines.join(refused.select("feed_file"), "feed_file", "left_anti")
+    return load_teams(spark, feeds.parse_lines(complete, TEAM_FEED_HEADERS, DROP_POSITION), location, DROP_POSITION)
+
+
 # What a games load does with an accepted game that names a team not stored:
 # fail the load before writing anything, or set such games aside in the
 # ``unknown_team_games`` quarantine table and store the rest.
@@ -145,6 +159,34 @@ def load_games(
     return accepted
 
 
+def release_games(
+    spark: SparkSession, game_records: DataFrame, location: str, position: Sequence[str] = FEED_POSITION
+) -> DataFrame:
+    """Load again those ``game_records`` that were set aside for an unknown team; returns the stored ones.
+
+    Records whose teams have arrived since are stored under the rules of
+    ``load_games``. The quarantine table keeps every record that was ever set aside.
+    """
+    aside = store.read_quarantine(spark, location, "unknown_team_games")
+    aside = aside.select(*[F.col(q).alias(p) for p, q in zip(position, FEED_POSITION)])
+    again = game_records.join(aside, list(position), "left_semi")
+    return load_games(spark, again, location, position, unknown_teams=QUARANTINE)
+
+
+def corrected_games(games: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``games`` with season, scores and win flag from the latest delivery of each.
+
+    ``deliveries`` are typed records with a sortable ``arrival``. One belongs to a game
+    only if it agrees on the id and on the natural key. No game is added or lost.
+    """
+    identity = [*GAME_KEY, *GAME_NATURAL_KEY]
+    values = F.struct(*[c for c in GAME_COLUMNS if c not in identity])
+    latest = deliveries.groupBy(*identity).agg(F.max_by(values, "arrival").alias("latest"))
+    stored = games.select(*identity, values.alias("stored"))
+    newest = stored.join(latest, identity, "left").withColumn("newest", F.coalesce("latest", "stored"))
+    return newest.select(*identity, "newest.*").select(*GAME_COLUMNS)
+
+
 def run_pipeline(
     spark: SparkSession,
     team_feed: DataFrame,

@@ -8,7 +8,9 @@ partially before its shuffle; the dimension joins the small per-team result
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.functions.expressions import case_indicator, round_half_away
@@ -197,6 +199,106 @@ def season_standings(games: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def calendar_date(text: Column) -> Column:
+    """YYYY-MM-DD, alone or before a T, or MM/DD/YYYY as a date; NULL for anything else."""
+    iso = F.when(text.rlike(r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?\z"), F.substring(text, 1, 10))
+    american = F.when(
+        text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
+        F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2)),
+    )
+    return F.coalesce(iso, american).try_cast("date")
+
+
+def longest_win_streaks(games: DataFrame) -> DataFrame:
+    """Each team's longest run of wins by date and game id, the earliest of equal ones.
+
+    Wins with equally many losses before them form one run. Losses are summed per
+    team and day first, so that only one row a day, not every game, is put in
+    order for a team. Self-games and games without a valid date are left out.
+    """
+    sides = appearances(exclude_self_games(games), ["game_id", "game_date", "home_team_wins"])
+    won = F.col("is_home") == (F.col("home_team_wins") == 1)
+    played = sides.select("team_id", calendar_date(F.col("game_date")).alias("date"), "game_id", won.alias("won"))
+    played = played.where("date is not null")
+    days = played.groupBy("team_id", "date").agg(F.count_if(~F.col("won")).alias("lost"))
+    earlier = Window.partitionBy("team_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("team_id", "date", F.coalesce(F.sum("lost").over(earlier), F.lit(0)).alias("before"))
+    same_day = Window.partitionBy("team_id", "date").orderBy("game_id").rowsBetween(Window.unboundedPreceding, 0)
+    runs = (
+        played.withColumn("today", F.count_if(~F.col("won")).over(same_day))
+        .join(days, ["team_id", "date"])
+        .where("won")
+        .groupBy("team_id", (F.col("before") + F.col("today")).alias("losses"))
+        .agg(
+            F.count(F.lit(1)).alias("wins"),
+            F.min(F.struct("date", "game_id")).alias("first"),
+            F.max(F.struct("date", "game_id")).alias("last"),
+        )
+    )
+    best = runs.groupBy("team_id").agg(F.min(F.struct((-F.col("wins")).alias("less"), "first", "last")).alias("run"))
+    return best.select(
+        "team_id",
+        (-F.col("run.less")).alias("wins"),
+        F.col("run.first.date").alias("first_date"),
+        F.col("run.first.game_id").alias("first_game_id"),
+        F.col("run.last.date").alias("last_date"),
+        F.col("run.last.game_id").alias("last_game_id"),
+    )
+
+
+def solve_ratings(season: pd.DataFrame) -> pd.DataFrame:
+    """Ratings of one season from (season, team_id, opponent_id, games, margin), one row per ordered pair.
+
+    Solves rating = mean margin + mean opponent rating by conjugate gradients, and
+    shifts every group of linked teams to a mean of 100.
+    """
+    teams, side = np.unique(season["team_id"], return_inverse=True)
+    other = np.searchsorted(teams, season["opponent_id"])
+    met = season["games"].to_numpy(dtype=float)
+    total = lambda values: np.bincount(side, weights=values, minlength=len(teams))
+    games = total(met)
+
+    rating = np.zeros(len(teams))
+    rest = total(season["margin"].to_numpy(dtype=float))
+    enough = 1e-13 * np.abs(rest).max()
+    step, size = rest / games, rest @ (rest / games)
+    for _ in range(10 * len(teams)):
+        if np.abs(rest).max() <= enough:
+            break
+        pull = games * step - total(met * step[other])
+        length = size / (step @ pull)
+        rating, rest = rating + length * step, rest - length * pull
+        before, size = size, rest @ (rest / games)
+        step = rest / games + size / before * step
+
+    group, seen = np.arange(len(teams)), None
+    while not np.array_equal(group, seen):
+        seen = group.copy()
+        np.minimum.at(group, side, seen[other])
+    mean = np.bincount(group, weights=rating) / np.maximum(np.bincount(group), 1)
+    return pd.DataFrame(
+        {"season": season["season"].iloc[0], "team_id": teams, "games": games.astype(int), "rating": rating - mean[group] + 100}
+    )
+
+
+def team_ratings(games: DataFrame) -> DataFrame:
+    """Ratings per season by margin, adjusted for the opponents met; 100 is a group's mean.
+
+    Games are first summed per pair of teams, so what one task solves for a season
+    grows with the pairs that met and not with the games.
+    """
+    scored = exclude_self_games(games).where(both_scored())
+    margin = F.col("pts_home").cast("double") - F.col("pts_away").cast("double")
+    home = F.struct(F.col("home_team_id").alias("team_id"), F.col("visitor_team_id").alias("opponent_id"), margin.alias("margin"))
+    away = F.struct(F.col("visitor_team_id").alias("team_id"), F.col("home_team_id").alias("opponent_id"), (-margin).alias("margin"))
+    pairs = (
+        scored.select("season", F.explode(F.array(home, away)).alias("side"))
+        .groupBy("season", "side.team_id", "side.opponent_id")
+        .agg(F.count(F.lit(1)).alias("games"), F.sum("side.margin").alias("margin"))
+    )
+    return pairs.groupBy("season").applyInPandas(solve_ratings, "season long, team_id long, games long, rating double")
+
+
 def home_win_share_by_season(games: DataFrame) -> DataFrame:
     """Per season: games between two teams, home wins by the flag, and the home win share.
 

@@ -78,6 +78,19 @@ def split_fields(text: Column) -> Column:
     return F.transform(raw, unquote)
 
 
+def missing_headers(lines: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """(feed_file, missing_field) for every needed header that a file's line 1 lacks.
+
+    ``lines`` has ``feed_file``, ``line_no`` and ``line``. Names match exactly; a
+    file without a line 1 lacks them all. Only first lines are shuffled.
+    """
+    first = F.max(F.when(F.col("line_no") == 1, strip_cr(F.col("line"))))
+    files = lines.groupBy("feed_file").agg(first.alias("_text"))
+    names = F.coalesce(split_fields(F.col("_text")), F.array().cast("array<string>"))
+    needed = F.array(*[F.lit(h) for h in headers])
+    return files.select("feed_file", F.explode(F.array_except(needed, names)).alias("missing_field"))
+
+
 def _field_by_name(header: Column, fields: Column, name: str) -> Column:
     """The field under header ``name`` (the last one if the name repeats); NULL if absent."""
     from_end = F.array_position(F.reverse(header), F.lit(name))
@@ -89,6 +102,7 @@ def parse_lines(
     lines: DataFrame,
     headers: Sequence[str],
     position: Sequence[str] = ("feed_file", "line_no"),
+    strict: bool = False,
 ) -> DataFrame:
     """Header-addressed text records from raw CSV lines.
 
@@ -96,6 +110,7 @@ def parse_lines(
     is its header and binds fields by name. Output: the position columns,
     any of ``received_at`` present, and one string column per requested
     header (NULL when the file has no such header or the record is short).
+    With ``strict``, reading a record of a file that lacks a header fails.
 
     Each record meets its file's header through a join on ``feed_file``; the
     header side has one row per file and is broadcast after a size check.
@@ -107,6 +122,12 @@ def parse_lines(
     records = text.filter((F.col("line_no") > 1) & (F.col("_text") != ""))
     joined = records.join(broadcast_if_small(file_headers), "feed_file", "inner")
     joined = joined.withColumn("_fields", split_fields(F.col("_text")))
+    if strict:
+        needed = F.array(*[F.lit(h) for h in headers])
+        lacking = F.array_join(F.array_except(needed, F.col("_header")), ", ")
+        message = F.concat(F.lit("file "), "feed_file", F.lit(" lacks the headers "), lacking)
+        checked = F.when(lacking == "", F.col("_header")).otherwise(F.raise_error(message))
+        joined = joined.withColumn("_header", checked)
     extra = ["received_at"] if "received_at" in lines.columns else []
     return joined.select(
         *position,
@@ -193,6 +214,7 @@ def csv_records(spark: SparkSession, path: str, headers: Sequence[str]) -> DataF
 
     ``feed_file`` is the file name, ``line_no`` the line number in it and
     ``received_at`` its modification time. Large files are read in splits
-    like any text file. A quoted field that spans lines is not supported.
+    like any text file. A quoted field that spans lines is not supported. A file
+    that lacks one of ``headers`` fails the read.
     """
-    return parse_lines(read_lines(spark, path), headers, ("feed_file", "line_no"))
+    return parse_lines(read_lines(spark, path), headers, ("feed_file", "line_no"), strict=True)

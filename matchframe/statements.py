@@ -16,6 +16,8 @@ rounds some binary halves the other way.
 
 from __future__ import annotations
 
+from matchframe.specs import GAME_FEED_HEADERS, TEAM_FEED_HEADERS
+
 STRICT_INT_RE = " *[+-]?[0-9]+ *"
 DECIMAL_RE = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 CSV_FIELD_RE = ',("(?:[^"]|"")*"|[^,]*)'
@@ -442,3 +444,46 @@ LEFT JOIN (SELECT feed_file, count(*) AS n FROM stored_arrivals GROUP BY feed_fi
   ON i.feed_file = r.feed_file
 GROUP BY r.feed_file"""
 )
+
+
+APPLY_GAME_CORRECTIONS = after_drops(
+    f""", deliveries AS (
+  SELECT 0 AS turn, feed_file, feed_line AS line, {GAME_COLS} FROM typed_games
+  UNION ALL
+  SELECT 1, feed_file, line, {GAME_COLS} FROM drop_typed WHERE reason IS NULL
+)
+SELECT {GAME_COLS} FROM deliveries
+SEMI JOIN final_games USING (game_id, game_date, home_team_id, visitor_team_id)
+QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY turn DESC, feed_file DESC, line DESC) = 1"""
+)
+
+LONGEST_WIN_STREAKS = over_stored(
+    """, dated AS (
+  SELECT *, CASE
+    WHEN regexp_full_match(game_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?', 's') THEN try_cast(game_date[1:10] AS DATE)
+    WHEN regexp_full_match(game_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+      THEN try_cast(game_date[7:10] || '-' || game_date[1:2] || '-' || game_date[4:5] AS DATE) END AS day
+  FROM games WHERE home_team_id <> visitor_team_id
+), results AS (
+  SELECT home_team_id AS team_id, day, game_id, home_team_wins = 1 AS won FROM dated WHERE day IS NOT NULL
+  UNION ALL
+  SELECT visitor_team_id, day, game_id, home_team_wins = 0 FROM dated WHERE day IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT won) OVER (PARTITION BY team_id ORDER BY day, game_id) AS losses FROM results
+)
+SELECT team_id, count(*) AS wins, min(day) AS first_date, arg_min(game_id, (day, game_id)) AS first_game_id,
+  max(day) AS last_date, arg_max(game_id, (day, game_id)) AS last_game_id
+FROM numbered WHERE won GROUP BY team_id, losses
+QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY count(*) DESC, losses) = 1"""
+)
+
+
+def _lacking(table: str, headers: list[str]) -> str:
+    return f"""SELECT '{table}' AS source, feed_file, missing_field
+FROM (SELECT feed_file, max(regexp_replace(line, '\\r$', '')) FILTER (WHERE line_no = 1) AS header FROM {table} GROUP BY feed_file),
+  (SELECT unnest({headers}) AS missing_field)
+WHERE NOT coalesce(list_contains(list_transform(
+    regexp_extract_all(',' || header, '{CSV_FIELD_RE}', 1), lambda f: trim(f, '"')), missing_field), false)"""
+
+
+MISSING_FILE_HEADERS = f"{_lacking('team_drops', TEAM_FEED_HEADERS)} UNION ALL {_lacking('game_drops', GAME_FEED_HEADERS)}"

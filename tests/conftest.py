@@ -35,7 +35,7 @@ def scratch():
 
 def feed_views(folder):
     con = duckdb.connect()
-    for t in ["team_feed", "game_feed", "game_drops"]:
+    for t in ["team_feed", "game_feed", "game_drops", "team_drops"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
