@@ -69,13 +69,16 @@ def new_games_only(typed: DataFrame, games: DataFrame, position: Sequence[str])
     )
 
 
-def file_metrics(records: DataFrame, accepted: DataFrame, position: Sequence[str]) -> DataFrame:
+def file_metrics(
+    records: DataFrame, accepted: DataFrame, position: Sequence[str], files: DataFrame | None = None
+) -> DataFrame:
     """Records read, parsed and inserted per feed file.
 
     ``records`` are the file's header-addressed data records; parsed means
     no NULL loaded field and no malformed number (an out-of-range flag still
     counts as parsed). ``accepted`` are the records the load stored, with
-    their positions. Positions landed twice count once.
+    their positions. Positions landed twice count once. ``files`` (feed_file) lists
+    the landed files, so that those without any record get a row of zeros.
     """
     line = position[1]
     typed = type_games(records, position)
@@ -85,9 +88,6 @@ def file_metrics(records: DataFrame, accepted: DataFrame, position: Sequence[str
         F.count_distinct(F.when(parsed, F.col(line))).alias("records_parsed"),
     )
     inserted = accepted.groupBy("feed_file").agg(F.count(F.lit(1)).alias("records_inserted"))
-    return counts.join(inserted, "feed_file", "left").select(
-        "feed_file",
-        "records_read",
-        "records_parsed",
-        F.coalesce(F.col("records_inserted"), F.lit(0)).cast("bigint").alias("records_inserted"),
-    )
+    if files is not None:
+        counts = files.select("feed_file").distinct().join(counts, "feed_file", "left")
+    return counts.join(inserted, "feed_file", "left").na.fill(0)

@@ -7,8 +7,8 @@ lines are parsed here into the same header-addressed records, with the
 file's first line as its header, so one typing path serves both.
 
 CSV dialect: fields split at commas outside double quotes; a quoted field
-loses its outer quotes and a doubled quote becomes one; a trailing carriage
-return is not data; blank lines are skipped; a record shorter than the header
+loses its outer quotes and a doubled quote becomes one, and text after the
+closing quote belongs to the field; one trailing carriage return is not data; blank lines are skipped; a record shorter than the header
 has NULL for the missing fields while a present empty field is ''; surplus
 fields are dropped. Parsing is pure column expressions (regex tokenising and
 array functions), so it runs inside whole-stage code generation.
@@ -28,7 +28,8 @@ from matchframe.session import broadcast_if_small
 # so every field, including an empty first one, has a non-empty match. The
 # quantifiers are possessive so a long quoted field is matched without
 # backtracking (a backtracking group recurses once per character).
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+QUOTED_PATTERN = r'"((?:[^"]++|"")*+)"([^,]*+)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 LINE_COLUMNS = ["feed_file", "received_at", "line_no", "line"]
 
@@ -63,7 +64,7 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def strip_cr(line: Column) -> Column:
     """Remove one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(text: Column) -> Column:
@@ -71,9 +72,9 @@ def split_fields(text: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
     def unquote(x: Column) -> Column:
-        quoted = (F.length(x) >= 2) & x.startswith('"') & x.endswith('"')
-        inner = F.substring(x, F.lit(2), F.length(x) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
+        inner, after = (F.regexp_extract(x, QUOTED_PATTERN, i) for i in (1, 2))
+        quoted = x.startswith('"') & x.rlike(f"^{QUOTED_PATTERN}")
+        return F.when(quoted, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(x)
 
     return F.transform(raw, unquote)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from matchframe import jobs
-from matchframe.plans import loads, reports
+from matchframe.plans import audits, loads, reports
 from matchframe.sources import feeds, store
 from matchframe.specs import DROP_POSITION, GAME_FEED_HEADERS, GAMES_SCHEMA, TEAM_COLUMNS
 
@@ -136,3 +136,18 @@ def test_team_files_of_a_folder(spark, data_dir):
     teams = jobs.load_team_files(spark, f"{data_dir}/odd")
     assert teams.columns == TEAM_COLUMNS
     assert teams.count() == teams.select("team_id").distinct().count() >= jobs.load_teams(spark, f"{data_dir}/odd").count()
+
+
+def test_metrics_of_a_file_without_records(spark):
+    files = [("g.csv", 1, ",".join(GAME_FEED_HEADERS)), ("g.csv", 2, "1,d,2019,1,2,5,4,1"), ("g.csv", 3, "x,d,2019,1,2,5,4,1"), ("h.csv", 1, "GAME_ID")]
+    landed = lines(spark, files)
+    records = feeds.parse_lines(landed, GAME_FEED_HEADERS, DROP_POSITION)
+    accepted = loads.typed_games(records, DROP_POSITION)
+    got = sorted(tuple(r) for r in audits.file_metrics(records, accepted, DROP_POSITION, landed).collect())
+    assert got == [("g.csv", 2, 1, 1), ("h.csv", 0, 0, 0)]
+
+
+def test_text_around_quotes_and_line_ends(spark):
+    rows = [("f", 1, "A,B,C"), ("f", 2, '"a""b"cd,"x,y"z,"open\r\r')]
+    found = feeds.parse_lines(lines(spark, rows), ["A", "B", "C"]).first()
+    assert (found["A"], found["B"], found["C"]) == ('a"bcd', "x,yz", '"open\r')
