@@ -27,7 +27,7 @@ def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -49,7 +49,7 @@ def table_create(spark: SparkSession, location: str) -> None:
     """Create each missing table, empty and typed; an existing table is left alone."""
     for table in TABLES:
         path = table_path(location, table)
-        if not _exists(spark, path):
+        if not exists(spark, path):
             _writer(_empty(spark, table), table, "ignore").parquet(path)
 
 
@@ -101,7 +101,7 @@ def quarantine_append(df: DataFrame, location: str, name: str, key: list[str]) -
     """
     path = f"{location.rstrip('/')}/quarantine/{name}"
     spark = df.sparkSession
-    if _exists(spark, path):
+    if exists(spark, path):
         df = df.join(spark.read.parquet(path).select(*key), list(key), "left_anti")
     df.write.mode("append").parquet(path)
 

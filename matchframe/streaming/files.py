@@ -31,6 +31,13 @@ from matchframe.specs import DROP_POSITION, GAME_FEED_HEADERS, GAMES_SCHEMA
 # scan of the stored keys), so batches take several files at once.
 FILES_PER_TRIGGER = 10
 
+# Columns of the reports that streams keep current.
+SEASON_REPORT = "season long, avg_combined_score double, avg_home_score double, avg_away_score double"
+LEADERBOARD = (
+    "home_team_id long, team string, home_games_played long, "
+    "avg_home_pts double, avg_opponent_pts double, avg_home_margin double"
+)
+
 
 def landed_files(
     spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_TRIGGER
@@ -117,7 +124,7 @@ def stream_game_rejects(
         *DROP_POSITION, F.col("raw_id").alias("GAME_ID"), F.col("reject_reason").alias("reason")
     )
     _run(rejects.writeStream.format("parquet").option("path", quarantine), checkpoint)
-    return spark.read.parquet(quarantine)
+    return spark.read.schema(rejects.schema).parquet(quarantine)
 
 
 def stored_games_stream(spark: SparkSession, games_path: str) -> DataFrame:
@@ -133,8 +140,10 @@ def _publish(df: DataFrame, result: str, batch_id: int) -> None:
     df.coalesce(1).write.mode("overwrite").parquet(f"{result.rstrip('/')}/batch={batch_id}")
 
 
-def latest_report(spark: SparkSession, result: str) -> DataFrame:
-    """The report of the last trigger (the highest batch folder)."""
+def latest_report(spark: SparkSession, result: str, schema: str) -> DataFrame:
+    """The report of the last trigger (the highest batch folder); empty before the first one."""
+    if not store.exists(spark, result):
+        return spark.createDataFrame([], schema)
     reports = spark.read.parquet(result)
     last = reports.agg(F.max("batch")).first()[0]
     return reports.filter(F.col("batch") == F.lit(last)).drop("batch")
@@ -177,7 +186,7 @@ def season_scoring_stream(
         )
 
     _run(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    return latest_report(spark, result).orderBy("season")
+    return latest_report(spark, result, SEASON_REPORT).orderBy("season")
 
 
 def home_advantage_stream(
@@ -224,7 +233,7 @@ def home_advantage_stream(
 
     _run(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     return (
-        latest_report(spark, result)
+        latest_report(spark, result, LEADERBOARD)
         .orderBy(*rank)
         .select("team", "home_games_played", "avg_home_pts", "avg_opponent_pts", "avg_home_margin")
     )

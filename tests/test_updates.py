@@ -1,6 +1,7 @@
 """Later deliveries: team files, released games, corrections; streaks and ratings by hand."""
 
 import datetime
+import os
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from matchframe import jobs
 from matchframe.plans import audits, loads, reports
 from matchframe.sources import feeds, store
 from matchframe.specs import DROP_POSITION, GAME_FEED_HEADERS, GAMES_SCHEMA, TEAM_COLUMNS
+from matchframe.streaming import files
 
 # All team, game and file texts in this module are made up for the tests.
 TEAM_LINES = [
@@ -151,3 +153,12 @@ def test_text_around_quotes_and_line_ends(spark):
     rows = [("f", 1, "A,B,C"), ("f", 2, '"a""b"cd,"x,y"z,"open\r\r')]
     found = feeds.parse_lines(lines(spark, rows), ["A", "B", "C"]).first()
     assert (found["A"], found["B"], found["C"]) == ('a"bcd', "x,yz", '"open\r')
+
+
+def test_streams_over_nothing_give_empty_reports(spark, scratch):
+    store.table_create(spark, f"{scratch}/store")
+    os.mkdir(f"{scratch}/landing")
+    games, teams = f"{scratch}/store/games", store.table_scan(spark, f"{scratch}/store", "teams")
+    assert files.stream_game_rejects(spark, f"{scratch}/landing", f"{scratch}/rejects", f"{scratch}/c1").count() == 0
+    assert files.season_scoring_stream(spark, games, f"{scratch}/seasons", f"{scratch}/c2").count() == 0
+    assert files.home_advantage_stream(spark, games, teams, f"{scratch}/board", f"{scratch}/c3").count() == 0
