@@ -2,11 +2,9 @@
 
 from matchframe.functions.casts import (
     date_prefix,
-    decimal_text,
     optional_int,
     optional_int_malformed,
     strict_int,
-    strict_int_text,
     truncated_int,
     truncated_int_malformed,
 )
@@ -15,12 +13,10 @@ from matchframe.functions.expressions import case_indicator, round_half_away, te
 __all__ = [
     "case_indicator",
     "date_prefix",
-    "decimal_text",
     "optional_int",
     "optional_int_malformed",
     "round_half_away",
     "strict_int",
-    "strict_int_text",
     "team_won",
     "truncated_int",
     "truncated_int_malformed",

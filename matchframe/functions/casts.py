@@ -30,11 +30,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_int_text(c: Column | str) -> Column:
-    """True when the text is strict integer text (range not checked)."""
-    return _col(c).rlike(STRICT_INT_PATTERN)
-
-
 def strict_int(c: Column | str) -> Column:
     """Strict integer text to bigint; NULL when malformed, empty or beyond 64 bits.
 
@@ -56,11 +51,6 @@ def optional_int_malformed(c: Column | str) -> Column:
     return F.coalesce((c != F.lit("")) & strict_int(c).isNull(), F.lit(False))
 
 
-def decimal_text(c: Column | str) -> Column:
-    """True when the text is plain decimal number text."""
-    return _col(c).rlike(DECIMAL_PATTERN)
-
-
 def truncated_int(c: Column | str) -> Column:
     """Decimal number text truncated toward zero; '' and malformed text give NULL."""
     c = _col(c)

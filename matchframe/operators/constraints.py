@@ -15,11 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.session import BROADCAST_MAX_ROWS, broadcast_if_small, shared_dir
+from matchframe.session import written
 
 POS = "_pos"
 
@@ -37,11 +36,6 @@ def enforce_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.na.drop(how="any", subset=list(columns))
 
 
-def enforce_flag(df: DataFrame, column: str = "home_team_wins") -> DataFrame:
-    """Rows whose flag is 0 or 1."""
-    return df.filter(F.col(column).isin(0, 1))
-
-
 def first_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the earliest arrival per key; later rows are dropped whatever they hold.
 
@@ -60,17 +54,14 @@ def first_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     )
 
 
-def drop_position_copies(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One row per position; records landed twice at one position are equal."""
-    return df.dropDuplicates(list(order))
-
-
 def _earliest_on_all_keys(cand: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     """Rows (with ``_pos``) that are the earliest remaining arrival on every key."""
     out = cand
     for key in keys:
-        lo = cand.groupBy(*key).agg(F.min(POS).alias("_lo"))
-        out = out.join(lo, [*key], "inner").filter(F.col(POS) == F.col("_lo")).drop("_lo")
+        first = cand.groupBy(*key).agg(F.min(POS).alias("_first"))
+        # A NULL in a key matches nothing, so it holds nobody back.
+        out = out.join(first, [*key], "left").filter(F.col("_first").isNull() | (F.col(POS) == F.col("_first")))
+        out = out.drop("_first")
     return out
 
 
@@ -92,64 +83,35 @@ def first_on_all_keys(
     rejected row reserves no key. Given (id, natural key) arrivals
     (1,A) (2,A) (2,B) (1,C) (3,C) it accepts the 1st, 3rd and 5th.
 
-    Plan. The first key collapses each group to its earliest row and notes
-    whether the group holds more than one position (``min``/``max`` of the
-    position, aggregated map-side). The other keys get the same position
-    range and are joined onto those rows. A row alone on every key conflicts
-    with nothing and is accepted at once; that is nearly all of a real feed.
-    Only the contested rest is resolved in rounds: accept rows earliest on
-    every key, anti-join away rows sharing a key with them, checkpoint,
-    repeat. Each round accepts at least the earliest remaining row, so the
-    loop ends after at most as many rounds as there are contested rows (real
-    feeds settle in a handful), and rounds touch only contested rows, never
-    the whole feed.
-
-    Position copies (rows equal at one position) are allowed in ``df``.
-    The input is persisted while it is read by the per-key aggregates; the
-    result is checkpointed in the shared folder (cutting its lineage) and
-    has ``df``'s columns.
+    Plan. The rows are written once to the shared folder. A count per key, which
+    reads only that key's columns and aggregates map-side, finds the key values that
+    occur more than once. A row without such a value conflicts with nothing and is
+    accepted as it is; that is nearly all of a real feed, and it is never shuffled
+    while the repeated values are few enough to broadcast. Only the contested rest
+    is resolved in rounds: accept rows earliest on every key, remove rows sharing a
+    key with them, repeat. Each round accepts at least the earliest remaining row,
+    and real feeds settle in a handful.
+
+    Position copies (rows equal at one position) are allowed in ``df`` and count
+    once. A NULL in a key conflicts with nothing; the first key holds none.
     """
-    shared_dir(df.sparkSession)
-    columns = df.columns
-    first_key, other_keys = list(keys[0]), [list(k) for k in keys[1:]]
-    with_pos = df.withColumn(POS, _pos(order)).persist(StorageLevel.MEMORY_AND_DISK)
-    rest = [c for c in columns if c not in first_key]
-
-    by_first = with_pos.groupBy(*first_key).agg(
-        F.min(F.struct(F.col(POS), *[F.col(c) for c in rest])).alias("_row"),
-        F.max(POS).alias("_hi0"),
-    )
-    heads = by_first.select(*first_key, "_row.*", "_hi0").withColumn(
-        "_alone", F.col(POS) == F.col("_hi0")
-    )
-    for i, key in enumerate(other_keys):
-        rng = with_pos.groupBy(*key).agg(F.min(POS).alias(f"_lo{i}"), F.max(POS).alias(f"_hi{i + 1}"))
-        heads = heads.join(rng, key, "inner").withColumn(
-            "_alone",
-            F.col("_alone") & (F.col(f"_lo{i}") == F.col(f"_hi{i + 1}")),
-        )
-    heads = heads.persist(StorageLevel.MEMORY_AND_DISK)
-
-    clean = heads.filter(F.col("_alone")).select(*columns)
-    contested_ids = heads.filter(~F.col("_alone")).select(*first_key)
-    contested = (
-        with_pos.join(broadcast_if_small(contested_ids), first_key, "left_semi")
-        .dropDuplicates(list(order))
-        .checkpoint()
-    )
-
-    accepted_parts = []
-    while not contested.isEmpty():
-        accepted = _earliest_on_all_keys(contested, [first_key, *other_keys]).checkpoint()
-        accepted_parts.append(accepted.select(*columns))
-        contested = _remove_conflicts(contested, accepted, [first_key, *other_keys]).checkpoint()
-    out = clean
-    for part in accepted_parts:
-        out = out.unionByName(part)
-    out = out.checkpoint()
-    heads.unpersist()
-    with_pos.unpersist()
-    return out
+    keys = [list(k) for k in keys]
+    rows = written(df, "arrivals")
+    marked = rows
+    for i, key in enumerate(keys):
+        again = rows.groupBy(*key).count().filter(F.col("count") > 1).select(*key)
+        again = written(again, "repeated-keys").withColumn(f"_again{i}", F.lit(True))
+        marked = marked.join(again, key, "left")
+    contested_row = F.coalesce(*[F.col(f"_again{i}") for i in range(len(keys))], F.lit(False))
+
+    accepted = marked.filter(~contested_row).select(*df.columns)
+    left = marked.filter(contested_row).select(*df.columns).dropDuplicates(list(order))
+    left = written(left.withColumn(POS, _pos(order)), "contested")
+    while not left.isEmpty():
+        settled = written(_earliest_on_all_keys(left, keys), "settled")
+        accepted = accepted.unionByName(settled.select(*df.columns))
+        left = written(_remove_conflicts(left, settled, keys), "contested")
+    return accepted
 
 
 def insert_if_absent(
@@ -166,20 +128,21 @@ def insert_if_absent(
 
     A left anti join can only broadcast its right (stored) side, so a small
     batch against a large table would shuffle the table's key columns. With
-    ``small_batch`` the batch's keys, once their count passes the broadcast
-    check, are broadcast into a semi join on the stored side first: the
-    stored scan is filtered map-side and only the stored keys the batch
-    shares reach the anti join. The caller should persist ``batch``, which
-    is then read once for its keys and once for its rows.
+    ``small_batch`` the stored side is narrowed first: to the range that the batch
+    spans in each key's leading column, a filter that reaches the scan, and then to
+    the keys that the batch holds, by a semi join that Spark broadcasts if the batch
+    is small. The caller should persist ``batch``, which is read several times and
+    whose cached size tells Spark so.
     """
     out = batch
-    for key in keys:
+    if small_batch:
+        leading = [key[0] for key in keys]
+        ends = batch.agg(*[F.min(c) for c in leading], *[F.max(c) for c in leading]).first()
+    for i, key in enumerate(keys):
         side = stored.select(*key)
         if small_batch:
-            probe = batch.select(*key).dropna()
-            n = probe.limit(BROADCAST_MAX_ROWS + 1).count()
-            if n <= BROADCAST_MAX_ROWS:
-                side = side.join(F.broadcast(probe), list(key), "left_semi")
+            side = side.filter(F.col(key[0]).between(ends[i], ends[i + len(keys)]))
+            side = side.join(batch.select(*key), list(key), "left_semi")
         out = out.join(side, list(key), "left_anti")
     return out
 
@@ -190,7 +153,7 @@ def unknown_team_references(
     """One row per game and role whose team id is not a stored team.
 
     Both roles are unpivoted into (role, team_id) and anti-joined against the
-    team ids; the dimension is broadcast after a size check.
+    team ids.
     """
     roles = games.select(
         *keep,
@@ -201,8 +164,7 @@ def unknown_team_references(
             )
         ).alias("_r"),
     ).select(*keep, "_r.role", "_r.team_id")
-    ids = broadcast_if_small(teams.select("team_id"))
-    return roles.join(ids, "team_id", "left_anti").select(*keep, "role", "team_id")
+    return roles.join(teams.select("team_id"), "team_id", "left_anti").select(*keep, "role", "team_id")
 
 
 def with_known_teams(games: DataFrame, teams: DataFrame) -> DataFrame:

@@ -38,8 +38,7 @@ def require_headers(raw: DataFrame, headers: Sequence[str]) -> None:
 def type_teams(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Typed team columns, ``reject_reason`` and the ``keep`` columns (positions).
 
-    Typing runs in one projection and the reason in the next, over the typed
-    values, so each field's pattern test runs once per record.
+    Typing runs in one projection and the reason in the next, over the typed values.
     """
     require_headers(raw, TEAM_FEED_HEADERS)
     typed = raw.select(
@@ -72,7 +71,7 @@ def type_games(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
     (``missing_field``), a number that does not type (``malformed_number``;
     an empty score is NULL, not malformed), or a flag other than 0 or 1
     (``bad_win_flag``). It is derived from the typed values in a second
-    projection, so each field's pattern test runs once per record.
+    projection.
     """
     require_headers(raw, GAME_FEED_HEADERS)
     missing = None
@@ -132,13 +131,13 @@ def rejected(typed: DataFrame, position: Sequence[str], raw_id: str) -> DataFram
 def project_teams(team_feed: DataFrame, position: Sequence[str]) -> DataFrame:
     """Typed team records that the teams load keeps, one row per position."""
     typed = type_teams(team_feed, position)
-    return well_formed(typed, position, TEAM_COLUMNS).dropDuplicates(list(position))
+    return well_formed(typed, position, TEAM_COLUMNS).distinct()
 
 
 def project_games(game_feed: DataFrame, position: Sequence[str]) -> DataFrame:
     """Typed game records that pass the games load's rules, one row per position."""
     typed = type_games(game_feed, position)
-    return well_formed(typed, position, GAME_COLUMNS).dropDuplicates(list(position))
+    return well_formed(typed, position, GAME_COLUMNS).distinct()
 
 
 def team_rejects(team_feed: DataFrame, position: Sequence[str]) -> DataFrame:

@@ -3,8 +3,8 @@
 All are DataFrame-to-DataFrame functions built from built-in expressions, so
 they stay inside whole-stage code generation. Grouped tallies aggregate
 partially on the map side before their shuffle, so a hot home team costs one
-partial row per task rather than a giant group. The dimension is joined by
-broadcast only after a row-count check (``broadcast_if_small``).
+partial row per task rather than a giant group. Joins to the dimension
+carry no hints: Spark broadcasts it while its size in bytes allows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.expressions import case_indicator, round_half_away, team_won
-from matchframe.session import broadcast_if_small
 from matchframe.specs import GAME_COLUMNS, TEAM_COLUMNS
 
 # Filters -------------------------------------------------------------------
@@ -102,9 +101,7 @@ def appearances(games: DataFrame, keep: list[str]) -> DataFrame:
 
 def games_with_home_team(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Inner join of each game to its home team's nickname and abbreviation."""
-    dim = broadcast_if_small(
-        teams.select(F.col("team_id").alias("home_team_id"), "nickname", "abbreviation")
-    )
+    dim = teams.select(F.col("team_id").alias("home_team_id"), "nickname", "abbreviation")
     return games.select("game_id", "home_team_id").join(dim, "home_team_id", "inner").select(
         "game_id", "home_team_id", "nickname", "abbreviation"
     )
@@ -112,36 +109,47 @@ def games_with_home_team(games: DataFrame, teams: DataFrame) -> DataFrame:
 
 def team_game_appearances(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Every (team, game) the team played, home or away; a self-game once."""
-    dim = broadcast_if_small(teams.select("team_id", "abbreviation"))
+    dim = teams.select("team_id", "abbreviation")
     return appearances(games, ["game_id"]).join(dim, "team_id", "inner").select(
         "team_id", "abbreviation", "game_id"
     )
 
 
-def _side(games: DataFrame, teams: DataFrame, abbreviation: str, prefix: str) -> DataFrame:
-    dim = broadcast_if_small(
-        teams.filter(F.col("abbreviation") == F.lit(abbreviation)).select("team_id")
-    )
-    return (
-        appearances(games, ["game_id", "home_team_wins"])
-        .join(dim, "team_id", "inner")
-        .select(
-            "game_id",
-            F.col("team_id").alias(f"{prefix}_id"),
-            team_won(F.col("is_home"), F.col("home_team_wins")).alias(f"{prefix}_won"),
-        )
-    )
-
-
 def matchup_items(games: DataFrame, teams: DataFrame, a: str = "BOS", b: str = "LAL") -> DataFrame:
     """(team x of abbreviation ``a``, team y of ``b``, game) where both played a non-self game.
 
-    Each side keeps only games of its few teams (broadcast hash join), and
-    the two sides meet on ``game_id``, which has at most two rows per side.
+    One scan of games looks up each role's team among the few with either
+    abbreviation, then pairs the game's own two sides, so games are not shuffled.
     With ``a == b`` a team meets itself in each of its games.
     """
-    played = exclude_self_games(games)
-    return _side(played, teams, a, "team_a").join(_side(played, teams, b, "team_b"), "game_id")
+    known = teams.filter(F.col("abbreviation").isin(a, b))
+    played = exclude_self_games(games).select("game_id", "home_team_id", "visitor_team_id", "home_team_wins")
+    sides = []
+    for role, is_home in (("home", True), ("visitor", False)):
+        named = known.select(F.col("team_id").alias(f"{role}_team_id"), F.col("abbreviation").alias(role))
+        played = played.join(named, f"{role}_team_id", "left")
+        sides.append(
+            F.struct(
+                F.col(f"{role}_team_id").alias("id"),
+                F.col(role).alias("abbreviation"),
+                team_won(F.lit(is_home), F.col("home_team_wins")).alias("won"),
+            )
+        )
+
+    def of(abbreviation: str) -> Column:
+        return F.explode(F.filter(F.array(*sides), lambda side: side["abbreviation"] == F.lit(abbreviation)))
+
+    return (
+        played.select("*", of(a).alias("team_a"))
+        .select("game_id", "team_a", of(b).alias("team_b"))
+        .select(
+            "game_id",
+            F.col("team_a.id").alias("team_a_id"),
+            F.col("team_a.won").alias("team_a_won"),
+            F.col("team_b.id").alias("team_b_id"),
+            F.col("team_b.won").alias("team_b_won"),
+        )
+    )
 
 
 def matchup_games(games: DataFrame, teams: DataFrame, a: str = "BOS", b: str = "LAL") -> DataFrame:
@@ -198,7 +206,7 @@ def home_stats_by_team_label(games: DataFrame, teams: DataFrame) -> DataFrame:
     per-team result meets the dimension.
     """
     counts = games.groupBy("home_team_id").agg(F.count(F.lit(1)).alias("home_games"))
-    dim = broadcast_if_small(teams.select(F.col("team_id").alias("home_team_id"), F.col("nickname").alias("team")))
+    dim = teams.select(F.col("team_id").alias("home_team_id"), F.col("nickname").alias("team"))
     return counts.join(dim, "home_team_id", "inner").select("home_team_id", "team", "home_games")
 
 

@@ -224,8 +224,3 @@ def run_pipeline(
         df.coalesce(1).write.parquet(path)
         out[name] = spark.read.parquet(path)
     return out
-
-
-def inserted_per_file(accepted: DataFrame) -> DataFrame:
-    """Count accepted records per feed file."""
-    return accepted.groupBy("feed_file").agg(F.count(F.lit(1)).alias("records_inserted"))

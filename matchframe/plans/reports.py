@@ -21,7 +21,6 @@ from matchframe.operators.relational import (
     games_from_season,
     matchup_items,
 )
-from matchframe.session import broadcast_if_small
 
 # Accuracy of the approximate quartiles: the returned margin's rank is within
 # n / QUANTILE_ACCURACY of the exact rank (a tenth of the 1% the report allows),
@@ -67,9 +66,7 @@ def _home_means(games: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _nicknames(teams: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        teams.select(F.col("team_id").alias("home_team_id"), F.col("nickname").alias("team"))
-    )
+    return teams.select(F.col("team_id").alias("home_team_id"), F.col("nickname").alias("team"))
 
 
 def home_advantage(
@@ -165,7 +162,7 @@ def all_pairs_head_to_head(games: DataFrame, teams: DataFrame) -> DataFrame:
         F.sum(case_indicator(F.col("_a_won"))).cast("bigint").alias("team_a_wins"),
         F.count(F.lit(1)).alias("total_games"),
     )
-    ids = broadcast_if_small(teams.select("team_id"))
+    ids = teams.select("team_id")
     out = tallies.join(ids.withColumnRenamed("team_id", "team_a_id"), "team_a_id", "left_semi")
     out = out.join(ids.withColumnRenamed("team_id", "team_b_id"), "team_b_id", "left_semi")
     return out.select(
@@ -188,7 +185,7 @@ def season_standings(games: DataFrame, teams: DataFrame) -> DataFrame:
         F.sum(case_indicator(won)).cast("bigint").alias("wins"),
         F.sum(case_indicator(won & F.col("is_home"))).cast("bigint").alias("home_wins"),
     )
-    ids = broadcast_if_small(teams.select("team_id"))
+    ids = teams.select("team_id")
     return tallies.join(ids, "team_id", "left_semi").select(
         "season",
         "team_id",

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and tables written to it."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A dimension is broadcast only when it has at most this many rows; beyond it
-# the join falls back to a shuffle join with adaptive skew splitting.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,14 +44,3 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
-
-    Used for dimension sides (teams, or teams of one abbreviation). If the
-    side is larger than ``max_rows`` it is returned unmarked, so Spark plans a
-    shuffle join and adaptive execution splits skewed keys.
-    """
-    n = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return F.broadcast(df) if n <= max_rows else df

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchframe.session import broadcast_if_small
+from matchframe.session import written
 
 # One CSV field after its leading comma: a quoted field with doubled quotes
 # inside, or any run of non-comma characters. Lines are prefixed with a comma
@@ -31,8 +31,6 @@ from matchframe.session import broadcast_if_small
 QUOTED_PATTERN = r'"((?:[^"]++|"")*+)"([^,]*+)'
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
-LINE_COLUMNS = ["feed_file", "received_at", "line_no", "line"]
-
 # Header order of the later game drop files.
 DROP_HEADERS = [
     "GAME_ID",
@@ -114,14 +112,15 @@ def parse_lines(
     With ``strict``, reading a record of a file that lacks a header fails.
 
     Each record meets its file's header through a join on ``feed_file``; the
-    header side has one row per file and is broadcast after a size check.
+    headers, one row per file, are written first, so that Spark knows their size
+    and broadcasts them while they are small.
     """
     text = lines.withColumn("_text", strip_cr(F.col("line")))
     file_headers = text.filter(F.col("line_no") == 1).select(
         "feed_file", split_fields(F.col("_text")).alias("_header")
     )
     records = text.filter((F.col("line_no") > 1) & (F.col("_text") != ""))
-    joined = records.join(broadcast_if_small(file_headers), "feed_file", "inner")
+    joined = records.join(written(file_headers, "file-headers"), "feed_file", "inner")
     joined = joined.withColumn("_fields", split_fields(F.col("_text")))
     if strict:
         needed = F.array(*[F.lit(h) for h in headers])
@@ -137,43 +136,18 @@ def parse_lines(
     )
 
 
-def parse_files(files: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """Header-addressed text records from whole-file rows.
-
-    ``files`` has ``feed_file``, ``received_at`` and ``value`` (the file's
-    full text). Each row carries its own header as line 1, so records bind
-    fields by name without any join or aggregate, which a stateless stream
-    of landed files needs. Output as ``parse_lines``: ``feed_file``,
-    ``line_no``, ``received_at`` and one string column per requested header.
-    """
-    lines = F.split(F.col("value"), "\n")
-    exploded = files.select(
-        "feed_file",
-        "received_at",
-        split_fields(strip_cr(F.element_at(lines, 1))).alias("_header"),
-        F.posexplode(lines).alias("_i", "line"),
-    ).withColumn("_text", strip_cr(F.col("line")))
-    records = exploded.filter((F.col("_i") > 0) & (F.col("_text") != ""))
-    records = records.withColumn("_fields", split_fields(F.col("_text")))
-    return records.select(
-        "feed_file",
-        (F.col("_i") + 1).cast("bigint").alias("line_no"),
-        "received_at",
-        *[_field_by_name(F.col("_header"), F.col("_fields"), h).alias(h) for h in headers],
-    )
-
-
 def number_lines(raw: DataFrame) -> DataFrame:
     """Exact line numbers for lines read from splittable text files.
 
-    ``raw`` has ``feed_file``, ``_block`` (the byte offset of the file split
-    the line was read from), ``_row`` (``monotonically_increasing_id`` taken
-    straight after the scan, so a split's lines are consecutive and in file
-    order) and ``line``. Each split's line count and first row id are
-    aggregated into a table with one row per split; a running sum over a
-    file's splits gives each split's first line number, and that small table
-    is broadcast back. No file is ever gathered into one task.
+    ``raw`` comes straight from ``scanned_lines``: ``_block`` is the byte offset of
+    the file split that the line was read from, and before any shuffle a split's
+    lines are consecutive and in file order, so row ids taken here keep that order.
+    The rows are written with their ids, so that no later read takes other ids.
+    Each split's line count and first row id give one row per split, and a running
+    sum over a file's splits gives each split's first line number. No file is ever
+    gathered into one task.
     """
+    raw = written(raw.withColumn("_row", F.monotonically_increasing_id()), "lines")
     splits = raw.groupBy("feed_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row")
     )
@@ -183,24 +157,22 @@ def number_lines(raw: DataFrame) -> DataFrame:
     offsets = splits.select(
         "feed_file", "_block", "_first_row", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    numbered = raw.join(broadcast_if_small(offsets), ["feed_file", "_block"], "inner")
+    numbered = raw.join(written(offsets, "split-offsets"), ["feed_file", "_block"], "inner")
     line_no = F.col("_offset") + (F.col("_row") - F.col("_first_row")) + F.lit(1)
     rest = [c for c in raw.columns if c not in ("feed_file", "_block", "_row", "line")]
     return numbered.select("feed_file", line_no.cast("bigint").alias("line_no"), *rest, "line")
 
 
 def scanned_lines(lines: DataFrame) -> DataFrame:
-    """Attach file name, modification time, split offset and row id to a text scan.
+    """File name, modification time and split offset of each line of a text scan.
 
-    ``lines`` is a text source read with ``lineSep="\\n"`` (a carriage return
-    stays in the line and is removed by the parser). The row id must be taken
-    here, before any shuffle.
+    ``lines`` is a text source, batch or stream, read with ``lineSep="\\n"`` (a
+    carriage return stays in the line and is removed by the parser).
     """
     return lines.select(
         F.col("_metadata.file_name").alias("feed_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
 

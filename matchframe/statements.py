@@ -237,7 +237,13 @@ FIRST_BY_NATURAL_KEY = over_stored(
                                ORDER BY feed_file, feed_line) AS rn FROM typed_games)
 WHERE rn = 1"""
 )
-FIRST_ON_BOTH_KEYS = over_stored(f"SELECT feed_file, feed_line, {GAME_COLS} FROM accepted_feed_cand")
+# Every typed record takes part here, also those that name an unknown team.
+FIRST_ON_BOTH_KEYS = over_stored(
+    f""", any_cand AS (
+  SELECT *, row_number() OVER (ORDER BY feed_file, feed_line) AS pos FROM typed_games
+), {_greedy('any_cand')}
+SELECT feed_file, feed_line, {GAME_COLS} FROM accepted_any_cand"""
+)
 UNKNOWN_TEAM_REFERENCES = over_stored(
     """SELECT feed_file, feed_line, game_id, 'home' AS role, home_team_id AS team_id FROM typed_games
 WHERE home_team_id NOT IN (SELECT team_id FROM teams)

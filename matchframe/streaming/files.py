@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.expressions import round_half_away
-from matchframe.operators.records import type_games
+from matchframe.operators.records import game_rejects
 from matchframe.plans import loads
 from matchframe.sources import feeds, store
 from matchframe.specs import DROP_POSITION, GAME_FEED_HEADERS, GAMES_SCHEMA
@@ -39,32 +39,25 @@ LEADERBOARD = (
 )
 
 
-def landed_files(
+def landed_lines(
     spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
-    """A stream of whole landed files: ``feed_file``, ``received_at`` and ``value``.
+    """A stream of the landed files' lines, as ``feeds.scanned_lines`` gives them.
 
-    Files are taken oldest first by modification time, ``files_per_trigger``
-    per micro-batch; each file is one row, so its lines keep their order.
+    Files are taken oldest first by modification time, ``files_per_trigger`` per
+    micro-batch. A large file is read in splits by many tasks.
     """
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .load(landing)
-        .select(
-            F.col("_metadata.file_name").alias("feed_file"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            "value",
-        )
-    )
+    lines = spark.readStream.format("text").option("lineSep", "\n")
+    return feeds.scanned_lines(lines.option("maxFilesPerTrigger", files_per_trigger).load(landing))
 
 
-def landed_records(
-    spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_TRIGGER
-) -> DataFrame:
-    """A stream of header-addressed text records of the landed files."""
-    return feeds.parse_files(landed_files(spark, landing, files_per_trigger), feeds.DROP_HEADERS)
+def landed_records(batch: DataFrame, strict: bool) -> DataFrame:
+    """Header-addressed text records of one micro-batch of ``landed_lines``.
+
+    A file is never divided between micro-batches, so its header is at hand. With
+    ``strict``, reading a record of a file that lacks a needed header fails.
+    """
+    return feeds.parse_lines(feeds.number_lines(batch), GAME_FEED_HEADERS, DROP_POSITION, strict=strict)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -86,15 +79,15 @@ def incremental_game_load(
 
     Processes every file not yet committed under ``checkpoint`` and returns
     the games table. Each micro-batch is one games load (``load_games``):
-    first wins in (feed_file, line_no) order against all stored games, and an
-    unknown team raises before the batch is written (or, with
+    first wins in (feed_file, line_no) order against all stored games. A file
+    whose header lacks a needed field fails the batch, and an unknown team raises before the batch is written (or, with
     ``unknown_teams="quarantine"``, is set aside).
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch is a few files against the whole store: keep it in
         # memory so its keys can narrow the stored side before the clash check.
-        records = batch.select("feed_file", "line_no", *GAME_FEED_HEADERS).persist()
+        records = landed_records(batch, strict=True).persist()
         try:
             loads.load_games(
                 spark, records, location, DROP_POSITION, unknown_teams=unknown_teams, small_batch=True
@@ -102,7 +95,7 @@ def incremental_game_load(
         finally:
             records.unpersist()
 
-    writer = landed_records(spark, landing, files_per_trigger).writeStream.foreachBatch(load_batch)
+    writer = landed_lines(spark, landing, files_per_trigger).writeStream.foreachBatch(load_batch)
     _run(writer, checkpoint)
     return store.table_scan(spark, location, "games")
 
@@ -110,21 +103,25 @@ def incremental_game_load(
 def stream_game_rejects(
     spark: SparkSession,
     landing: str,
-    quarantine: str,
+    location: str,
     checkpoint: str,
     files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Append the malformed records of the landed files to a quarantine table.
+    """Append the malformed records of the landed files to the store's ``game_rejects`` quarantine.
 
-    The Parquet file sink commits each micro-batch once through its own log,
-    so a restart neither loses nor repeats rows. Returns the table.
+    A record is appended once per position, so a replayed micro-batch adds nothing.
+    Returns the quarantine table, empty before the first file.
     """
-    typed = type_games(landed_records(spark, landing, files_per_trigger), DROP_POSITION)
-    rejects = typed.filter(F.col("reject_reason").isNotNull()).select(
-        *DROP_POSITION, F.col("raw_id").alias("GAME_ID"), F.col("reject_reason").alias("reason")
-    )
-    _run(rejects.writeStream.format("parquet").option("path", quarantine), checkpoint)
-    return spark.read.schema(rejects.schema).parquet(quarantine)
+    columns = [*DROP_POSITION, "GAME_ID", "reason"]
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        rejects = game_rejects(landed_records(batch, strict=False), DROP_POSITION).select(*columns)
+        store.quarantine_append(rejects, location, "game_rejects", DROP_POSITION)
+
+    _run(landed_lines(spark, landing, files_per_trigger).writeStream.foreachBatch(set_aside), checkpoint)
+    if not store.exists(spark, f"{location}/quarantine/game_rejects"):
+        return spark.createDataFrame([], "feed_file string, line_no long, GAME_ID string, reason string")
+    return store.read_quarantine(spark, location, "game_rejects")
 
 
 def stored_games_stream(spark: SparkSession, games_path: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """CSV lines of the later game files parsed into header-addressed records."""
 
-from pyspark.sql import functions as F
-
 from matchframe.sources import feeds
 
 HEADER = "GAME_ID,GAME_DATE_EST,HOME_TEAM_ID,VISITOR_TEAM_ID,SEASON,PTS_home,PTS_away,HOME_TEAM_WINS,GAME_STATUS_TEXT"
@@ -74,14 +72,10 @@ def test_split_reads_number_lines_exactly(spark, scratch):
         got = sorted((r["feed_file"], r["line_no"], r["GAME_ID"]) for r in split.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    whole = spark.read.text(scratch, wholetext=True).select(
-        F.col("_metadata.file_name").alias("feed_file"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        "value",
-    )
-    want = sorted(
-        (r["feed_file"], r["line_no"], r["GAME_ID"])
-        for r in feeds.parse_files(whole, feeds.DROP_HEADERS).collect()
-    )
+    want = []
+    for name in ("drop_1.csv", "drop_2.csv"):
+        with open(f"{scratch}/{name}") as f:
+            texts = f.read().split("\n")
+        want += [(name, i, text.split(",")[0]) for i, text in enumerate(texts, 1) if i > 1 and text]
     assert len(got) == 4700
     assert got == want

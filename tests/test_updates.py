@@ -9,7 +9,7 @@ import pytest
 from matchframe import jobs
 from matchframe.plans import audits, loads, reports
 from matchframe.sources import feeds, store
-from matchframe.specs import DROP_POSITION, GAME_FEED_HEADERS, GAMES_SCHEMA, TEAM_COLUMNS
+from matchframe.specs import DROP_POSITION, GAME_FEED_HEADERS, GAMES_SCHEMA, TEAM_COLUMNS, TEAMS_SCHEMA
 from matchframe.streaming import files
 
 # All team, game and file texts in this module are made up for the tests.
@@ -162,3 +162,35 @@ def test_streams_over_nothing_give_empty_reports(spark, scratch):
     assert files.stream_game_rejects(spark, f"{scratch}/landing", f"{scratch}/rejects", f"{scratch}/c1").count() == 0
     assert files.season_scoring_stream(spark, games, f"{scratch}/seasons", f"{scratch}/c2").count() == 0
     assert files.home_advantage_stream(spark, games, teams, f"{scratch}/board", f"{scratch}/c3").count() == 0
+
+
+def test_stream_of_files_read_in_splits(spark, scratch):
+    location = f"{scratch}/store"
+    store.table_create(spark, location)
+    store.validated_append(spark.createDataFrame([(1, "A", "a", "c", "h", 1), (2, "B", "b", "c", "h", 1)], TEAMS_SCHEMA), location, "teams")
+    os.mkdir(f"{scratch}/landing")
+    for name in ("a.csv", "b.csv"):
+        # The second file repeats the first under another name; every 100th record has a bad flag.
+        with open(f"{scratch}/landing/{name}", "w") as f:
+            f.write(",".join(GAME_FEED_HEADERS) + "\n")
+            f.writelines(f"{i},2020-{i},2019,1,2,{i},90,{7 if i % 100 == 0 else 1}\n" for i in range(2, 1202))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        for _ in range(2):
+            games = files.incremental_game_load(spark, f"{scratch}/landing", location, f"{scratch}/c1", files_per_trigger=1)
+            rejects = files.stream_game_rejects(spark, f"{scratch}/landing", location, f"{scratch}/c2")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted(r["game_id"] for r in games.collect()) == [i for i in range(2, 1202) if i % 100]
+    got = sorted((r["feed_file"], r["line_no"], r["GAME_ID"]) for r in rejects.collect())
+    assert got == [(name, i, str(i)) for name in ("a.csv", "b.csv") for i in range(100, 1202, 100)]
+
+
+def test_stream_fails_on_a_file_without_a_needed_header(spark, scratch):
+    store.table_create(spark, f"{scratch}/store")
+    os.mkdir(f"{scratch}/landing")
+    with open(f"{scratch}/landing/a.csv", "w") as f:
+        f.write("GAME_ID,SEASON\n1,2019\n")
+    with pytest.raises(Exception, match="lacks the headers"):
+        files.incremental_game_load(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/c")
