@@ -229,8 +229,8 @@ def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
     teams, games = catalog.stored_tables(spark, folder)
     feed = catalog.game_feed(spark, folder)
     drops = catalog.drop_records(spark, folder)
-    feed_accepted = loads.accepted_games(feed, None, FEED_POSITION, teams=teams)
-    drop_accepted = loads.accepted_games(drops, games, DROP_POSITION, teams=teams)
+    feed_accepted = loads.accepted_games(loads.typed_games(feed), None, FEED_POSITION, teams=teams)
+    drop_accepted = loads.accepted_games(loads.typed_games(drops, DROP_POSITION), games, DROP_POSITION, teams=teams)
     feed_metrics = audits.file_metrics(feed, feed_accepted, FEED_POSITION)
     drop_metrics = audits.file_metrics(drops, drop_accepted, DROP_POSITION, catalog.game_drops(spark, folder))
     return feed_metrics.unionByName(drop_metrics)

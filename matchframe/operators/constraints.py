@@ -131,8 +131,8 @@ def insert_if_absent(
     ``small_batch`` the stored side is narrowed first: to the range that the batch
     spans in each key's leading column, a filter that reaches the scan, and then to
     the keys that the batch holds, by a semi join that Spark broadcasts if the batch
-    is small. The caller should persist ``batch``, which is read several times and
-    whose cached size tells Spark so.
+    is small. The caller should write or persist ``batch``, which is read several
+    times and whose size then tells Spark so.
     """
     out = batch
     if small_batch:

@@ -26,6 +26,7 @@ from matchframe.operators.constraints import (
     with_known_teams,
 )
 from matchframe.operators.records import team_rejects, type_games, type_teams, well_formed
+from matchframe.session import written
 from matchframe.sources import feeds, store
 from matchframe.specs import (
     DROP_POSITION,
@@ -58,13 +59,13 @@ def typed_games(game_feed: DataFrame, position: Sequence[str] = FEED_POSITION) -
 
 
 def accepted_games(
-    game_records: DataFrame,
+    typed: DataFrame,
     stored_games: DataFrame | None = None,
     position: Sequence[str] = FEED_POSITION,
     small_batch: bool = False,
     teams: DataFrame | None = None,
 ) -> DataFrame:
-    """Records a games load accepts, with their positions.
+    """The ``typed_games`` that a games load accepts, with their positions.
 
     Records clashing with a stored game on either key are skipped first;
     the rest are taken in arrival order, first wins on game id and natural
@@ -73,7 +74,6 @@ def accepted_games(
     ``insert_if_absent``). With ``teams``, records naming any other team are
     left out first, so that they hold no key against a later record.
     """
-    typed = typed_games(game_records, position)
     if teams is not None:
         typed = with_known_teams(typed, teams)
     if stored_games is not None:
@@ -144,12 +144,14 @@ def load_games(
         raise ValueError(f"unknown_teams must be {RAISE!r} or {QUARANTINE!r}")
     stored = store.table_scan(spark, location, "games")
     teams = store.table_scan(spark, location, "teams")
+    # Typing is the costly step, and the typed records are read several times.
+    typed = written(typed_games(game_records, position), "typed-games")
     if unknown_teams == RAISE:
-        accepted = accepted_games(game_records, stored, position, small_batch=small_batch)
+        accepted = accepted_games(typed, stored, position, small_batch=small_batch)
         raise_on_unknown_teams(accepted, teams)
     else:
-        accepted = accepted_games(game_records, stored, position, small_batch=small_batch, teams=teams)
-        orphans = unknown_team_references(typed_games(game_records, position), teams, [*position, "game_id"])
+        accepted = accepted_games(typed, stored, position, small_batch=small_batch, teams=teams)
+        orphans = unknown_team_references(typed, teams, [*position, "game_id"])
         # The quarantine names positions as the games feed does, whatever the source.
         set_aside = orphans.select(
             *[F.col(p).alias(q) for p, q in zip(position, FEED_POSITION)], "game_id", "role", "team_id"

@@ -85,15 +85,14 @@ def incremental_game_load(
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch is a few files against the whole store: keep it in
-        # memory so its keys can narrow the stored side before the clash check.
-        records = landed_records(batch, strict=True).persist()
-        try:
-            loads.load_games(
-                spark, records, location, DROP_POSITION, unknown_teams=unknown_teams, small_batch=True
-            )
-        finally:
-            records.unpersist()
+        loads.load_games(
+            spark,
+            landed_records(batch, strict=True),
+            location,
+            DROP_POSITION,
+            unknown_teams=unknown_teams,
+            small_batch=True,
+        )
 
     writer = landed_lines(spark, landing, files_per_trigger).writeStream.foreachBatch(load_batch)
     _run(writer, checkpoint)
