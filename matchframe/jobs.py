@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matchframe import catalog
 from matchframe.functions import casts
 from matchframe.operators import constraints, records, relational
-from matchframe.plans import audits, loads, reports
+from matchframe.plans import audits, forecasts, loads, reports
 from matchframe.session import fresh_dir
 from matchframe.sources import feeds, store
 from matchframe.specs import (
@@ -426,6 +426,10 @@ def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return reports.team_ratings(catalog.stored_games(spark, folder))
 
 
+def home_win_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.home_win_forecast(catalog.stored_games(spark, folder))
+
+
 def approx_home_margin_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_home_margin_quantiles(catalog.stored_games(spark, folder))
 
