@@ -20,6 +20,8 @@ from matchframe.session import written
 #: Lengths of the n-grams in bytes, and the number of hash slots that they share.
 LENGTHS = (4, 5, 6)
 SLOTS = 1 << 20
+#: What each byte of a text becomes: A-Z is lower-cased, and ASCII marks and white space are spaces.
+LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 #: Bytes of a long text that are handled at a time.
 BLOCK = 1 << 20
 
@@ -27,10 +29,11 @@ BLOCK = 1 << 20
 def ngram_slots(text: str | None) -> Iterator[np.ndarray]:
     """The hash slots of all n-grams of the text, in blocks, repeats included.
 
-    A-Z is lower-cased, and a space is put before and after the text, so that its first and
-    last words look like any other.
+    A-Z is lower-cased, and every word has one space before and after it, whatever marks
+    stand there, so that a word looks the same in each place.
     """
-    data = np.frombuffer(b" " + (text or "").encode().lower() + b" ", np.uint8)
+    words = (text or "").encode().translate(LETTERS).split()
+    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
     for start in range(0, len(data), BLOCK):
         block = data[start : start + BLOCK + max(LENGTHS) - 1].astype(np.uint64)
         value = np.zeros(len(block), dtype=np.uint64)

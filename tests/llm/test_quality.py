@@ -99,3 +99,8 @@ def test_ngrams_of_a_long_text_do_not_depend_on_the_blocks(monkeypatch):
     whole = np.unique(np.concatenate(list(toxicity_model.ngram_slots(text))))
     monkeypatch.setattr(toxicity_model, "BLOCK", 100)
     assert np.array_equal(whole, np.unique(np.concatenate(list(toxicity_model.ngram_slots(text)))))
+
+
+def test_a_word_has_the_same_ngrams_whatever_marks_surround_it():
+    slots = lambda text: np.concatenate(list(toxicity_model.ngram_slots(text)))
+    assert np.array_equal(slots("Zorg,FACE!!\n| él"), slots("zorg face él"))
