@@ -79,6 +79,11 @@ def store_location(spark: SparkSession, folder: str) -> str:
     return location
 
 
+def refresh(spark: SparkSession, folder: str) -> None:
+    """Load ``folder`` anew at its next use, for instance after its feeds have grown."""
+    _STORES.pop((spark.sparkContext.applicationId, folder.rstrip("/")), None)
+
+
 def stored_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """``(teams, games)`` as the loads store them from ``folder``'s feeds."""
     location = store_location(spark, folder)

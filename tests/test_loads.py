@@ -1,8 +1,12 @@
 """Loads into a store: typing, quarantine, first wins, reloads, unknown teams."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from matchframe import catalog
 from matchframe.operators.constraints import UnknownTeamError
 from matchframe.operators.records import MissingHeaderError
 from matchframe.plans import loads
@@ -149,3 +153,29 @@ def test_reset_empties_the_store_in_dynamic_overwrite_mode(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert store.table_scan(spark, scratch, "games").count() == 0
+
+
+def test_replay_completes_a_commit_that_stopped_half_way(spark, tmp_path):
+    rows = [(f"{2000 + i}-01-01", str(i), "10", "20", str(2000 + i), "1", "2", "0") for i in range(6)]
+    rows.append(("2003-01-01", "77", "10", "20", "2003", "5", "6", "1"))  # natural key of game 3
+    whole, broken = str(tmp_path / "whole"), str(tmp_path / "broken")
+    for location in (whole, broken):
+        _store_with_teams(spark, location)
+    loads.load_games(spark, game_feed(spark, rows), whole)
+    # A file commit moves finished files one after another; only every second one arrived.
+    for file in sorted(Path(whole, "games").glob("season=*/*.parquet"))[::2]:
+        folder = Path(broken, "games", file.parent.name)
+        folder.mkdir(exist_ok=True)
+        shutil.copy(file, folder)
+    assert 0 < store.table_scan(spark, broken, "games").count() < 6
+    loads.load_games(spark, game_feed(spark, rows), broken)
+    complete, replayed = (sorted(store.table_scan(spark, x, "games").collect()) for x in (whole, broken))
+    assert replayed == complete and len(complete) == 6
+
+
+def test_refresh_loads_a_folder_anew(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    first = catalog.store_location(spark, folder)
+    assert catalog.store_location(spark, folder) == first
+    catalog.refresh(spark, folder)
+    assert catalog.store_location(spark, folder) != first
