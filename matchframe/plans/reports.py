@@ -3,7 +3,7 @@
 Each report is a lazy DataFrame. Means are of the exact values, rounded to
 two decimals with halves away from zero. Every grouped step aggregates
 partially before its shuffle; the dimension joins the small per-team result
-(or is broadcast after a size check), never the other way round.
+(which Spark broadcasts if it is small), never the other way round.
 """
 
 from __future__ import annotations

@@ -2,8 +2,8 @@
 
 import pytest
 
-from matchframe.operators import relational
-from matchframe.plans import loads, reports
+from matchframe.operators import records, relational
+from matchframe.plans import audits, loads, reports
 from matchframe.sources import feeds, store
 from matchframe.specs import DROP_POSITION, GAME_FEED_HEADERS, TEAM_FEED_HEADERS
 
@@ -23,18 +23,21 @@ GAMES = """GAME_ID,GAME_DATE_EST,SEASON,HOME_TEAM_ID,VISITOR_TEAM_ID,PTS_home,PT
 6,2006-11-01,2006,1,1,1e2,96,1
 7,2006-11-02,2006,2,3,90,80,2
 7,2006-11-02,2006,2,3,90,80,1
-8,2006-11-03,2006,2,3,abc,80,1"""
+8,2006-11-03,2006,2,3,abc,80,1
+9,2005-11-01,2005,1,3,1,2,0"""
+
+
+def parsed(spark, text, headers):
+    lines = [("made-up.csv", i, line) for i, line in enumerate(text.split("\n"), 1)]
+    return feeds.parse_lines(spark.createDataFrame(lines, "feed_file string, line_no long, line string"), headers, DROP_POSITION)
 
 
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("worked"))
-    lines = lambda text: spark.createDataFrame(
-        [("made-up.csv", i, line) for i, line in enumerate(text.split("\n"), 1)], "feed_file string, line_no long, line string"
-    )
     store.table_create(spark, location)
-    loads.load_teams(spark, feeds.parse_lines(lines(TEAMS), TEAM_FEED_HEADERS, DROP_POSITION), location, DROP_POSITION)
-    loads.load_games(spark, feeds.parse_lines(lines(GAMES), GAME_FEED_HEADERS, DROP_POSITION), location, DROP_POSITION)
+    loads.load_teams(spark, parsed(spark, TEAMS, TEAM_FEED_HEADERS), location, DROP_POSITION)
+    loads.load_games(spark, parsed(spark, GAMES, GAME_FEED_HEADERS), location, DROP_POSITION)
     return store.table_scan(spark, location, "games"), store.table_scan(spark, location, "teams")
 
 
@@ -66,3 +69,19 @@ def test_tallies(stored):
     assert rows(standings.select("season", "wins", "losses", "home_wins")) == [(2003, 1, 0, 0), (2005, 0, 1, 0), (2006, 0, 1, 0)]
     pairs = reports.all_pairs_head_to_head(games, teams)
     assert rows(pairs.select("team_a_id", "team_b_id", "team_a_wins", "team_b_wins")) == [(1, 2, 2, 1), (1, 3, 1, 1), (2, 3, 1, 0)]
+
+
+def test_audits(spark, stored):
+    games, _ = stored
+    feed = parsed(spark, GAMES, GAME_FEED_HEADERS)
+    typed = loads.typed_games(feed, DROP_POSITION)
+    assert rows(records.game_rejects(feed, DROP_POSITION).select("line_no")) == [(10,), (12,)]
+    # Lines 3 and 5 repeat the ids 2 and 1; line 13 brings a new id for the match of game 4.
+    corrections = audits.discarded_corrections(typed, games, DROP_POSITION)
+    assert rows(corrections.select("line_no", "game_id", "stored_pts_home")) == [(3, 2, 99), (5, 1, 100)]
+    conflicts = audits.natural_key_conflicts(typed, games, DROP_POSITION)
+    assert rows(conflicts.select("line_no", "game_id", "holder_game_id")) == [(13, 9, 4)]
+    assert rows(audits.new_games_only(typed, games.where("game_id <> 7"), DROP_POSITION).select("line_no")) == [(11,)]
+    assert rows(relational.flag_score_disagreements(games)) == []
+    turned = games.withColumn("home_team_wins", 1 - games.home_team_wins)
+    assert rows(relational.flag_score_disagreements(turned).select("game_id")) == [(1,), (2,), (5,), (6,), (7,)]
