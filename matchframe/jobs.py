@@ -3,7 +3,7 @@
 A feed folder holds the landed ``team_feed``, ``game_feed`` and ``game_drops``
 tables. Jobs over the stored ``teams`` and ``games`` tables read the store
 that ``catalog.stored_tables`` loads from that folder; the others work on the
-feeds directly. Parameters carry the defaults of the original reports.
+feeds directly. Report parameters have defaults.
 """
 
 from __future__ import annotations
@@ -118,9 +118,7 @@ def game_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_drop_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Header-addressed text records of the later game files."""
-    from matchframe.sources.feeds import DROP_HEADERS
-
-    return catalog.drop_records(spark, folder).select(*DROP_POSITION, *DROP_HEADERS)
+    return catalog.drop_records(spark, folder).select(*DROP_POSITION, *feeds.DROP_HEADERS)
 
 
 # Keys and references ---------------------------------------------------------

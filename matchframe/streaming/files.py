@@ -80,8 +80,8 @@ def incremental_game_load(
     Processes every file not yet committed under ``checkpoint`` and returns
     the games table. Each micro-batch is one games load (``load_games``):
     first wins in (feed_file, line_no) order against all stored games. A file
-    whose header lacks a needed field fails the batch, and an unknown team raises before the batch is written (or, with
-    ``unknown_teams="quarantine"``, is set aside).
+    whose header lacks a needed field fails the batch, and an unknown team raises
+    before the batch is written (or, with ``unknown_teams="quarantine"``, is set aside).
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
