@@ -1,15 +1,18 @@
 """Quality rules whose cutoffs keep false rejections within a guaranteed limit.
 
 Every rule rejects documents whose statistic lies above a cutoff. Cutoffs are not
-set by hand: documents labelled good are held out, and for each stratum a cutoff is
-used only if an exact binomial bound shows that it rejects at most the allowed share
-of good documents.
+set by hand: documents labelled good are held out, and for each stratum cutoffs are
+used only if an exact binomial bound shows that together they reject at most the allowed
+share of good documents. Each rule has a level of strictness of its own; documents
+labelled bad, which have no part in the bound, say which rule to tighten next.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import comb
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,47 +115,107 @@ def binomial_tail(k: Column, n: Column, share: float) -> Column:
     return F.when(k >= n * share, 1.0).otherwise(F.exp(F.aggregate(steps, start, add, lambda acc: acc["total"])))
 
 
-def rejected(level: int) -> Column:
-    """Whether any statistic in ``m`` is above its cutoff at ``level``."""
-    return reduce(Column.__or__, (F.col(f"m.{rule}") > cutoffs[level] for rule, cutoffs in CUTOFFS.items()))
+def first_levels() -> Column:
+    """For each rule, the most lenient level at which it rejects what ``m`` describes, or ``LEVELS`` if none does."""
+    first = lambda rule, cutoffs: F.coalesce(*(F.when(F.col(f"m.{rule}") > cutoff, i) for i, cutoff in enumerate(cutoffs)), F.lit(LEVELS))
+    return F.array(*(first(rule, cutoffs) for rule, cutoffs in CUTOFFS.items()))
 
 
-def certified_levels(holdout: DataFrame, false_rejections: float = 0.01, doubt: float = 0.05) -> DataFrame:
-    """For each ``stratum`` of good documents (stratum, m): the strictest certified ``level``.
+def tightening_steps(bad: list[tuple[list[int], int]]) -> tuple[list[tuple[int, int]], list[int]]:
+    """The order in which to tighten the rules, as (rule, level), and the last level of each rule that bad texts call for.
 
-    A level is certified if the exact binomial bound shows, from how many of the
-    stratum's good documents it rejects, that it rejects at most the share
+    ``bad`` has the ``first_levels`` of known bad documents and how many have them. Next
+    comes always the rule that rejects most further ones for each level it is tightened.
+    Levels that reject no more of them follow at the end, the lenient ones of all rules first.
+    """
+    rules = len(CUTOFFS)
+    first = np.array([levels for levels, _ in bad], dtype=int).reshape(-1, rules)
+    n = np.array([n for _, n in bad], dtype=int)
+    reached, steps = [-1] * rules, []
+    while len(n):
+        gains = [
+            (n[first[:, rule] <= level].sum() / (level - reached[rule]), -level, -rule)
+            for rule in range(rules)
+            for level in range(reached[rule] + 1, LEVELS)
+        ]
+        gain, level, rule = max(gains, default=(0, 0, 0))
+        if not gain:
+            break
+        steps += [(-rule, i) for i in range(reached[-rule] + 1, 1 - level)]
+        reached[-rule] = -level
+        left = first[:, -rule] > -level
+        first, n = first[left], n[left]
+    return steps + [(rule, level) for level in range(LEVELS) for rule in range(rules) if level > reached[rule]], reached
+
+
+def certified_levels(holdout: DataFrame, bad: DataFrame, false_rejections: float = 0.01, doubt: float = 0.05) -> DataFrame:
+    """For each ``stratum`` of good documents (stratum, m): ``levels``, the strictest certified level of each rule.
+
+    Levels are certified if the exact binomial bound shows, from how many of the
+    stratum's good documents they reject together, that they reject at most the share
     ``false_rejections`` of all. ``doubt`` is the chance that any bound fails; it is
-    divided among the strata. Within one, levels are tested from the most lenient on and
-    the last before the first failure is used, which needs no further correction. A
-    stratum whose first level fails, as with too few labels, gets null.
+    divided among the strata. Within one, the rules are tightened step by step, in an
+    order that only the documents ``bad`` (m) decide. Up to the first failure that needs
+    no further correction. A rule that fails stays at its last level and the others go
+    on: a tenth of the doubt is kept for this and divided among all the series of tests that
+    failures can lead to. A rule that is off, as all are with too few labels, has level -1.
+
+    Levels that reject good documents but no more of the bad ones are given up at the end.
     """
-    counts = F.array(*(F.count_if(rejected(level)) for level in range(LEVELS))).alias("rejections")
-    strata = written(holdout.groupBy("stratum").agg(F.count("*").alias("n"), counts), "strata")
-    allowed = doubt / max(1, strata.count())
-    passed = F.transform("rejections", lambda k: binomial_tail(k, F.col("n"), false_rejections) <= allowed)
-    first_failure = F.coalesce(F.array_position(passed, F.lit(False)), F.lit(0))
-    level = F.when(first_failure == 0, LEVELS - 1).when(first_failure > 1, first_failure - 2)
-    return written(strata.select("stratum", level.cast("int").alias("level")), "levels")
+    rules = len(CUTOFFS)
+    known = bad.groupBy(first_levels().alias("first")).count().collect()  # at most (LEVELS + 1) ** rules rows
+    steps, called_for = tightening_steps([(r["first"], r["count"]) for r in known])
+    rule_of, level_of = (F.array(*map(F.lit, part)) for part in zip(*steps, strict=True))
+    at_step = [F.array(*(F.lit(steps.index((rule, level))) for level in range(LEVELS))) for rule in range(rules)]
+
+    groups = written(holdout.groupBy("stratum", first_levels().alias("first")).agg(F.count("*").alias("n")), "groups")
+    spare = [F.min(F.when(F.col("first")[rule] > called_for[rule], F.col("first")[rule])) - 1 for rule in range(rules)]
+    strata = groups.groupBy("stratum").agg(F.sum("n").alias("total"), F.array(*spare).alias("harmless"))
+    start = F.array(*[F.lit(LEVELS - 1)] * rules)
+    strata = written(strata.select("*", start.alias("levels"), F.lit(-1).alias("tested")), "strata")
+    count = max(1, strata.count())
+
+    for failures in range(rules):
+        series = comb(rules, failures) * LEVELS**failures
+        allowed = doubt / count * (0.1 / (rules - 1) / series if failures else 0.9)
+        rejected_at = F.least(
+            *(F.when(F.col("first")[rule] <= F.col("levels")[rule], F.get(at_step[rule], F.col("first")[rule])) for rule in range(rules))
+        )
+        of = strata.select(F.col("stratum").alias("of"), "levels")
+        placed = groups.join(of, F.col("stratum").eqNullSafe(F.col("of"))).select("of", "n", rejected_at.alias("step"))
+        sums = F.array(*(F.sum(F.when(F.col("step") <= i, F.col("n")).otherwise(0)) for i in range(len(steps))))
+        tests = strata.join(placed.groupBy("of").agg(sums.alias("rejections")), F.col("stratum").eqNullSafe(F.col("of")))
+
+        def fails(i: Column) -> Column:
+            open_ = (i > F.col("tested")) & (F.get(level_of, i) <= F.get("levels", F.get(rule_of, i)))
+            return open_ & (binomial_tail(F.get("rejections", i), F.col("total"), false_rejections) > allowed)
+
+        failed = F.get(F.filter(F.sequence(F.lit(0), F.lit(len(steps) - 1)), fails), F.lit(0))
+        tests = tests.select("stratum", "total", "harmless", "levels", failed.alias("failed"))
+        kept = F.transform("levels", lambda level, rule: F.when(rule == F.get(rule_of, F.col("failed")), F.get(level_of, F.col("failed")) - 1).otherwise(level))
+        strata = written(tests.select("stratum", "total", "harmless", kept.alias("levels"), F.coalesce("failed", F.lit(len(steps))).alias("tested")), "strata")
+        if strata.where(F.col("tested") < len(steps)).isEmpty():
+            break
+    return strata.select("stratum", F.zip_with("levels", "harmless", lambda level, most: F.least(level, most)).alias("levels"))
 
 
 def learned_levels(measures: DataFrame, labels: DataFrame, **limits: float) -> DataFrame:
-    """Levels from ``measures`` (doc_id, stratum, m) of documents that ``labels`` call good.
+    """Levels from ``measures`` (doc_id, stratum, m) of documents that ``labels`` call good or bad.
 
     Documents that fail the base rule are left out, as no cutoff decides on them. A
     document with several labels is good only if all say so; null labels say nothing.
     """
-    good = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
-    return certified_levels(measures.where("not m.base_failed").join(good, "doc_id", "left_semi"), **limits)
+    quality = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    judged_by = lambda which: measures.where("not m.base_failed").join(quality.where(which), "doc_id", "left_semi")
+    return certified_levels(judged_by("quality = 1"), judged_by("quality < 1"), **limits)
 
 
 def judged(measures: DataFrame, levels: DataFrame) -> DataFrame:
-    """``measures`` (stratum, m, any more) with ``kept``; strata without a level keep all that pass the base rule."""
-    over = F.lit(False)
-    for level in range(LEVELS):
-        over = F.when(F.col("level") == level, rejected(level)).otherwise(over)
+    """``measures`` (stratum, m, any more) with ``kept``; strata without levels keep all that pass the base rule."""
+    cutoff = lambda rule, cutoffs: F.get(F.array(*map(F.lit, cutoffs)), F.get("levels", F.lit(rule)))
+    over = (F.coalesce(F.col(f"m.{name}") > cutoff(i, cutoffs), F.lit(False)) for i, (name, cutoffs) in enumerate(CUTOFFS.items()))
     joined = measures.join(levels.withColumnRenamed("stratum", "of"), F.col("stratum").eqNullSafe(F.col("of")), "left")
-    return joined.withColumn("kept", ~(F.col("m.base_failed") | over)).drop("of", "level")
+    return joined.withColumn("kept", ~(F.col("m.base_failed") | reduce(Column.__or__, over))).drop("of", "levels")
 
 
 def assess_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **limits: float) -> DataFrame:

@@ -63,6 +63,29 @@ def test_cutoffs_reject_junk_and_only_where_certified(spark):
     assert {i for i in found if i >= 1000} == {i for i in range(1000, 1020) if i % 2}
 
 
+def test_a_rule_that_rejects_good_texts_leaves_the_others_strict(spark):
+    rng = random.Random(8)
+    # Made-up texts: one good text in thirty has repeated lines, and the junk has a mark after every second word.
+    listed = lambda: "\n".join([prose(rng, 7)] * 2 + [prose(rng, 40)])
+    rows = [(i, listed() if i % 30 == 0 else prose(rng, 40)) for i in range(3000)]
+    rows += [(3000 + i, prose(rng, 40).replace(" ", " #", 20)) for i in range(20)] + [(3020, "\n".join([prose(rng, 7)] * 2 + [prose(rng, 40)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("en"))
+    labels = docs.select("doc_id", (F.col("doc_id") < 3000).cast("int").alias("quality"))
+    found = {r["doc_id"] for r in quality_rules.keep_good(docs, labels).collect()}
+    assert found == {*range(3000), 3020}
+
+
+def test_rules_go_on_after_the_failure_of_another(spark):
+    # Statistics are made up: one rule rejects bad texts best but also every tenth good one.
+    names = list(quality_rules.CUTOFFS)
+    measures = lambda rows: spark.createDataFrame([("en", r) for r in rows], f"stratum string, m struct<{','.join(f'{c}: double' for c in names)}>")
+    good = measures([(9.0 if i % 10 == 0 else 0.0, 0.0, 0.0, 0.0, 0.0) for i in range(3000)])
+    bad = measures([(9.0, 0.0, 0.0, 0.0, 0.0)] * 50 + [(0.0, 0.45, 0.0, 0.0, 0.0)] * 20)
+    levels = quality_rules.certified_levels(good, bad).first()["levels"]
+    assert levels[0] == -1 and quality_rules.CUTOFFS[names[1]][levels[1]] < 0.45
+    assert quality_rules.certified_levels(good.limit(300), bad).first()["levels"] == [-1] * 5
+
+
 def labelled(spark, spoil, n=400):
     rng = random.Random(3)
     rows = [(i, spoil(rng, prose(rng, rng.randrange(30, 80))) if i % 4 == 0 else prose(rng, rng.randrange(30, 80))) for i in range(n)]
