@@ -26,7 +26,7 @@ from matchframe.session import fresh_dir, written
 GZIP_START = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 CHUNK = 1 << 18
-#: The most bytes that the headers of a record may have.
+#: The most bytes that the headers of an uncompressed record may have; a gzip member bounds its own.
 MAX_HEADER = 1 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:x-page:"
@@ -96,7 +96,7 @@ class ArchiveFile:
         """The fields, the block and the end of the record at ``at``."""
         if self.read(at, 3) == GZIP_START:
             content, end = self.member(at)
-            fields, start = parse_fields(content[:MAX_HEADER])
+            fields, start = parse_fields(content)
             stop = start + int(fields["content-length"])
             if content[stop:] != b"\r\n\r\n":
                 raise DamagedRecord("record length is wrong")
@@ -128,15 +128,29 @@ class ArchiveFile:
         return self.size
 
 
+def _holds_another(lines: list[bytes]) -> bool:
+    """Whether the header ``lines`` of a record were cut off and run on into those of the next one.
+
+    The next version line then ends a line, as a url may too, but only after a cut do
+    fields that a record has once come again.
+    """
+    names = [line.partition(b":")[0].strip().lower() if b":" in line else None for line in lines]
+    for i, line in enumerate(lines):
+        if re.search(rb"WARC/1\.\d$", line):
+            again = set(names[: i + 1]) & set(names[i + 1 :]) - {None, b"warc-concurrent-to"}
+            if names[i] is None or again:
+                return True
+    return False
+
+
 def parse_fields(content: bytes) -> tuple[dict[str, str], int]:
     """The named fields of a record, in lower case, and where its block starts."""
-    head, found, _ = content.partition(b"\r\n\r\n")
-    lines = head.decode("utf-8", "replace").split("\r\n")
-    fields = {k.strip().lower(): v.strip() for k, colon, v in (line.partition(":") for line in lines[1:]) if colon}
-    cut = any(re.search(r"WARC/1\.\d$", line) for line in lines[1:])  # the next record starts inside the header
-    if cut or not found or not re.fullmatch(r"WARC/1\.\d", lines[0]) or not re.fullmatch(r"\d{1,15}", fields.get("content-length", "")):
+    end = content.find(b"\r\n\r\n")
+    version, *lines = content[: max(end, 0)].split(b"\r\n")
+    fields = {k.strip().lower(): v.strip() for k, colon, v in (line.decode("utf-8", "replace").partition(":") for line in lines) if colon}
+    if end < 0 or _holds_another(lines) or not re.fullmatch(rb"WARC/1\.\d", version) or not re.fullmatch(r"\d{1,15}", fields.get("content-length", "")):
         raise DamagedRecord("record header is damaged")
-    return fields, len(head) + 4
+    return fields, end + 4
 
 
 def _checked(fields: dict[str, str], block: bytes) -> dict:

@@ -182,3 +182,21 @@ def test_damage_costs_only_the_damaged_records(packed):
     gaps = [(r["start"], r["end"]) for r in found if "gap" in r]
     junk = len(b"\x1f\x8b\x08 junk WARC/1.")
     assert gaps == [(starts[2], starts[3]), (starts[4], starts[5]), (starts[6], starts[6] + junk), (starts[7], starts[8])]
+
+
+@pytest.mark.parametrize("packed", [True, False])
+def test_a_url_may_end_like_a_version_line(packed):
+    # The damage is made up for the test: records cut inside a url and inside a field's name.
+    url = "https://example.org/specs/WARC/1.1"
+    records = [warc_archive.encode_record(i, url, b"<p>", None, "2026-01-01T00:00:00Z") for i in range(5)]
+    records[1] = records[1][: records[1].index(b"/specs")]
+    records[3] = records[3][: records[3].index(b"-Date")]
+    found = list(warc_archive.salvage(Opened(b"".join(zlib.compress(r, wbits=31) if packed else r for r in records))))
+    assert [(r["page_id"], r["url"]) for r in found if "gap" not in r] == [(0, url), (2, url), (4, url)]
+    assert sum("gap" in r for r in found) == 2
+
+
+def test_a_page_with_a_very_long_url_is_read_back():
+    url = "https://example.org/?q=" + "x" * (1 << 21)
+    record = warc_archive.encode_record(1, url, b"<p>", None, "2026-01-01T00:00:00Z")
+    assert [r.get("url") for r in warc_archive.salvage(Opened(zlib.compress(record, wbits=31)))] == [url]
