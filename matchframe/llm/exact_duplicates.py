@@ -2,8 +2,9 @@
 
 Documents are fingerprinted into a landing folder. A stream keeps one entry per
 digest in a disk-backed state store without expiry: how many texts had it, and the
-identifier and storage place of the best one so far. Later deliveries can be landed
-in the same folder and meet all that came before. Texts whose digest was hit are then
+identifier and storage place of the best one so far. Given a folder to keep the index
+in, ``best_by_digest`` reads later deliveries alone and they meet all that came before;
+``duplicate_groups`` starts a new index for the documents at hand. Texts whose digest was hit are then
 compared byte for byte, so a digest collision never merges different texts.
 """
 
@@ -30,12 +31,15 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def best_by_digest(landing: str, template: DataFrame, bytes_per_batch: int = 100 << 30) -> DataFrame:
+def best_by_digest(landing: str, template: DataFrame, bytes_per_batch: int = 100 << 30, kept_in: str | None = None) -> DataFrame:
     """The stream's index over all files in ``landing``: (digest, best, group_size).
 
     ``best`` is the least ``rank``. Runs until the landed files are used up, in
     micro-batches of about ``bytes_per_batch``; each writes the entries that it
     changed to a folder of its own, so a repeated batch replaces what it wrote.
+
+    The index stays in the folder ``kept_in``, which all executors must reach. The next
+    call with the same ``landing`` and ``kept_in`` reads only files landed since then.
     """
     spark = template.sparkSession
     session = spark.newSession()
@@ -43,7 +47,8 @@ def best_by_digest(landing: str, template: DataFrame, bytes_per_batch: int = 100
     # Each partition has a store of its own; without this, every one reserves megabytes of disk.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    out = fresh_dir(spark, "digests")
+    kept_in = kept_in or fresh_dir(spark, "digest-index")
+    out = f"{kept_in}/entries"
 
     def commit(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{out}/batch={batch}")
@@ -55,20 +60,19 @@ def best_by_digest(landing: str, template: DataFrame, bytes_per_batch: int = 100
         .groupBy("digest")
         .agg(F.min("rank").alias("best"), F.count("*").alias("group_size"))
     )
+    entries = index._jdf.schema().toDDL()
+    spark.createDataFrame([], entries).write.mode("ignore").parquet(f"{out}/batch=-1")  # there may be no batch at all
     query = (
         index.writeStream.outputMode("update")
-        .option("checkpointLocation", fresh_dir(spark, "digest-state"))
+        .option("checkpointLocation", f"{kept_in}/state")
         .foreachBatch(commit)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    schema = f"{index._jdf.schema().toDDL()}, batch int"
-    if query.lastProgress is None:
-        return spark.createDataFrame([], schema).drop("batch")
     # An entry's size only grows, so the latest state is the largest.
     latest = F.max_by("best", "group_size").alias("best"), F.max("group_size").alias("group_size")
-    return spark.read.schema(schema).parquet(out).groupBy("digest").agg(*latest)
+    return spark.read.schema(f"{entries}, batch int").parquet(out).groupBy("digest").agg(*latest)
 
 
 def duplicate_groups(docs: DataFrame, digest=sha256) -> DataFrame:

@@ -95,3 +95,17 @@ def test_later_deliveries_meet_earlier_ones(spark, tmp_path):
     spark.createDataFrame([("x", 1)], "digest string, rank int").write.mode("append").parquet(landing)
     index = exact_duplicates.best_by_digest(landing, prints, bytes_per_batch=1)  # a batch for each file
     assert {tuple(r) for r in index.collect()} == {("x", 1, 2), ("y", 5, 1)}
+
+
+def test_a_kept_index_reads_a_later_delivery_alone(spark, tmp_path):
+    landing, kept_in = str(tmp_path / "landing"), str(tmp_path / "index")
+    deliver = lambda rows: spark.createDataFrame(rows, "digest string, rank int").write.mode("append").parquet(landing)
+    deliver([("x", 2), ("y", 5)])
+    prints = spark.read.parquet(landing)
+    entries = lambda: {tuple(r) for r in exact_duplicates.best_by_digest(landing, prints, kept_in=kept_in).collect()}
+    assert entries() == {("x", 2, 1), ("y", 5, 1)}
+    deliver([("x", 1), ("z", 3)])
+    assert entries() == {("x", 1, 2), ("y", 5, 1), ("z", 3, 1)}
+    changed = spark.read.parquet(f"{kept_in}/entries").where("batch > 0").select("digest", "group_size")
+    assert {tuple(r) for r in changed.collect()} == {("x", 2), ("z", 1)}
+    assert entries() == {("x", 1, 2), ("y", 5, 1), ("z", 3, 1)}  # nothing new has landed
