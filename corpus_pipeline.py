@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 2048."""
-    return sequence_packing.pack(sequence_packing.token_pieces(docs, capacity=2048), capacity=2048)
+    """Pack the documents' tokens into sequences of 2048, ready to train on: each piece has its token ids."""
+    return sequence_packing.pack(sequence_packing.token_pieces(docs, capacity=2048, with_ids=True), capacity=2048)
 
 
 STAGES = [

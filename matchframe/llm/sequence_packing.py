@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from matchframe.llm.rows import located
 from matchframe.llm.tokenizing import encoder, vocabulary
 from matchframe.session import written
 
@@ -132,10 +133,13 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 0, tokeniz
     words = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_file))
     end = np.uint32(end_id).astype("<u4").tobytes()
     doc_type = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            rows, size = [], 0
+            kind = batch["doc_id"].dtype if batch["doc_id"].notna().all() else object
+            framed = lambda rows, kind=kind: pd.DataFrame(rows, columns=names).astype({"doc_id": kind})
             for doc_id, ids in zip(batch["doc_id"], encoder(words.value).encode(list(batch["text"])), strict=True):
                 ids += end
                 total = len(ids) // 4
@@ -144,8 +148,11 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 0, tokeniz
                     part = ids[4 * start : 4 * stop]
                     rows.append((None if pd.isna(doc_id) else doc_id, piece, start, stop - start, zlib.crc32(part), part if with_ids else None))
                     start, stop, piece = stop, stop + capacity, piece + 1
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
-            yield out.astype({"doc_id": batch["doc_id"].dtype if batch["doc_id"].notna().all() else object})
+                size += len(ids) if with_ids else 0
+                if size >= 1 << 23:  # token ids of a whole batch would take much memory
+                    yield framed(rows)
+                    rows, size = [], 0
+            yield framed(rows)
 
     schema = f"doc_id {doc_type}, piece int, start long, length long, ids_crc32 long, ids binary"
     pieces = docs.select("doc_id", "text").mapInPandas(cut, schema)
@@ -156,7 +163,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` (length, any more) with ``sequence_id`` and ``offset``, gapless from 0 in each sequence.
 
     Pieces of one length are numbered by hash parts, each counted before, so that a
-    length that most pieces share is still numbered by all tasks.
+    length that most pieces share is still numbered by all tasks. ``ids`` are left out of
+    the numbering and joined to the places at the end, evenly dealt.
     """
     spark = pieces.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -177,6 +185,12 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = written(counts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "starts")
     within = F.row_number().over(Window.partitionBy("length", "part").orderBy(*order)) - 1
-    ranked = pieces.withColumn("within", within).join(starts, ["length", "part"])
+    rows = located(pieces) if "ids" in pieces.columns else None
+    narrow = pieces if rows is None else rows.select(*(f"row.{c}" for c in pieces.columns if c != "ids"), "file", "position")
+    ranked = narrow.withColumn("within", within).join(starts, ["length", "part"])
     placed = ranked.withColumn("place", place("length", F.col("before") + F.col("within")))
-    return placed.select(*(c for c in pieces.columns if c != "part"), "place.sequence_id", "place.offset")
+    columns = [c for c in pieces.columns if c != "part"]
+    if rows is None:
+        return placed.select(*columns, "place.sequence_id", "place.offset")
+    places = written(placed.select("file", "position", "place"), "places")
+    return rows.join(places, ["file", "position"]).select(*(f"row.{c}" for c in columns), "place.sequence_id", "place.offset")

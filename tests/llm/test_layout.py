@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from matchframe.llm import hilbert_shards, sequence_packing, source_mixing, tokenizing, warc_archive
 
 TEXTS = [
@@ -79,6 +80,13 @@ def test_packing_round_trip(spark):
     assert sequence_packing.pack(empty).count() == 0
 
 
+def test_the_packed_corpus_holds_the_tokens_themselves(spark, scratch):
+    docs = spark.createDataFrame([(None, "two words"), (None, "another text")], "doc_id long, text string")
+    packed = corpus_pipeline.pack_sequences(spark, docs, scratch).orderBy("sequence_id", "offset").collect()
+    encoder = tokenizing.PieceEncoder(tokenizing.vocabulary())
+    assert {bytes(r["ids"]) for r in packed} == {ids + b"\0\0\0\0" for ids in encoder.encode(["two words", "another text"])}
+
+
 def fewest(lengths, capacity):
     """The least number of sequences, by trying every place for every piece."""
     best = len(lengths)
