@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.llm.rows import located
 from matchframe.session import written
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -118,14 +119,29 @@ def mixture_blocks(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     return written(drawn.select("source", "block", "source_size", "target", shards_of("number", "place", "times").alias("shards")), "mix")
 
 
-def mixed_amounts(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
-    """doc_id, size, source_size, target and taken (the words that the mix takes) for every row of ``docs``."""
-    sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    blocks = mixture_blocks(sizes, seed=seed, **options).withColumnRenamed("source", "of").withColumnRenamed("block", "in")
-    same = F.col("source").eqNullSafe(F.col("of")) & (block_of(F.col("doc_id"), seed) == F.col("in"))
-    return sizes.join(blocks, same).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "source", "shards"
-    )
+def _dealt(rows: DataFrame, blocks: DataFrame, seed: int, shards: int) -> DataFrame:
+    """``rows`` (row, any more) as often as their block is drawn, with ``copy`` and ``shard``, shuffled within shards."""
+    same = F.col("row.source").eqNullSafe(F.col("source")) & (block_of(F.col("row.doc_id"), seed) == F.col("block"))
+    drawn = rows.join(blocks, same).select(*rows.columns, F.posexplode("shards").alias("copy", "shard"))
+    dealt = drawn.repartition("shard", F.pmod(F.xxhash64("row.doc_id"), F.lit(shards)))
+    return dealt.sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "row.doc_id", "copy"))
+
+
+def mixed_amounts(docs: DataFrame, seed: int = 7, shards: int = 16, **options) -> DataFrame:
+    """doc_id, size, source_size, target and taken (the words that the mix takes) for every row of ``docs``.
+
+    The mix is made and written, and the copies of each row in it are counted.
+    """
+    rows = located(docs)
+    sizes = rows.select("row.doc_id", "row.source", word_count(F.col("row.text")).alias("size"), "file", "position")
+    sizes = written(sizes, "sizes")
+    blocks = mixture_blocks(sizes, seed=seed, shards=shards, **options)
+    mixed = written(_dealt(rows, blocks, seed, shards), "mixed")
+    copies = mixed.groupBy("file", "position").agg(F.collect_list("shard").alias("shards"))
+    sources = blocks.select(F.col("source").alias("of"), "source_size", "target").distinct()
+    found = sizes.join(copies, ["file", "position"], "left").join(sources, F.col("source").eqNullSafe(F.col("of")))
+    found = found.withColumn("shards", F.coalesce("shards", F.array().cast("array<int>")))
+    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "source", "shards")
 
 
 def mix(docs: DataFrame, seed: int = 7, shards: int = 16, **options) -> DataFrame:
@@ -133,11 +149,7 @@ def mix(docs: DataFrame, seed: int = 7, shards: int = 16, **options) -> DataFram
 
     Rows are dealt to ``shards`` and shuffled within them.
     """
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    rows = docs.select(row)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     sizes = written(rows.select("row.doc_id", "row.source", word_count(F.col("row.text")).alias("size")), "sizes")
     blocks = mixture_blocks(sizes, seed=seed, shards=shards, **options)
-    same = F.col("row.source").eqNullSafe(F.col("source")) & (block_of(F.col("row.doc_id"), seed) == F.col("block"))
-    drawn = rows.join(blocks, same).select("row", F.posexplode("shards").alias("copy", "shard"))
-    mixed = drawn.repartition("shard", F.pmod(F.xxhash64("row.doc_id"), F.lit(shards)))
-    return mixed.sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "row.doc_id", "copy")).select("row.*")
+    return _dealt(rows, blocks, seed, shards).select("row.*")

@@ -147,6 +147,14 @@ def test_mix_reaches_targets_without_excess(spark):
     assert source_mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_amounts_are_those_of_the_rows_dealt_out(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "two words", "ab"[i % 2]) for i in range(200)], "doc_id long, text string, source string")
+    deal = source_mixing._dealt
+    monkeypatch.setattr(source_mixing, "_dealt", lambda *args: deal(*args).where("row.doc_id >= 100"))
+    taken = {r["doc_id"]: r["taken"] for r in source_mixing.mixed_amounts(docs).collect()}
+    assert len(taken) == 200 and not any(taken[i] for i in range(100)) and any(taken.values())
+
+
 def test_splitting_tree_deals_out_every_block_evenly():
     table = source_mixing.split_over_shards(np.array([700, 30, 0, 5]), 7, np.random.default_rng(1))
     assert table.sum(axis=0).tolist() == [700, 30, 0, 5] and set(table.sum(axis=1)) == {105}
