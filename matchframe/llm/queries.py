@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matchframe.llm import (
     exact_duplicates,
+    exact_search,
     hilbert_shards,
     near_duplicates,
     quality_model,
@@ -137,3 +138,16 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     verdicts = quality_rules.assess_quality(docs, labels)
     return verdicts.select("doc_id", *quality_rules.BASE_COLUMNS, "base_failed", "kept", *quality_rules.CUTOFFS)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors most similar to every fiftieth one: query_id, rank, vec_id, score.
+
+    The score is the inner product of the vectors in steps of 1/256. Vectors that are null or hold a
+    null, an infinity or not a number take no part.
+    """
+    stored = _table(spark, folder, "embeddings")
+    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = stored.select("vec_id", F.when(F.forall("embedding", number), steps).alias("vector"))
+    return exact_search.nearest_by_product(vectors, F.col("vec_id") % 50 == 0, k=5)
