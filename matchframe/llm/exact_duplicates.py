@@ -105,10 +105,9 @@ def _groups(rows: DataFrame, digest) -> DataFrame:
 
     hits = groups.where("group_size > 1").select("digest")
     texts = rows.select(digest(text).alias("digest"), text.alias("text"), "file", "position").join(hits, "digest")
-    clashes = written(
-        texts.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a <> b").select("digest"),
-        "clashes",
-    )
+    # Grouped before any join, so each task passes on a text once, however many copies it met.
+    ends = rows.select(digest(text).alias("digest"), text.alias("text")).groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    clashes = written(ends.where("a <> b").select("digest"), "clashes")
     found = prints.join(groups, "digest")
     if not clashes.isEmpty():
         # Different texts under one digest: group these by the text itself.

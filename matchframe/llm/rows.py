@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +19,20 @@ def located(docs: DataFrame) -> DataFrame:
 
     The pair is unique even among repeated rows and null ids, and is the same at
     every read. Rows that do not come straight from Parquet files are written
-    to the shared folder first.
+    to the shared folder first, as joins, unions and generators can repeat stored rows.
     """
     place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("position")]
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    try:
-        return docs.select(row, *place)
-    except AnalysisException:
-        return written(docs, "rows").select(row, *place)
+    if not _is_plain_scan(docs):
+        docs = written(docs, "rows")
+    return docs.select(row, *place)
+
+
+def _is_plain_scan(docs: DataFrame) -> bool:
+    """Whether ``docs`` holds each row of some Parquet files at most once."""
+    steps = re.findall(r"^[ :+-]*(\w+)(.*)$", docs._jdf.queryExecution().analyzed().toString(), re.MULTILINE)
+    source = steps[-1][0] == "Relation" and steps[-1][1].endswith(" parquet")
+    return source and all(step in ("Project", "Filter", "SubqueryAlias") for step, _ in steps[:-1])
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

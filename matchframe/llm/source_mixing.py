@@ -19,6 +19,8 @@ from matchframe.session import written
 
 WEIGHTS = (3.0, 1.0, 2.0)
 BLOCKS = 512
+#: Rows that one task of the mix writes, about.
+ROWS_A_TASK = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -119,12 +121,16 @@ def mixture_blocks(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     return written(drawn.select("source", "block", "source_size", "target", shards_of("number", "place", "times").alias("shards")), "mix")
 
 
-def _dealt(rows: DataFrame, blocks: DataFrame, seed: int, shards: int) -> DataFrame:
-    """``rows`` (row, any more) as often as their block is drawn, with ``copy`` and ``shard``, shuffled within shards."""
+def _dealt(rows: DataFrame, count: int, blocks: DataFrame, seed: int, shards: int) -> DataFrame:
+    """``rows`` (row, file, position) as often as their block is drawn, with ``copy`` and ``shard``, shuffled within shards."""
     same = F.col("row.source").eqNullSafe(F.col("source")) & (block_of(F.col("row.doc_id"), seed) == F.col("block"))
     drawn = rows.join(blocks, same).select(*rows.columns, F.posexplode("shards").alias("copy", "shard"))
-    dealt = drawn.repartition("shard", F.pmod(F.xxhash64("row.doc_id"), F.lit(shards)))
-    return dealt.sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "row.doc_id", "copy"))
+    # Shares of a shard are dealt by place and copy, so that repeated rows spread as any others do.
+    place = F.xxhash64(F.lit(seed), "file", "position", "copy")
+    shares = max(shards, -(-count // (shards * ROWS_A_TASK)))
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-count // ROWS_A_TASK))
+    dealt = drawn.repartition(tasks, "shard", F.pmod(place, F.lit(shares)))
+    return dealt.sortWithinPartitions("shard", place)
 
 
 def mixed_amounts(docs: DataFrame, seed: int = 7, shards: int = 16, **options) -> DataFrame:
@@ -136,7 +142,7 @@ def mixed_amounts(docs: DataFrame, seed: int = 7, shards: int = 16, **options) -
     sizes = rows.select("row.doc_id", "row.source", word_count(F.col("row.text")).alias("size"), "file", "position")
     sizes = written(sizes, "sizes")
     blocks = mixture_blocks(sizes, seed=seed, shards=shards, **options)
-    mixed = written(_dealt(rows, blocks, seed, shards), "mixed")
+    mixed = written(_dealt(rows, sizes.count(), blocks, seed, shards), "mixed")
     copies = mixed.groupBy("file", "position").agg(F.collect_list("shard").alias("shards"))
     sources = blocks.select(F.col("source").alias("of"), "source_size", "target").distinct()
     found = sizes.join(copies, ["file", "position"], "left").join(sources, F.col("source").eqNullSafe(F.col("of")))
@@ -149,7 +155,7 @@ def mix(docs: DataFrame, seed: int = 7, shards: int = 16, **options) -> DataFram
 
     Rows are dealt to ``shards`` and shuffled within them.
     """
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    rows = located(docs)
     sizes = written(rows.select("row.doc_id", "row.source", word_count(F.col("row.text")).alias("size")), "sizes")
     blocks = mixture_blocks(sizes, seed=seed, shards=shards, **options)
-    return _dealt(rows, blocks, seed, shards).select("row.*")
+    return _dealt(rows, sizes.count(), blocks, seed, shards).select("row.*")

@@ -109,3 +109,11 @@ def test_a_kept_index_reads_a_later_delivery_alone(spark, tmp_path):
     changed = spark.read.parquet(f"{kept_in}/entries").where("batch > 0").select("digest", "group_size")
     assert {tuple(r) for r in changed.collect()} == {("x", 2), ("z", 1)}
     assert entries() == {("x", 1, 2), ("y", 5, 1), ("z", 3, 1)}  # nothing new has landed
+
+
+def test_rows_that_a_frame_repeats_are_duplicates(spark, scratch):
+    spark.createDataFrame([(1, "one text here"), (2, "another text there")], "doc_id long, text string").write.parquet(scratch + "/docs")
+    stored = spark.read.parquet(scratch + "/docs")
+    for repeated in (stored.select("*", F.explode(F.array(F.lit(1), F.lit(2))).alias("copy")).drop("copy"), stored.union(stored)):
+        for drop in (exact_duplicates.drop_exact_duplicates, near_duplicates.drop_near_duplicates):
+            assert sorted(row["doc_id"] for row in drop(repeated).collect()) == [1, 2]
