@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matchframe import catalog
 from matchframe.functions import casts
 from matchframe.operators import constraints, records, relational
-from matchframe.plans import audits, forecasts, loads, reports
+from matchframe.plans import audits, forecasts, histories, loads, reports, trends
 from matchframe.session import fresh_dir
 from matchframe.sources import feeds, store
 from matchframe.specs import (
@@ -24,6 +24,7 @@ from matchframe.specs import (
     GAME_FEED_HEADERS,
     GAME_KEY,
     GAME_NATURAL_KEY,
+    TEAM_COLUMNS,
     TEAM_FEED_HEADERS,
 )
 
@@ -259,20 +260,70 @@ def release_quarantined_games(spark: SparkSession, folder: str) -> DataFrame:
     return early.select(*GAME_COLUMNS).union(late.select(*GAME_COLUMNS))
 
 
-def apply_game_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored games, later files included, with the values that were delivered last."""
-    games = store.table_scan(spark, catalog.load_updated_store(spark, folder), "games")
+ARRIVAL = ["turn", "feed_file", "line"]
+
+
+def _all_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed game records of the feed (turn 0) and of the later files (turn 1)."""
     first = loads.typed_games(catalog.game_feed(spark, folder))
     later = catalog.typed_drop_records(spark, folder)
-    deliveries = [
-        typed.select(*GAME_COLUMNS, F.struct(F.lit(turn).alias("turn"), F.col("feed_file"), F.col(line).alias("line")).alias("arrival"))
+    first, later = (
+        typed.select(F.lit(turn).alias("turn"), "feed_file", F.col(line).alias("line"), *GAME_COLUMNS)
         for turn, (typed, line) in enumerate([(first, "feed_line"), (later, "line_no")])
-    ]
+    )
+    return first.union(later)
+
+
+def apply_game_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored games, later files included, with the values that were delivered last."""
+    games = store.table_scan(spark, catalog.load_updated_store(spark, folder), "games")
+    deliveries = _all_deliveries(spark, folder).select(*GAME_COLUMNS, F.struct(*ARRIVAL).alias("arrival"))
     path = fresh_dir(spark, "corrected-games")
-    store.clustered_write(loads.corrected_games(games, deliveries[0].union(deliveries[1])), path)
+    store.clustered_write(loads.corrected_games(games, deliveries), path)
+    return store.read_games(spark, path)
+
+
+def retract_game_file(spark: SparkSession, folder: str, feed_file: str | None = None) -> DataFrame:
+    """The stored games, later files included, as if ``feed_file`` (by default the first) had never arrived."""
+    if feed_file is None:
+        feed_file = catalog.game_feed(spark, folder).agg(F.min("feed_file")).first()[0]
+    teams = catalog.stored_teams(spark, folder)
+    path = fresh_dir(spark, "retracted-games")
+    store.clustered_write(loads.games_without_file(_all_deliveries(spark, folder), teams, ARRIVAL, feed_file or ""), path)
     return store.read_games(spark, path)
 
 
+# Histories -----------------------------------------------------------------------
+
+
+def team_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each team's details, from the teams feed and the later team files."""
+    lines = catalog.team_drops(spark, folder)
+    refused = feeds.missing_headers(lines, TEAM_FEED_HEADERS).select("feed_file")
+    later = feeds.parse_lines(lines.join(refused, "feed_file", "left_anti"), TEAM_FEED_HEADERS, DROP_POSITION)
+    sources = [(catalog.team_feed(spark, folder), FEED_POSITION), (later, DROP_POSITION)]
+    first, later = (
+        records.well_formed(records.type_teams(source, [*position, "received_at"]), [*position, "received_at"], TEAM_COLUMNS)
+        .withColumnRenamed(position[1], "line")
+        .select(F.lit(turn).alias("turn"), "feed_file", "line", "received_at", *TEAM_COLUMNS)
+        for turn, (source, position) in enumerate(sources)
+    )
+    path = fresh_dir(spark, "team-history")
+    histories.write_by_team(histories.team_versions(first.union(later), ARRIVAL), path)
+    return spark.read.parquet(path)
+
+
+def team_game_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's game log, written so that one team's games lie together."""
+    path = fresh_dir(spark, "team-game-logs")
+    histories.write_by_team(histories.team_game_logs(catalog.stored_games(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def redated_games(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.redated_games(catalog.stored_games(spark, folder))
+
+
 # Reports over the stored tables ------------------------------------------------
 
 
@@ -374,7 +425,8 @@ def home_win_share_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return reports.home_win_share_by_season(catalog.stored_games(spark, folder))
 
 
-def head_to_head(spark: SparkSession, folder: str, a: str = "BOS", b: str = "LAL") -> DataFrame:
+def head_to_head(spark: SparkSession, folder: str, a: str = "MAR", b: str = "OST") -> DataFrame:
+    """The record between two abbreviations, by default two that the feeds have."""
     teams, games = catalog.stored_tables(spark, folder)
     return reports.head_to_head(games, teams, a, b)
 
@@ -406,6 +458,15 @@ def season_scoring_volatility(spark: SparkSession, folder: str, min_season: int
     return reports.season_scoring_volatility(catalog.stored_games(spark, folder), min_season)
 
 
+def scoring_level_shifts(spark: SparkSession, folder: str, min_season: int = 2004, price: float = 25) -> DataFrame:
+    return trends.scoring_level_shifts(catalog.stored_games(spark, folder), min_season, price)
+
+
+def home_advantage_certainty(spark: SparkSession, folder: str) -> DataFrame:
+    teams, games = catalog.stored_tables(spark, folder)
+    return trends.home_advantage_certainty(games, teams)
+
+
 def all_pairs_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     teams, games = catalog.stored_tables(spark, folder)
     return reports.all_pairs_head_to_head(games, teams)

@@ -13,8 +13,9 @@ splits a skewed join key across tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ from matchframe.session import written
 
 POS = "_pos"
 
+# Contested rows that one task settles in order. More are first reduced in distributed rounds.
+IN_ORDER = 500_000
+
 
 class UnknownTeamError(ValueError):
     """An accepted game names a team that is not stored."""
@@ -72,6 +76,26 @@ def _remove_conflicts(cand: DataFrame, accepted: DataFrame, keys: Sequence[Seque
     return out
 
 
+def _settled_in_order(rows: DataFrame, keys: Sequence[Sequence[str]], order: Sequence[str]) -> DataFrame:
+    """The rows that are accepted if one task takes them in order; only for a bounded number of rows."""
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken: list[set[tuple]] = [set() for _ in keys]
+        for batch in batches:
+            columns = [zip(*(batch.column(c).to_pylist() for c in key), strict=True) for key in keys]
+            accepted = []
+            for values in zip(*columns, strict=True):
+                # A NULL in a key matches nothing.
+                held = [(seen, value) for seen, value in zip(taken, values, strict=True) if None not in value]
+                accepted.append(not any(value in seen for seen, value in held))
+                if accepted[-1]:
+                    for seen, value in held:
+                        seen.add(value)
+            yield batch.filter(pa.array(accepted, pa.bool_()))
+
+    return rows.coalesce(1).sortWithinPartitions(*order).mapInArrow(accept, rows.schema)
+
+
 def first_on_all_keys(
     df: DataFrame,
     keys: Sequence[Sequence[str]],
@@ -88,9 +112,9 @@ def first_on_all_keys(
     occur more than once. A row without such a value conflicts with nothing and is
     accepted as it is; that is nearly all of a real feed, and it is never shuffled
     while the repeated values are few enough to broadcast. Only the contested rest
-    is resolved in rounds: accept rows earliest on every key, remove rows sharing a
-    key with them, repeat. Each round accepts at least the earliest remaining row,
-    and real feeds settle in a handful.
+    is resolved: while it has more than ``IN_ORDER`` rows, in rounds that accept the rows earliest on
+    every key and remove those sharing a key with them; then one task goes through what is left in
+    order. So a long chain of conflicts takes no more jobs than a short one.
 
     Position copies (rows equal at one position) are allowed in ``df`` and count
     once. A NULL in a key conflicts with nothing; the first key holds none.
@@ -105,13 +129,14 @@ def first_on_all_keys(
     contested_row = F.coalesce(*[F.col(f"_again{i}") for i in range(len(keys))], F.lit(False))
 
     accepted = marked.filter(~contested_row).select(*df.columns)
-    left = marked.filter(contested_row).select(*df.columns).dropDuplicates(list(order))
-    left = written(left.withColumn(POS, _pos(order)), "contested")
-    while not left.isEmpty():
-        settled = written(_earliest_on_all_keys(left, keys), "settled")
-        accepted = accepted.unionByName(settled.select(*df.columns))
-        left = written(_remove_conflicts(left, settled, keys), "contested")
-    return accepted
+    left = written(marked.filter(contested_row).select(*df.columns), "contested")
+    if left.count() > IN_ORDER:
+        left = written(left.dropDuplicates(list(order)).withColumn(POS, _pos(order)), "contested")
+        while left.count() > IN_ORDER:
+            settled = written(_earliest_on_all_keys(left, keys), "settled")
+            accepted = accepted.unionByName(settled.select(*df.columns))
+            left = written(_remove_conflicts(left, settled, keys), "contested")
+    return accepted.unionByName(written(_settled_in_order(left.select(*df.columns), keys, order), "settled"))
 
 
 def insert_if_absent(

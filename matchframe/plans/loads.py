@@ -175,6 +175,17 @@ def release_games(
     return load_games(spark, again, location, position, unknown_teams=QUARANTINE)
 
 
+def games_without_file(deliveries: DataFrame, teams: DataFrame, order: Sequence[str], feed_file: str) -> DataFrame:
+    """The games that would be stored had the file ``feed_file`` never arrived.
+
+    ``deliveries`` are all typed records ever delivered, with the columns ``order`` that they
+    arrived in. Records that were skipped because of the file's games are accepted, and
+    those that they displace go in turn, so all are accepted anew, in one pass.
+    """
+    rest = deliveries.where(F.col("feed_file") != F.lit(feed_file))
+    return accepted_games(rest, None, order, teams=teams).select(*GAME_COLUMNS)
+
+
 def corrected_games(games: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``games`` with season, scores and win flag from the latest delivery of each.
 

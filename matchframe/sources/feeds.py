@@ -8,7 +8,8 @@ file's first line as its header, so one typing path serves both.
 
 CSV dialect: fields split at commas outside double quotes; a quoted field
 loses its outer quotes and a doubled quote becomes one, and text after the
-closing quote belongs to the field; one trailing carriage return is not data; blank lines are skipped; a record shorter than the header
+closing quote belongs to the field; a line feed inside quotes belongs to it too (``join_lines``); one
+trailing carriage return is not data; blank lines are skipped; a record shorter than the header
 has NULL for the missing fields while a present empty field is ''; surplus
 fields are dropped. Parsing is pure column expressions (regex tokenising and
 array functions), so it runs inside whole-stage code generation.
@@ -30,6 +31,13 @@ from matchframe.session import written
 # backtracking (a backtracking group recurses once per character).
 QUOTED_PATTERN = r'"((?:[^"]++|"")*+)"([^,]*+)'
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+# A line that leaves a quoted field open: whole fields, then one that is never closed.
+OPEN_PATTERN = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+\z'
+
+# Lines that are put in order in one task to see where records begin.
+LINES_A_PART = 100_000
+# Lines that a record may have. More mean that a quote was never closed.
+MOST_LINES = 10_000
 
 # Header order of the later game drop files.
 DROP_HEADERS = [
@@ -163,14 +171,75 @@ def number_lines(raw: DataFrame) -> DataFrame:
     return numbered.select("feed_file", line_no.cast("bigint").alias("line_no"), *rest, "line")
 
 
-def scanned_lines(lines: DataFrame) -> DataFrame:
+def _before(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """``rows`` with what is known about the quotes before each of them in its group.
+
+    Each row either leaves the reader inside or outside of quotes whatever came before (``sets``), or
+    it ``turns`` one into the other, or it changes nothing. So the state before a row is that after the last row
+    that sets it (``known``, else NULL), turned as often as rows have turned it since (``odd``).
+    """
+    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_turns", F.coalesce(F.count_if("turns").over(earlier), F.lit(0)))
+    last = F.last(F.when(F.col("sets").isNotNull(), F.struct("sets", "_turns")), ignorenulls=True).over(earlier)
+    rows = rows.withColumn("_last", last)
+    odd = (F.col("_turns") - F.coalesce("_last._turns", F.lit(0))) % 2 == 1
+    return rows.withColumns({"known": F.col("_last.sets") != odd, "odd": odd}).drop("_turns", "_last")
+
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """One row per CSV record from numbered lines: a line feed inside quotes doesn't end a record.
+
+    ``lines`` has ``feed_file``, ``line_no`` and ``line``; the result has the same columns, with the
+    number of a record's first line and its lines joined by line feeds. Whether a line begins
+    inside quotes depends on all lines before it. Files are cut into parts of consecutive lines; each part
+    tells what it does to either state, which is carried over the parts, so no file is
+    read in one task and the records are the same however it is divided. Files in which no
+    line leaves a quote open are passed on as they are. A record of more than
+    ``MOST_LINES`` lines, whose quote was probably never closed, fails the read.
+    """
+    leaves_open = lambda text: text.rlike(OPEN_PATTERN)
+    affected = written(lines.where(leaves_open(F.col("line"))).select("feed_file").distinct(), "open-quotes")
+    if affected.isEmpty():
+        return lines
+    # What a line does if it begins outside of quotes, and if it begins inside.
+    outside, inside = leaves_open(F.col("line")), leaves_open(F.concat(F.lit('"'), "line"))
+    part = (F.col("line_no") / LINES_A_PART).cast("long").alias("part")
+    marked = lines.join(affected, "feed_file", "left_semi").select("*", part, outside.alias("outside"), inside.alias("inside"))
+    marked = marked.select("*", F.when(F.col("outside") == F.col("inside"), F.col("outside")).alias("sets"), F.expr("outside and not inside").alias("turns"))
+    marked = written(_before(marked, ["feed_file", "part"], "line_no"), "quotes")
+
+    state = F.struct("sets", "turns", "known", "odd")
+    parts = marked.groupBy("feed_file", "part").agg(F.max_by(state, "line_no").alias("end")).select("feed_file", "part", "end.*")
+    parts = parts.withColumn("sets", F.coalesce("sets", F.col("known") != F.col("turns")))
+    parts = parts.select("feed_file", "part", "sets", (F.col("sets").isNull() & (F.col("odd") != F.col("turns"))).alias("turns"))
+    starts = _before(parts, ["feed_file"], "part").select("feed_file", "part", F.coalesce("known", "odd").alias("starts_inside"))
+
+    begins = ~F.coalesce("known", F.col("starts_inside") != F.col("odd"))
+    placed = marked.join(written(starts, "parts"), ["feed_file", "part"]).withColumn("first", F.when(begins, F.col("line_no")))
+    firsts = placed.groupBy("feed_file", "part").agg(F.max("first").alias("first"))
+    earlier = Window.partitionBy("feed_file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = written(firsts.select("feed_file", "part", F.max("first").over(earlier).alias("carried")), "carried")
+    so_far = Window.partitionBy("feed_file", "part").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    placed = placed.join(carried, ["feed_file", "part"]).withColumn("record", F.coalesce(F.max("first").over(so_far), "carried"))
+    message = F.concat(F.lit("a quote opened in line "), "record", F.lit(" of "), "feed_file", F.lit(" is not closed"))
+    line = F.when(F.col("line_no") - F.col("record") < MOST_LINES, F.col("line")).otherwise(F.raise_error(message))
+
+    rest = [c for c in lines.columns if c not in ("feed_file", "line_no", "line")]
+    together = F.array_sort(F.collect_list(F.struct("line_no", line.alias("line"))))
+    records = placed.groupBy("feed_file", F.col("record").alias("line_no")).agg(*[F.first(c).alias(c) for c in rest], together.alias("lines"))
+    records = records.withColumn("line", F.array_join("lines.line", "\n")).select(*lines.columns)
+    return lines.join(affected, "feed_file", "left_anti").select(*lines.columns).union(records)
+
+
+def scanned_lines(lines: DataFrame, name: Column | None = None) -> DataFrame:
     """File name, modification time and split offset of each line of a text scan.
 
     ``lines`` is a text source, batch or stream, read with ``lineSep="\\n"`` (a
-    carriage return stays in the line and is removed by the parser).
+    carriage return stays in the line and is removed by the parser). ``name`` says how files are
+    called if not by their own names.
     """
     return lines.select(
-        F.col("_metadata.file_name").alias("feed_file"),
+        (F.col("_metadata.file_name") if name is None else name).alias("feed_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),
@@ -185,9 +254,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def csv_records(spark: SparkSession, path: str, headers: Sequence[str]) -> DataFrame:
     """Header-addressed text records of the CSV files under ``path``.
 
-    ``feed_file`` is the file name, ``line_no`` the line number in it and
+    ``feed_file`` is the file name, ``line_no`` the number of a record's first line in it and
     ``received_at`` its modification time. Large files are read in splits
-    like any text file. A quoted field that spans lines is not supported. A file
-    that lacks one of ``headers`` fails the read.
+    like any text file, also if quoted fields span lines. A file that lacks one of
+    ``headers`` fails the read.
     """
-    return parse_lines(read_lines(spark, path), headers, ("feed_file", "line_no"), strict=True)
+    return parse_lines(join_lines(read_lines(spark, path)), headers, ("feed_file", "line_no"), strict=True)

@@ -2,7 +2,8 @@
 
 ``teams`` is a plain Parquet table. ``games`` is partitioned by season and,
 within a season, sorted by game date then home team, so season filters prune
-whole folders and date or team filters skip row groups by their statistics.
+whole folders and date filters skip row groups by their statistics. Filters on either
+team skip row groups by Bloom filters.
 Tables are always read with their declared schema, so ``season`` stays
 bigint and an empty table is still readable.
 """
@@ -38,8 +39,18 @@ def _empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], TABLES[table])
 
 
+# Columns that games are looked up by although they are not sorted by them. Their row groups get
+# Bloom filters, sized for this many teams.
+LOOKED_UP = ["home_team_id", "visitor_team_id"]
+TEAMS_A_ROW_GROUP = 1_000
+
+
 def _writer(df: DataFrame, table: str, mode: str):
     w = df.write.mode(mode)
+    if table == "games":
+        for column in LOOKED_UP:
+            w = w.option(f"parquet.bloom.filter.enabled#{column}", "true")
+            w = w.option(f"parquet.bloom.filter.expected.ndv#{column}", TEAMS_A_ROW_GROUP)
     if PARTITION_BY[table]:
         w = w.partitionBy(*PARTITION_BY[table])
     return w

@@ -328,24 +328,29 @@ GAME_COUNT_BY_SEASON = over_stored(
   count(*) FILTER (WHERE home_team_id = visitor_team_id)::BIGINT AS self_games
 FROM games GROUP BY season"""
 )
-_H2H_ITEMS = """SELECT x.team_id AS xa, y.team_id AS yb, g.game_id,
+
+
+def _meetings(a: str, b: str) -> str:
+    return f"""SELECT x.team_id AS xa, y.team_id AS yb, g.game_id,
   (g.home_team_id = x.team_id AND g.home_team_wins = 1) OR (g.visitor_team_id = x.team_id AND g.home_team_wins = 0) AS a_won,
   (g.home_team_id = y.team_id AND g.home_team_wins = 1) OR (g.visitor_team_id = y.team_id AND g.home_team_wins = 0) AS b_won
 FROM games g
-JOIN teams x ON x.abbreviation = 'BOS' AND (x.team_id = g.home_team_id OR x.team_id = g.visitor_team_id)
-JOIN teams y ON y.abbreviation = 'LAL' AND (y.team_id = g.home_team_id OR y.team_id = g.visitor_team_id)
+JOIN teams x ON x.abbreviation = '{a}' AND (x.team_id = g.home_team_id OR x.team_id = g.visitor_team_id)
+JOIN teams y ON y.abbreviation = '{b}' AND (y.team_id = g.home_team_id OR y.team_id = g.visitor_team_id)
 WHERE g.home_team_id <> g.visitor_team_id"""
+
+
 HEAD_TO_HEAD = over_stored(
     f"""SELECT sum(CASE WHEN a_won THEN 1 ELSE 0 END)::BIGINT AS team_a_wins,
   sum(CASE WHEN b_won THEN 1 ELSE 0 END)::BIGINT AS team_b_wins, count(*)::BIGINT AS total_games
-FROM ({_H2H_ITEMS})"""
+FROM ({_meetings('MAR', 'OST')})"""
 )
 HEAD_TO_HEAD_RATIO = over_stored(
     f"""SELECT *, team_a_wins / nullif(total_games, 0)::DOUBLE AS team_a_ratio,
   team_b_wins / nullif(total_games, 0)::DOUBLE AS team_b_ratio FROM (
   SELECT sum(CASE WHEN a_won THEN 1 ELSE 0 END)::BIGINT AS team_a_wins,
     sum(CASE WHEN b_won THEN 1 ELSE 0 END)::BIGINT AS team_b_wins, count(*)::BIGINT AS total_games
-  FROM ({_H2H_ITEMS}))"""
+  FROM ({_meetings('BOS', 'LAL')}))"""
 )
 def home_advantage(table: str) -> str:
     """The home advantage leaderboard (more than 50 home games, top 5) over ``table``."""
@@ -463,14 +468,19 @@ SEMI JOIN final_games USING (game_id, game_date, home_team_id, visitor_team_id)
 QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY turn DESC, feed_file DESC, line DESC) = 1"""
 )
 
-LONGEST_WIN_STREAKS = over_stored(
-    """, dated AS (
+DATED_GAMES = """, all_dated AS (
   SELECT *, CASE
     WHEN regexp_full_match(game_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?', 's') THEN try_cast(game_date[1:10] AS DATE)
     WHEN regexp_full_match(game_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
       THEN try_cast(game_date[7:10] || '-' || game_date[1:2] || '-' || game_date[4:5] AS DATE) END AS day
-  FROM games WHERE home_team_id <> visitor_team_id
-), results AS (
+  FROM games
+), dated AS (
+  SELECT * FROM all_dated WHERE home_team_id <> visitor_team_id
+)"""
+
+LONGEST_WIN_STREAKS = over_stored(
+    DATED_GAMES
+    + """, results AS (
   SELECT home_team_id AS team_id, day, game_id, home_team_wins = 1 AS won FROM dated WHERE day IS NOT NULL
   UNION ALL
   SELECT visitor_team_id, day, game_id, home_team_wins = 0 FROM dated WHERE day IS NOT NULL
@@ -493,3 +503,59 @@ WHERE NOT coalesce(list_contains(list_transform(
 
 
 MISSING_FILE_HEADERS = f"{_lacking('team_drops', TEAM_FEED_HEADERS)} UNION ALL {_lacking('game_drops', GAME_FEED_HEADERS)}"
+
+RETRACT_GAME_FILE = after_drops(
+    f""", rest AS (
+  SELECT * EXCLUDE (pos), row_number() OVER (ORDER BY src, feed_file, line) AS pos FROM all_cand
+  WHERE feed_file <> (SELECT min(feed_file) FROM game_feed)
+), {_greedy('rest')}
+SELECT {GAME_COLS} FROM accepted_rest"""
+)
+
+TEAM_GAME_LOGS = over_stored(
+    DATED_GAMES
+    + """, sides AS (
+  SELECT season, home_team_id AS team_id, game_id, day, visitor_team_id AS opponent_id, true AS at_home,
+    pts_home AS points, pts_away AS opponent_points, home_team_wins = 1 AS won FROM dated
+  UNION ALL
+  SELECT season, visitor_team_id, game_id, day, home_team_id, false, pts_away, pts_home, home_team_wins = 0 FROM dated
+)
+SELECT season, team_id, game_id, row_number() OVER games AS game_no, opponent_id, at_home, points, opponent_points, won,
+  count(*) FILTER (WHERE won) OVER games AS wins, day - lag(day) OVER games AS rest_days
+FROM sides WINDOW games AS (PARTITION BY season, team_id ORDER BY day NULLS LAST, game_id)"""
+)
+
+REDATED_GAMES = over_stored(
+    DATED_GAMES
+    + """
+SELECT least(a.game_id, b.game_id) AS game_id, greatest(a.game_id, b.game_id) AS other_game_id, abs(b.day - a.day) AS days_apart,
+  (a.pts_home, a.pts_away, a.home_team_wins) IS NOT DISTINCT FROM (b.pts_home, b.pts_away, b.home_team_wins) AS same_result
+FROM all_dated a JOIN all_dated b USING (home_team_id, visitor_team_id)
+WHERE a.game_id < b.game_id AND abs(b.day - a.day) <= 1"""
+)
+
+TEAM_HISTORY = f"""WITH lines AS (
+  SELECT *, list_transform(regexp_extract_all(',' || regexp_replace(line, '\\r$', ''), '{CSV_FIELD_RE}', 1),
+    lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+      THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
+  FROM team_drops WHERE regexp_replace(line, '\\r$', '') <> ''
+), records AS (
+  SELECT 0 AS turn, feed_file, feed_line AS line, received_at, {", ".join(TEAM_FEED_HEADERS)} FROM team_feed
+  UNION ALL
+  SELECT 1, l.feed_file, l.line_no, l.received_at, {", ".join(f"l.fields[list_position(h.fields, '{name}')]" for name in TEAM_FEED_HEADERS)}
+  FROM lines l JOIN lines h ON h.feed_file = l.feed_file AND h.line_no = 1
+  WHERE l.line_no > 1 AND list_has_all(h.fields, {TEAM_FEED_HEADERS})
+), typed AS (
+  SELECT DISTINCT turn, feed_file, line, received_at, {strict_int('TEAM_ID')} AS team_id,
+    struct_pack(abbreviation := ABBREVIATION, nickname := NICKNAME, city := CITY, arena := ARENA,
+      arena_capacity := {strict_int('ARENACAPACITY')}) AS details
+  FROM records
+  WHERE {strict_int('TEAM_ID')} IS NOT NULL AND ABBREVIATION IS NOT NULL AND NICKNAME IS NOT NULL AND CITY IS NOT NULL
+    AND (coalesce(ARENACAPACITY, '') = '' OR {strict_int('ARENACAPACITY')} IS NOT NULL)
+), changes AS (
+  SELECT * FROM typed
+  WINDOW arrivals AS (PARTITION BY team_id ORDER BY turn, feed_file, line)
+  QUALIFY row_number() OVER arrivals = 1 OR details IS DISTINCT FROM lag(details) OVER arrivals
+)
+SELECT team_id, row_number() OVER versions AS version, details.*, received_at AS valid_from, lead(received_at) OVER versions AS valid_to
+FROM changes WINDOW versions AS (PARTITION BY team_id ORDER BY turn, feed_file, line)"""

@@ -57,7 +57,7 @@ def landed_records(batch: DataFrame, strict: bool) -> DataFrame:
     A file is never divided between micro-batches, so its header is at hand. With
     ``strict``, reading a record of a file that lacks a needed header fails.
     """
-    return feeds.parse_lines(feeds.number_lines(batch), GAME_FEED_HEADERS, DROP_POSITION, strict=strict)
+    return feeds.parse_lines(feeds.join_lines(feeds.number_lines(batch)), GAME_FEED_HEADERS, DROP_POSITION, strict=strict)
 
 
 def _run(writer, checkpoint: str) -> None:

@@ -1,5 +1,7 @@
 """First-wins deduplication, stored-row precedence and team references."""
 
+import random
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -93,3 +95,19 @@ def test_hot_keys_hold_a_third_of_rows(spark):
     firsts = constraints.first_by_key(_rows(spark, arrivals), ["game_id"], POS)
     hot = firsts.filter("game_id = 7").collect()
     assert [(r["feed_line"], r["nk"]) for r in hot] == [(1, "nk0")]
+
+
+@pytest.mark.parametrize("in_order, length", [(500_000, 1000), (5, 24)])
+def test_long_chain_of_conflicts(spark, monkeypatch, in_order, length):
+    monkeypatch.setattr(constraints, "IN_ORDER", in_order)
+    # Each row shares its id with one neighbour and its other key with the other one.
+    rows = [(i, i // 2, (i + 1) // 2 if i % 7 else None) for i in range(length)]
+    ids, others, expected = set(), set(), []
+    for place, one, other in rows:
+        if one not in ids and other not in others:
+            expected.append(place)
+            ids.add(one)
+            others |= {other} - {None}
+    df = spark.createDataFrame(random.Random(1).sample(rows, length) + rows[:3], "place long, one long, other long")
+    found = constraints.first_on_all_keys(df, [["one"], ["other"]], ["place"])
+    assert sorted(row["place"] for row in found.collect()) == expected

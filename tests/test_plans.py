@@ -3,6 +3,7 @@
 import pytest
 
 from matchframe import jobs
+from matchframe.sources import store
 
 
 def _plan(df):
@@ -69,3 +70,20 @@ def test_small_batch_narrows_stored_keys_without_shuffling_them(spark, scratch):
     assert sorted(r["tag"] for r in narrowed.collect()) == sorted(r["tag"] for r in plain.collect()) == ["f"]
     plan = _plan(narrowed)
     assert plan.count("BroadcastHashJoin") >= 2 and "LeftSemi" in plan
+
+
+def test_one_visiting_team_is_found_without_reading_all_row_groups(spark, scratch):
+    """Each file holds other visitors of the same range of ids, so only Bloom filters can tell them apart."""
+    rows = spark.range(20_000).selectExpr(
+        "id AS game_id", "cast(date_add(DATE'2020-01-01', cast(id / 100 AS int)) AS string) AS game_date", "2020L AS season",
+        "7L AS home_team_id", "(id % 50) * 1000 + cast(id / 2500 AS long) AS visitor_team_id",
+        "1L AS pts_home", "2L AS pts_away", "0L AS home_team_wins",
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files, each with a row group
+    store.clustered_write(rows, f"{scratch}/games")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    games = store.read_games(spark, f"{scratch}/games")
+    visits = games.where("visitor_team_id = 25003")
+    assert len(visits.collect()) == 50
+    scan = visits._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 10_000
