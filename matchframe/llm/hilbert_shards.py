@@ -70,12 +70,20 @@ def hilbert_index(axes: Column, dims: int, bits: int) -> Column:
     return let(let(let(turned, gray), evened), interleaved)
 
 
-def _ordinal(docs: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does: for text, its first six bytes."""
-    if isinstance(docs.schema[name].dataType, T.StringType):
-        start = F.rpad(F.substring(F.hex(F.encode(F.col(name), "UTF-8")), 1, 12), 12, "0")
-        return F.conv(start, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _text_ranges(docs: DataFrame, name: str, ranges: int) -> DataFrame:
+    """(value, range) of a text column: its values in order, cut into ranges of about equally many rows.
+
+    Each value counts with its rows. Values are numbered within the tasks of a range partitioning,
+    after a sum over the tasks, so they may be many.
+    """
+    values = docs.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    values = written(values.repartitionByRange("value").withColumn("task", F.spark_partition_id()), "values")
+    tasks = values.groupBy("task").agg(F.sum("n").alias("rows"))
+    before = lambda total, order: F.coalesce(F.sum(total).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    tasks = written(tasks.select("task", before("rows", Window.orderBy("task")).alias("start"), F.sum("rows").over(Window.partitionBy()).alias("total")), "tasks")
+    rank = F.col("start") + before("n", Window.partitionBy("task").orderBy("value"))
+    ranked = values.join(tasks, "task").withColumn("rank", rank)
+    return written(ranked.select("value", F.expr(f"rank * {ranges} div total").alias("range")), "ranges")
 
 
 def _range_of(value: Column, cuts: list[float]) -> Column:
@@ -104,13 +112,17 @@ def hilbert_shards(docs: DataFrame, by: list[str], shards: int = 40, bits: int =
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie = tie or docs.columns
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    ordinals = {name: _ordinal(docs, name) for name in by}
-    cuts = docs.select(*(F.percentile_approx(o, shares, 10_000).alias(n) for n, o in ordinals.items())).first()
-    axes = F.array(*(_range_of(ordinals[name], cuts[name] or []) for name in by))
+    texts = [name for name in by if isinstance(docs.schema[name].dataType, T.StringType)]
+    numbers = {name: F.col(name).cast("double") for name in by if name not in texts}
+    cuts = docs.select(*(F.percentile_approx(x, shares, 10_000).alias(n) for n, x in numbers.items())).first() if numbers else {}
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    placed = docs.select(
-        row, hilbert_index(axes, len(by), bits).alias("cell"), F.pmod(F.xxhash64(*tie), F.lit(parts)).alias("part")
-    )
+    part = F.pmod(F.xxhash64(*tie), F.lit(parts)).alias("part")
+    placed = docs.select(row, part, *(_range_of(x, cuts[name] or []).alias(f"range{by.index(name)}") for name, x in numbers.items()))
+    for name in texts:
+        ranges = _text_ranges(docs, name, 1 << bits).withColumnRenamed("range", f"range{by.index(name)}")
+        placed = placed.join(ranges, F.col("row")[name] == F.col("value"), "left").drop("value")
+    axes = F.array(*(F.coalesce(f"range{i}", F.lit(0)).cast("long") for i in range(len(by))))
+    placed = placed.select("row", hilbert_index(axes, len(by), bits).alias("cell"), "part")
     placed = written(placed, "cells")
     counts = placed.groupBy("cell", "part").agg(F.count("*").alias("n"))
     cells = counts.groupBy("cell").agg(F.sum("n").alias("n"))

@@ -26,8 +26,6 @@ from matchframe.session import fresh_dir, written
 GZIP_START = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 CHUNK = 1 << 18
-#: The most bytes that the headers of an uncompressed record may have; a gzip member bounds its own.
-MAX_HEADER = 1 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:x-page:"
 RECORDS = (
@@ -103,9 +101,12 @@ class ArchiveFile:
             return fields, content[start:stop], end
         if self.read(at, len(VERSION)) != VERSION:
             raise DamagedRecord("no record starts here")
-        head = self.read(at, 1 << 12)
-        if b"\r\n\r\n" not in head:
-            head = self.read(at, MAX_HEADER)
+        size = 1 << 12
+        head = self.read(at, size)
+        # Headers may be long. They end at the latest where the next record or the file does.
+        while b"\r\n\r\n" not in head and b"\r\n" + VERSION not in head and len(head) == size:
+            size *= 4
+            head = self.read(at, size)
         fields, start = parse_fields(head)
         length = int(fields["content-length"])
         if at + start + length + 4 > self.size:
@@ -267,7 +268,26 @@ def read_archives(spark: SparkSession, files: DataFrame, with_payload: bool = Fa
     return files.select("file").repartition(max(1, count)).mapInPandas(read, RECORDS)
 
 
+def salvaged_records(spark: SparkSession, files: DataFrame, quarantine: str, with_payload: bool = False) -> DataFrame:
+    """The valid records of the archives named in ``files``; their gaps are appended to the table ``quarantine``.
+
+    The table has file, start, end and gap (the check that failed first), so that the bytes between
+    can be looked into or fetched again. It is written even if there is no gap.
+    """
+    found = written(read_archives(spark, files, with_payload), "records")
+    found.where("gap is not null").select("file", "start", "end", "gap").write.mode("append").parquet(quarantine)
+    return found.where("gap is null").drop("start", "end", "gap")
+
+
 def archived_pages(pages: DataFrame) -> DataFrame:
-    """Write ``pages`` to archives and read them back: one row for each page."""
-    records = read_archives(pages.sparkSession, write_archives(pages.select("page_id", "url", "html")))
-    return records.where("gap is null").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    """Write ``pages`` to archives and read them back: one row for each page.
+
+    New archives have no gaps; if one is found all the same, writing failed, and so does this.
+    """
+    spark = pages.sparkSession
+    quarantine = fresh_dir(spark, "warc-gaps")
+    records = salvaged_records(spark, write_archives(pages.select("page_id", "url", "html")), quarantine)
+    gap = spark.read.parquet(quarantine).first()
+    if gap is not None:
+        raise DamagedRecord(f"{gap['file']} is damaged from byte {gap['start']} to {gap['end']}: {gap['gap']}")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

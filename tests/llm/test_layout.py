@@ -216,3 +216,23 @@ def test_a_page_with_a_very_long_url_is_read_back():
     url = "https://example.org/?q=" + "x" * (1 << 21)
     record = warc_archive.encode_record(1, url, b"<p>", None, "2026-01-01T00:00:00Z")
     assert [r.get("url") for r in warc_archive.salvage(Opened(zlib.compress(record, wbits=31)))] == [url]
+
+
+def test_texts_with_a_common_start_are_kept_apart(spark):
+    rows = [(i, f"common_crawl_{2000 + i % 8}") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    placed = hilbert_shards.hilbert_shards(docs, ["source"], shards=8, tie=["doc_id"])
+    assert placed.select("shard", "source").distinct().count() == 8
+    assert hilbert_shards.hilbert_shards(docs.limit(0), ["source"], shards=9).isEmpty()
+
+
+def test_salvage_logs_gaps_and_reads_long_headers(spark, scratch):
+    record = lambda page_id, url: warc_archive.encode_record(page_id, url, b"page", None, "2020-01-01T00:00:00Z")
+    parts = [record(1, "a"), b"made-up damage" * 9, record(2, "u" * (1 << 21)), record(3, "b")]
+    with open(f"{scratch}/damaged.warc", "wb") as file:
+        file.write(b"".join(parts))
+    files = spark.createDataFrame([(f"file:{scratch}/damaged.warc",)], "file string")
+    found = warc_archive.salvaged_records(spark, files, f"{scratch}/gaps")
+    assert sorted(row["page_id"] for row in found.collect()) == [1, 2, 3]
+    gap = spark.read.parquet(f"{scratch}/gaps").collect()
+    assert [(row["start"], row["end"]) for row in gap] == [(len(parts[0]), len(parts[0]) + len(parts[1]))]
