@@ -1,23 +0,0 @@
-"""Column expressions used by the loads and reports (all JVM-side built-ins)."""
-
-from matchframe.functions.casts import (
-    date_prefix,
-    optional_int,
-    optional_int_malformed,
-    strict_int,
-    truncated_int,
-    truncated_int_malformed,
-)
-from matchframe.functions.expressions import case_indicator, round_half_away, team_won
-
-__all__ = [
-    "case_indicator",
-    "date_prefix",
-    "optional_int",
-    "optional_int_malformed",
-    "round_half_away",
-    "strict_int",
-    "team_won",
-    "truncated_int",
-    "truncated_int_malformed",
-]
