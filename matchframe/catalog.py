@@ -64,8 +64,8 @@ def load_store(spark: SparkSession, folder: str, location: str) -> str:
 def load_updated_store(spark: SparkSession, folder: str) -> str:
     """A new store with the folder's feeds and then its later game files loaded."""
     location = load_store(spark, folder, fresh_dir(spark, "store"))
-    drops = drop_records(spark, folder)
-    loads.load_games(spark, drops, location, DROP_POSITION, unknown_teams=loads.QUARANTINE)
+    drops, files = drop_records(spark, folder), game_drops(spark, folder)
+    loads.load_games(spark, drops, location, DROP_POSITION, unknown_teams=loads.QUARANTINE, files=files)
     return location
 
 

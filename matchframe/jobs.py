@@ -218,21 +218,14 @@ def clustered_game_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Records read, parsed and inserted per file by the games load and the later drops.
+    """Records read, parsed and inserted per file, as counted by the games load and the load of the later files.
 
-    The drop files are accepted in arrival order on top of the stored games;
-    taking them together gives what file-by-file batches give, since first
+    The later files are loaded together on top of the stored games;
+    that gives what file-by-file batches give, since first
     wins in (feed_file, line_no) order either way. Inserted counts only
     games that were stored, not those set aside for naming an unknown team.
     """
-    teams, games = catalog.stored_tables(spark, folder)
-    feed = catalog.game_feed(spark, folder)
-    drops = catalog.drop_records(spark, folder)
-    feed_accepted = loads.accepted_games(loads.typed_games(feed), None, FEED_POSITION, teams=teams)
-    drop_accepted = loads.accepted_games(loads.typed_games(drops, DROP_POSITION), games, DROP_POSITION, teams=teams)
-    feed_metrics = audits.file_metrics(feed, feed_accepted, FEED_POSITION)
-    drop_metrics = audits.file_metrics(drops, drop_accepted, DROP_POSITION, catalog.game_drops(spark, folder))
-    return feed_metrics.unionByName(drop_metrics)
+    return store.read_file_counts(spark, catalog.load_updated_store(spark, folder))
 
 
 def missing_file_headers(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,9 @@ from matchframe.session import written
 
 POS = "_pos"
 
+# Ranges of stored keys that a small batch is compared with, at most.
+MOST_SPANS = 100
+
 # Contested rows that one task settles in order. More are first reduced in distributed rounds.
 IN_ORDER = 500_000
 
@@ -139,11 +142,30 @@ def first_on_all_keys(
     return accepted.unionByName(written(_settled_in_order(left.select(*df.columns), keys, order), "settled"))
 
 
+def _within_spans(batch: DataFrame, columns: Sequence[str], span_by: str | None) -> list[Column]:
+    """Per column, a filter for the ranges that the batch's values span, one range per ``span_by`` value.
+
+    Beyond ``MOST_SPANS`` ranges, one range over everything stands for them all.
+    """
+    ends = [f(c).alias(f"_{f.__name__}{i}") for i, c in enumerate(columns) for f in (F.min, F.max)]
+    spans = batch.groupBy(span_by).agg(*ends).limit(MOST_SPANS + 1).collect() if span_by else []
+    if not 0 < len(spans) <= MOST_SPANS:
+        spans = [batch.agg(*ends).first()]
+    filters = []
+    for i, column in enumerate(columns):
+        within = F.lit(False)
+        for low, high in sorted({(s[f"_min{i}"], s[f"_max{i}"]) for s in spans if s[f"_min{i}"] is not None}):
+            within = within | F.col(column).between(low, high)
+        filters.append(within)
+    return filters
+
+
 def insert_if_absent(
     batch: DataFrame,
     stored: DataFrame,
     keys: Sequence[Sequence[str]],
     small_batch: bool = False,
+    span_by: str | None = None,
 ) -> DataFrame:
     """Batch rows that clash with no stored row on any key; stored rows win.
 
@@ -153,21 +175,21 @@ def insert_if_absent(
 
     A left anti join can only broadcast its right (stored) side, so a small
     batch against a large table would shuffle the table's key columns. With
-    ``small_batch`` the stored side is narrowed first: to the range that the batch
+    ``small_batch`` the stored side is narrowed first: to the ranges that the batch
     spans in each key's leading column, a filter that reaches the scan, and then to
     the keys that the batch holds, by a semi join that Spark broadcasts if the batch
-    is small. The caller should write or persist ``batch``, which is read several
+    is small. ``span_by`` names a batch column that keys rise with, such as the season:
+    each of its values gets a range of its own, so one late row doesn't widen the
+    range of all others. The caller should write or persist ``batch``, which is read several
     times and whose size then tells Spark so.
     """
     out = batch
     if small_batch:
-        leading = [key[0] for key in keys]
-        ends = batch.agg(*[F.min(c) for c in leading], *[F.max(c) for c in leading]).first()
+        within = _within_spans(batch, [key[0] for key in keys], span_by)
     for i, key in enumerate(keys):
         side = stored.select(*key)
         if small_batch:
-            side = side.filter(F.col(key[0]).between(ends[i], ends[i + len(keys)]))
-            side = side.join(batch.select(*key), list(key), "left_semi")
+            side = side.filter(within[i]).join(batch.select(*key), list(key), "left_semi")
         out = out.join(side, list(key), "left_anti")
     return out
 

@@ -71,17 +71,23 @@ def new_games_only(typed: DataFrame, games: DataFrame, position: Sequence[str])
 
 def file_metrics(
     records: DataFrame, accepted: DataFrame, position: Sequence[str], files: DataFrame | None = None
+) -> DataFrame:
+    """``file_counts`` of header-addressed data records that are not typed yet."""
+    return file_counts(type_games(records, position), accepted, position, files)
+
+
+def file_counts(
+    typed: DataFrame, accepted: DataFrame, position: Sequence[str], files: DataFrame | None = None
 ) -> DataFrame:
     """Records read, parsed and inserted per feed file.
 
-    ``records`` are the file's header-addressed data records; parsed means
+    ``typed`` are the file's records as ``type_games`` gives them, malformed ones included; parsed means
     no NULL loaded field and no malformed number (an out-of-range flag still
     counts as parsed). ``accepted`` are the records the load stored, with
     their positions. Positions landed twice count once. ``files`` (feed_file) lists
     the landed files, so that those without any record get a row of zeros.
     """
     line = position[1]
-    typed = type_games(records, position)
     parsed = F.col("reject_reason").isNull() | (F.col("reject_reason") == F.lit("bad_win_flag"))
     counts = typed.groupBy("feed_file").agg(
         F.count_distinct(line).alias("records_read"),

@@ -26,6 +26,7 @@ from matchframe.operators.constraints import (
     with_known_teams,
 )
 from matchframe.operators.records import team_rejects, type_games, type_teams, well_formed
+from matchframe.plans.audits import file_counts
 from matchframe.session import written
 from matchframe.sources import feeds, store
 from matchframe.specs import (
@@ -78,7 +79,7 @@ def accepted_games(
         typed = with_known_teams(typed, teams)
     if stored_games is not None:
         typed = insert_if_absent(
-            typed, stored_games, [GAME_KEY, GAME_NATURAL_KEY], small_batch=small_batch
+            typed, stored_games, [GAME_KEY, GAME_NATURAL_KEY], small_batch=small_batch, span_by="season"
         )
     return first_on_all_keys(typed, [GAME_KEY, GAME_NATURAL_KEY], position)
 
@@ -131,6 +132,7 @@ def load_games(
     position: Sequence[str] = FEED_POSITION,
     unknown_teams: str = RAISE,
     small_batch: bool = False,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Append the accepted games of a feed to the store; returns them with positions.
 
@@ -139,13 +141,20 @@ def load_games(
     all well-formed records naming such a team are written to the quarantine
     table and hold no key, so the stored games are the same however a feed is
     split into loads, and a reload adds nothing.
+
+    The records read, parsed and inserted are counted per feed file on the way and
+    kept in the store (``store.read_file_counts``). They are kept just before the games are
+    appended, so if the load dies in between, its replay makes them true. ``files`` (feed_file)
+    lists the landed files, for those without any record.
     """
     if unknown_teams not in (RAISE, QUARANTINE):
         raise ValueError(f"unknown_teams must be {RAISE!r} or {QUARANTINE!r}")
     stored = store.table_scan(spark, location, "games")
     teams = store.table_scan(spark, location, "teams")
     # Typing is the costly step, and the typed records are read several times.
-    typed = written(typed_games(game_records, position), "typed-games")
+    records = type_games(game_records, position).select(*position, *GAME_COLUMNS, "reject_reason")
+    records = written(records, "typed-games")
+    typed = well_formed(records, position, GAME_COLUMNS)
     if unknown_teams == RAISE:
         accepted = accepted_games(typed, stored, position, small_batch=small_batch)
         raise_on_unknown_teams(accepted, teams)
@@ -157,6 +166,7 @@ def load_games(
             *[F.col(p).alias(q) for p, q in zip(position, FEED_POSITION)], "game_id", "role", "team_id"
         )
         store.quarantine_append(set_aside, location, "unknown_team_games", [*FEED_POSITION, "role"])
+    store.record_file_counts(file_counts(records, accepted, position, files), location)
     store.validated_append(accepted, location, "games")
     return accepted
 

@@ -24,6 +24,10 @@ SORT_BY: dict[str, list[str]] = {
 }
 
 
+# What each games load counted per feed file.
+FILE_COUNTS = "feed_file string, records_read long, records_parsed long, records_inserted long"
+
+
 def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}"
 
@@ -70,6 +74,9 @@ def table_reset(spark: SparkSession, location: str) -> None:
         # A session may overwrite only the partitions that are written, which are none here.
         writer = _writer(_empty(spark, table), table, "overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(table_path(location, table))
+    counts = table_path(location, "file_counts")
+    if exists(spark, counts):
+        spark.createDataFrame([], FILE_COUNTS).write.mode("overwrite").parquet(counts)
 
 
 def table_scan(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -104,17 +111,30 @@ def validated_append(df: DataFrame, location: str, table: str) -> None:
     )
 
 
+def _append_once(df: DataFrame, path: str, key: list[str]) -> None:
+    """Append the rows of ``df`` whose ``key`` the table at ``path`` doesn't hold yet."""
+    spark = df.sparkSession
+    if exists(spark, path):
+        df = df.join(spark.read.parquet(path).select(*key), list(key), "left_anti")
+    df.write.mode("append").parquet(path)
+
+
 def quarantine_append(df: DataFrame, location: str, name: str, key: list[str]) -> None:
     """Append set-aside records to the quarantine table ``name``, once per ``key``.
 
     Records already quarantined under the same key (a reload of the same
     feed) are not appended again.
     """
-    path = f"{location.rstrip('/')}/quarantine/{name}"
-    spark = df.sparkSession
-    if exists(spark, path):
-        df = df.join(spark.read.parquet(path).select(*key), list(key), "left_anti")
-    df.write.mode("append").parquet(path)
+    _append_once(df, f"{location.rstrip('/')}/quarantine/{name}", key)
+
+
+def record_file_counts(counts: DataFrame, location: str) -> None:
+    """Keep what a games load counted per feed file; a file is counted at its first load only."""
+    _append_once(counts, table_path(location, "file_counts"), ["feed_file"])
+
+
+def read_file_counts(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema(FILE_COUNTS).parquet(table_path(location, "file_counts"))
 
 
 def read_quarantine(spark: SparkSession, location: str, name: str) -> DataFrame:

@@ -92,6 +92,7 @@ def incremental_game_load(
             DROP_POSITION,
             unknown_teams=unknown_teams,
             small_batch=True,
+            files=batch.select("feed_file"),
         )
 
     writer = landed_lines(spark, landing, files_per_trigger).writeStream.foreachBatch(load_batch)

@@ -87,3 +87,35 @@ def test_one_visiting_team_is_found_without_reading_all_row_groups(spark, scratc
     assert len(visits.collect()) == 50
     scan = visits._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() < 10_000
+
+
+def test_an_old_game_among_new_ones_does_not_widen_the_scan_of_stored_keys(spark, scratch):
+    from matchframe.operators import constraints
+    from matchframe.operators.constraints import insert_if_absent
+
+    # Ids and dates rise with the seasons 2000 to 2019.
+    rows = spark.range(40_000).selectExpr(
+        "id AS game_id", "cast(date_add(DATE'2000-01-01', cast(id * 365 / 2000 AS int)) AS string) AS game_date",
+        "2000 + cast(id / 2000 AS long) AS season", "id % 30 AS home_team_id", "(id + 1) % 30 AS visitor_team_id",
+        "1L AS pts_home", "2L AS pts_away", "0L AS home_team_wins",
+    )
+    store.clustered_write(rows, f"{scratch}/games")
+    games = store.read_games(spark, f"{scratch}/games")
+    known = rows.where("game_id IN (3, 39990)")
+    new = known.selectExpr("game_id + 100000 AS game_id", "game_date", "season", "29L AS home_team_id", "29L AS visitor_team_id",
+                           "pts_home", "pts_away", "home_team_wins")
+    batch = spark.createDataFrame(known.union(new).collect(), known.schema)
+    keys = [["game_id"], ["game_date", "home_team_id", "visitor_team_id"]]
+
+    def stored_rows_in_range(**how):
+        """Stored rows that pass the filters on the scan."""
+        found = []
+        for column, within in zip(["game_id", "game_date"], constraints._within_spans(batch.where("game_id < 50000"), ["game_id", "game_date"], **how)):
+            found.append(games.where(within).select(column).count())
+        return found
+
+    assert max(stored_rows_in_range(span_by="season")) < 20 < 39_000 < min(stored_rows_in_range(span_by=None))
+    plan = _plan(insert_if_absent(batch, games, keys, small_batch=True, span_by="season"))
+    assert "PushedFilters: [Or(" in plan
+    kept = insert_if_absent(batch, games, keys, small_batch=True, span_by="season")
+    assert sorted(r["game_id"] for r in kept.collect()) == [100_003, 139_990]

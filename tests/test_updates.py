@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from matchframe import jobs
 from matchframe.plans import audits, loads, reports
@@ -194,3 +195,28 @@ def test_stream_fails_on_a_file_without_a_needed_header(spark, scratch):
         f.write("GAME_ID,SEASON\n1,2019\n")
     with pytest.raises(Exception, match="lacks the headers"):
         files.incremental_game_load(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/c")
+
+
+def test_a_load_counts_its_files_once(spark, scratch):
+    store.table_create(spark, scratch)
+    teams = [(team, "AAA", "Ants", "Acity", None, None) for team in (1, 2)]
+    store.validated_append(spark.createDataFrame(teams, TEAMS_SCHEMA), scratch, "teams")
+    # Made-up files: a repeated game, a malformed one, one with a bad flag, one of an unknown team, and a file with a header alone.
+    header = ",".join(GAME_FEED_HEADERS)
+    text = [("a", 1, header), ("a", 2, "1,d,2019,1,2,5,4,1"), ("a", 3, "1,d,2019,1,2,5,4,1"), ("a", 4, "x,d,2019,1,2,5,4,1"),
+            ("a", 5, "2,e,2019,1,2,5,4,7"), ("a", 6, "3,f,2019,1,9,5,4,1"), ("b", 1, header), ("c", 1, header), ("c", 2, "4,g,2019,2,1,5,4,1")]
+    landed = lines(spark, text)
+
+    def load(only):
+        part = landed.where(F.col("feed_file").isin(only))
+        records = feeds.parse_lines(part, GAME_FEED_HEADERS, DROP_POSITION)
+        loads.load_games(spark, records, scratch, DROP_POSITION, unknown_teams="quarantine", files=part)
+
+    load(["a", "b"])
+    load(["a", "b", "c"])
+    load(["c"])
+    counts = sorted(tuple(r) for r in store.read_file_counts(spark, scratch).collect())
+    assert counts == [("a", 5, 4, 1), ("b", 0, 0, 0), ("c", 1, 1, 1)]
+    assert store.table_scan(spark, scratch, "games").count() == 2
+    store.table_reset(spark, scratch)
+    assert store.read_file_counts(spark, scratch).count() == 0
