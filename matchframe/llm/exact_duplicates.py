@@ -17,6 +17,8 @@ from matchframe.llm.rows import located, without
 from matchframe.session import fresh_dir, written
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Memory that all state stores of an executor share; the rest of the index is on its disk.
+STATE_MEMORY_MB = 200
 
 
 def normalised(text: Column) -> Column:
@@ -46,6 +48,8 @@ def best_by_digest(landing: str, template: DataFrame, bytes_per_batch: int = 100
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     # Each partition has a store of its own; without this, every one reserves megabytes of disk.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", STATE_MEMORY_MB)
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     kept_in = kept_in or fresh_dir(spark, "digest-index")
     out = f"{kept_in}/entries"
@@ -103,10 +107,11 @@ def _groups(rows: DataFrame, digest) -> DataFrame:
     prints = spark.read.schema(prints.schema).parquet(landing)
     groups = written(best_by_digest(landing, prints), "groups")
 
-    hits = groups.where("group_size > 1").select("digest")
-    texts = rows.select(digest(text).alias("digest"), text.alias("text"), "file", "position").join(hits, "digest")
-    # Grouped before any join, so each task passes on a text once, however many copies it met.
-    ends = rows.select(digest(text).alias("digest"), text.alias("text")).groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    # Texts are fetched by their places, which are all different, so the copies of one text come in many tasks,
+    # and each passes it on once.
+    places = prints.join(groups.where("group_size > 1"), "digest").select("digest", "rank.file", "rank.position")
+    texts = rows.select(text.alias("text"), "file", "position").join(written(places, "hits"), ["file", "position"])
+    ends = texts.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b"))
     clashes = written(ends.where("a <> b").select("digest"), "clashes")
     found = prints.join(groups, "digest")
     if not clashes.isEmpty():
