@@ -28,8 +28,8 @@ SAFE_BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
 BEFORE_SPACE = re.compile(r" (?!\S)")
 #: Marks that never share a token with the letter before them.
 MARKS = ".,!?#*&$%"
-#: Pieces that a worker remembers between batches, about 200 MB of them.
-REMEMBERED = 1_000_000
+#: Pieces that a worker remembers between batches, about 50 MB of them.
+REMEMBERED = 300_000
 #: Pieces that are looked up at a time.
 GROUP = 300_000
 BATCH_BYTES = 1 << 18
