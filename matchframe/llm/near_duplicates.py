@@ -81,7 +81,8 @@ def fingerprint_links(classes: DataFrame, max_distance: int = 2) -> DataFrame:
         "fingerprint", "bit", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("variant")
     )
     shared = variants.groupBy("bit", "variant").agg(F.count("*").alias("members")).where("members > 1")
-    index = written(variants.join(shared, ["bit", "variant"]), "variants")
+    # Spark takes the variants to be as few as the fingerprints and would broadcast them.
+    index = written(variants.join(shared.hint("merge"), ["bit", "variant"]), "variants")
 
     few = index.where(F.col("members") <= CROWD)
     differing = F.bit_count(F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matchframe.llm import exact_duplicates, near_duplicates
 from matchframe.llm.components import connected_components
+from matchframe.session import written
 
 SCHEMA = "doc_id long, text string, kept string, file string, root string"
 
@@ -117,3 +118,15 @@ def test_rows_that_a_frame_repeats_are_duplicates(spark, scratch):
     for repeated in (stored.select("*", F.explode(F.array(F.lit(1), F.lit(2))).alias("copy")).drop("copy"), stored.union(stored)):
         for drop in (exact_duplicates.drop_exact_duplicates, near_duplicates.drop_near_duplicates):
             assert sorted(row["doc_id"] for row in drop(repeated).collect()) == [1, 2]
+
+
+def test_shared_variants_are_not_broadcast(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return written(df, label)
+
+    monkeypatch.setattr(near_duplicates, "written", noted)
+    near_duplicates.fingerprint_links(written(spark.range(9).toDF("fingerprint"), "prints"))
+    assert "SortMergeJoin" in plans["variants"] and "Broadcast" not in plans["variants"]
