@@ -117,7 +117,7 @@ def _through_midpoints(classes: DataFrame, max_distance: int) -> DataFrame:
     reached = reached.select("fingerprint", "bit", "point")
     least = reached.groupBy("bit", "point").agg(F.min("fingerprint").alias("least"), F.count("*").alias("n"))
     return (
-        reached.join(least.where("n > 1"), ["bit", "point"])
+        reached.join(least.where("n > 1").hint("merge"), ["bit", "point"])
         .where("fingerprint > least")
         .select(F.col("fingerprint").alias("a"), F.col("least").alias("b"))
         .distinct()

@@ -130,3 +130,10 @@ def test_shared_variants_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "written", noted)
     near_duplicates.fingerprint_links(written(spark.range(9).toDF("fingerprint"), "prints"))
     assert "SortMergeJoin" in plans["variants"] and "Broadcast" not in plans["variants"]
+
+
+@pytest.mark.parametrize("distance", [1, 2])
+def test_midpoints_are_not_broadcast(spark, distance):
+    links = near_duplicates._through_midpoints(written(spark.range(9).toDF("fingerprint"), "prints"), distance)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
