@@ -27,9 +27,9 @@ from matchframe.sources import feeds, store
 from matchframe.specs import DROP_POSITION, GAME_FEED_HEADERS, GAMES_SCHEMA
 
 
-# Files per micro-batch: each batch pays one games load (a few jobs and a
-# scan of the stored keys), so batches take several files at once.
-FILES_PER_TRIGGER = 10
+# Bytes of files per micro-batch. Each batch pays one games load (a few dozen jobs and a scan of
+# the stored keys), so small files are taken together, however many have landed.
+BYTES_PER_TRIGGER = 1 << 30
 
 # Columns of the reports that streams keep current.
 SEASON_REPORT = "season long, avg_combined_score double, avg_home_score double, avg_away_score double"
@@ -40,15 +40,19 @@ LEADERBOARD = (
 
 
 def landed_lines(
-    spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession, landing: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """A stream of the landed files' lines, as ``feeds.scanned_lines`` gives them.
 
     Files are taken oldest first by modification time, ``files_per_trigger`` per
-    micro-batch. A large file is read in splits by many tasks.
+    micro-batch or, by default, about ``BYTES_PER_TRIGGER``. A large file is read in splits by many tasks.
     """
     lines = spark.readStream.format("text").option("lineSep", "\n")
-    return feeds.scanned_lines(lines.option("maxFilesPerTrigger", files_per_trigger).load(landing))
+    if files_per_trigger is None:
+        lines = lines.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    else:
+        lines = lines.option("maxFilesPerTrigger", files_per_trigger)
+    return feeds.scanned_lines(lines.load(landing))
 
 
 def landed_records(batch: DataFrame, strict: bool) -> DataFrame:
@@ -72,7 +76,7 @@ def incremental_game_load(
     landing: str,
     location: str,
     checkpoint: str,
-    files_per_trigger: int = FILES_PER_TRIGGER,
+    files_per_trigger: int | None = None,
     unknown_teams: str = loads.RAISE,
 ) -> DataFrame:
     """Load the landed game files into the store's games table, batch by batch.
@@ -105,7 +109,7 @@ def stream_game_rejects(
     landing: str,
     location: str,
     checkpoint: str,
-    files_per_trigger: int = FILES_PER_TRIGGER,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append the malformed records of the landed files to the store's ``game_rejects`` quarantine.
 

@@ -220,3 +220,13 @@ def test_a_load_counts_its_files_once(spark, scratch):
     assert store.table_scan(spark, scratch, "games").count() == 2
     store.table_reset(spark, scratch)
     assert store.read_file_counts(spark, scratch).count() == 0
+
+
+def test_small_files_are_streamed_together(spark, scratch):
+    os.mkdir(f"{scratch}/landing")
+    for i in range(25):
+        with open(f"{scratch}/landing/{i}.csv", "w") as f:
+            f.write(",".join(GAME_FEED_HEADERS) + f"\nx{i},d,2019,1,2,5,4,1\n")
+    rejects = files.stream_game_rejects(spark, f"{scratch}/landing", scratch, f"{scratch}/checkpoint")
+    assert sorted(r["GAME_ID"] for r in rejects.collect()) == sorted(f"x{i}" for i in range(25))
+    assert [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()] == ["0"]
