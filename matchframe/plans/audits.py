@@ -89,9 +89,9 @@ def file_counts(
     """
     line = position[1]
     parsed = F.col("reject_reason").isNull() | (F.col("reject_reason") == F.lit("bad_win_flag"))
-    counts = typed.groupBy("feed_file").agg(
-        F.count_distinct(line).alias("records_read"),
-        F.count_distinct(F.when(parsed, F.col(line))).alias("records_parsed"),
+    once = typed.where(F.col(line).isNotNull()).groupBy("feed_file", line).agg(F.max(parsed).alias("parsed"))
+    counts = once.groupBy("feed_file").agg(
+        F.count(F.lit(1)).alias("records_read"), F.count_if("parsed").alias("records_parsed")
     )
     inserted = accepted.groupBy("feed_file").agg(F.count(F.lit(1)).alias("records_inserted"))
     if files is not None:
