@@ -14,6 +14,8 @@ splits a skewed join key across tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +28,9 @@ POS = "_pos"
 # Ranges of stored keys that a small batch is compared with, at most.
 MOST_SPANS = 100
 
+# Repeated keys that are broadcast. More are hashed in parts, one for each task.
+MOST_BROADCAST = 500_000
+
 # Contested rows that one task settles in order. More are first reduced in distributed rounds.
 IN_ORDER = 500_000
 
@@ -110,12 +115,13 @@ def first_on_all_keys(
     rejected row reserves no key. Given (id, natural key) arrivals
     (1,A) (2,A) (2,B) (1,C) (3,C) it accepts the 1st, 3rd and 5th.
 
-    Plan. The rows are written once to the shared folder. A count per key, which
-    reads only that key's columns and aggregates map-side, finds the key values that
-    occur more than once. A row without such a value conflicts with nothing and is
+    Plan. The rows are written once to the shared folder. A count per hash of a key, which
+    reads only that key's columns and aggregates map-side, finds the keys that
+    occur more than once. A row without such a key conflicts with nothing and is
     accepted as it is; that is nearly all of a real feed, and it is never shuffled
-    while the repeated values are few enough to broadcast. Only the contested rest
-    is resolved: while it has more than ``IN_ORDER`` rows, in rounds that accept the rows earliest on
+    while the repeated keys are few enough to broadcast, and never sorted. Which rows are
+    contested is written too, as the result is read several times. Keys that only share a hash
+    are told apart with the contested rest, which is resolved: while it has more than ``IN_ORDER`` rows, in rounds that accept the rows earliest on
     every key and remove those sharing a key with them; then one task goes through what is left in
     order. So a long chain of conflicts takes no more jobs than a short one.
 
@@ -126,13 +132,17 @@ def first_on_all_keys(
     rows = written(df, "arrivals")
     marked = rows
     for i, key in enumerate(keys):
-        again = rows.groupBy(*key).count().filter(F.col("count") > 1).select(*key)
-        again = written(again, "repeated-keys").withColumn(f"_again{i}", F.lit(True))
-        marked = marked.join(again, key, "left")
+        filled = reduce(and_, [F.col(c).isNotNull() for c in key])
+        hashed = F.when(filled, F.xxhash64(*key)).alias("_hash")
+        again = rows.select(hashed).where("_hash is not null").groupBy("_hash").count().where("count > 1")
+        again = written(again.select("_hash"), "repeated-keys").withColumn(f"_again{i}", F.lit(True))
+        again = again.hint("broadcast" if again.count() <= MOST_BROADCAST else "shuffle_hash")
+        marked = marked.select("*", hashed).join(again, "_hash", "left").drop("_hash")
     contested_row = F.coalesce(*[F.col(f"_again{i}") for i in range(len(keys))], F.lit(False))
+    marked = written(marked.select(*df.columns, contested_row.alias("_contested")), "marked")
 
-    accepted = marked.filter(~contested_row).select(*df.columns)
-    left = written(marked.filter(contested_row).select(*df.columns), "contested")
+    accepted = marked.filter("not _contested").select(*df.columns)
+    left = marked.filter("_contested").select(*df.columns)
     if left.count() > IN_ORDER:
         left = written(left.dropDuplicates(list(order)).withColumn(POS, _pos(order)), "contested")
         while left.count() > IN_ORDER:

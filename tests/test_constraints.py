@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from matchframe.operators import constraints
+from matchframe.session import written
 
 SCHEMA = "feed_file string, feed_line bigint, game_id bigint, nk string"
 POS = ["feed_file", "feed_line"]
@@ -111,3 +112,17 @@ def test_long_chain_of_conflicts(spark, monkeypatch, in_order, length):
     df = spark.createDataFrame(random.Random(1).sample(rows, length) + rows[:3], "place long, one long, other long")
     found = constraints.first_on_all_keys(df, [["one"], ["other"]], ["place"])
     assert sorted(row["place"] for row in found.collect()) == expected
+
+
+def test_many_repeated_keys_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(constraints, "MOST_BROADCAST", 2)
+    plans = {}
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return written(df, label)
+
+    monkeypatch.setattr(constraints, "written", noted)
+    arrivals = [(i // 2, f"nk{i // 3}") for i in range(60)]
+    assert _accept(spark, arrivals) == sequential(arrivals)
+    assert plans["marked"].count("ShuffledHashJoin") == 2 and "Broadcast" not in plans["marked"]
