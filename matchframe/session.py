@@ -35,12 +35,22 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/matchframe-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
+def written(df: DataFrame, label: str, **options: str) -> DataFrame:
     """``df`` written as Parquet under the shared folder and read back.
 
     Cuts the lineage so that later steps and lost executors never repeat the work
-    behind ``df``, and gives the optimizer the real size of the result.
+    behind ``df``, and gives the optimizer the real size of the result. ``options`` are those of the Parquet writer.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Rows that one task of a large shuffle takes, about.
+ROWS_A_TASK = 2_000_000
+
+
+def tasks_for(rows: int, spark: SparkSession) -> list[int]:
+    """The number of tasks to give to ``repartition`` for so many rows; empty if the session's own number is enough."""
+    tasks = -(-rows // ROWS_A_TASK)
+    return [tasks] if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else []

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchframe.session import tasks_for
 from matchframe.specs import GAME_COLUMNS, GAMES_SCHEMA, TEAM_COLUMNS, TEAMS_SCHEMA
 
 TABLES: dict[str, StructType] = {"teams": TEAMS_SCHEMA, "games": GAMES_SCHEMA}
@@ -90,12 +91,13 @@ def clustered(df: DataFrame, table: str) -> DataFrame:
 
     Range partitioning on the sort columns (sampled, so balanced however the
     keys are skewed) gives each task a contiguous slice of seasons and dates;
-    sorting within the task orders the files' row groups. No partition count
-    is fixed, so adaptive execution coalesces the slices of a small batch
-    instead of writing many tiny files.
+    sorting within the task orders the files' row groups. A partition count is given
+    only for very many rows, to bound what a task sorts; otherwise adaptive execution coalesces
+    the slices of a small batch instead of writing many tiny files.
     """
     sort_by = SORT_BY[table]
-    return df.repartitionByRange(*[F.col(c) for c in sort_by]).sortWithinPartitions(*sort_by)
+    tasks = tasks_for(df.count(), df.sparkSession)
+    return df.repartitionByRange(*tasks, *[F.col(c) for c in sort_by]).sortWithinPartitions(*sort_by)
 
 
 def validated_append(df: DataFrame, location: str, table: str) -> None:
