@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.casts import date_prefix, optional_int, strict_int, truncated_int
+from matchframe.session import tasks_for
 from matchframe.specs import GAME_COLUMNS, GAME_FEED_HEADERS, TEAM_COLUMNS, TEAM_FEED_HEADERS
 
 
@@ -135,9 +136,14 @@ def project_teams(team_feed: DataFrame, position: Sequence[str]) -> DataFrame:
 
 
 def project_games(game_feed: DataFrame, position: Sequence[str]) -> DataFrame:
-    """Typed game records that pass the games load's rules, one row per position."""
-    typed = type_games(game_feed, position)
-    return well_formed(typed, position, GAME_COLUMNS).distinct()
+    """Typed game records that pass the games load's rules, one row per position.
+
+    Copies meet by position, in more tasks the more records there are, so that none holds too many.
+    """
+    games = well_formed(type_games(game_feed, position), position, GAME_COLUMNS)
+    if tasks := tasks_for(game_feed.count(), game_feed.sparkSession):
+        games = games.repartition(*tasks, *position)
+    return games.distinct()
 
 
 def team_rejects(team_feed: DataFrame, position: Sequence[str]) -> DataFrame:

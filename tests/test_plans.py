@@ -2,8 +2,10 @@
 
 import pytest
 
-from matchframe import jobs
+from matchframe import jobs, session
+from matchframe.operators.records import project_games
 from matchframe.sources import store
+from matchframe.specs import GAME_COLUMNS, GAME_FEED_HEADERS
 
 
 def _plan(df):
@@ -119,3 +121,12 @@ def test_an_old_game_among_new_ones_does_not_widen_the_scan_of_stored_keys(spark
     assert "PushedFilters: [Or(" in plan
     kept = insert_if_absent(batch, games, keys, small_batch=True, span_by="season")
     assert sorted(r["game_id"] for r in kept.collect()) == [100_003, 139_990]
+
+
+def test_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_A_TASK", 3)
+    rows = [("f", i, "1", f"2020-{i}", "2019", "1", "2", "5", "4", "1") for i in range(40)]
+    feed = spark.createDataFrame(rows * 2, ["feed_file", "feed_line", *GAME_FEED_HEADERS])
+    games = project_games(feed, ["feed_file", "feed_line"])
+    assert games.count() == 40 and games.rdd.getNumPartitions() == 27
+    assert store.clustered(games.select(*GAME_COLUMNS), "games").rdd.getNumPartitions() == 14
