@@ -142,7 +142,7 @@ def mixed_amounts(docs: DataFrame, seed: int = 7, shards: int = 16, **options) -
     sizes = rows.select("row.doc_id", "row.source", word_count(F.col("row.text")).alias("size"), "file", "position")
     sizes = written(sizes, "sizes")
     blocks = mixture_blocks(sizes, seed=seed, shards=shards, **options)
-    mixed = written(_dealt(rows, sizes.count(), blocks, seed, shards), "mixed")
+    mixed = written(_dealt(rows, sizes.count(), blocks, seed, shards), "mixed", compression="zstd")
     copies = mixed.groupBy("file", "position").agg(F.collect_list("shard").alias("shards"))
     sources = blocks.select(F.col("source").alias("of"), "source_size", "target").distinct()
     found = sizes.join(copies, ["file", "position"], "left").join(sources, F.col("source").eqNullSafe(F.col("of")))
