@@ -28,9 +28,14 @@ POS = "_pos"
 # Ranges of stored keys that a small batch is compared with, at most.
 MOST_SPANS = 100
 
-# Repeated keys that are broadcast. More are hashed in parts, one for each task.
+# Repeated keys that are broadcast. More are hashed in parts, one for each task, and only rows that may
+# have one are looked at.
 MOST_BROADCAST = 500_000
 
+# Places for each repeated key among which its hash marks one. Of the rows without a repeated key, one
+# in so many is looked at in vain.
+PLACES_A_KEY = 16
+
 # Contested rows that one task settles in order. More are first reduced in distributed rounds.
 IN_ORDER = 500_000
 
@@ -104,6 +109,24 @@ def _settled_in_order(rows: DataFrame, keys: Sequence[Sequence[str]], order: Seq
     return rows.coalesce(1).sortWithinPartitions(*order).mapInArrow(accept, rows.schema)
 
 
+def _with_suspects(rows: DataFrame, repeated: Sequence[tuple[Column, DataFrame, int]]) -> DataFrame:
+    """``rows`` with ``_suspect``, which is false only where no key is among the repeated ones.
+
+    ``repeated`` has for each key its hash, the table of repeated hashes and their number. Each of them
+    marks one bit; 64 bits make a row of a table that is small enough to broadcast, so ``rows`` are not shuffled.
+    """
+    suspect = F.lit(False)
+    out = rows
+    for i, (hashed, again, number) in enumerate(repeated):
+        place = F.pmod("_hash", F.lit(max(number, 1) * PLACES_A_KEY)).alias("_place")
+        word, bit = F.expr("_place div 64"), F.expr("shiftleft(1L, cast(_place % 64 as int))")
+        marks = again.select(place).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias(f"_marks{i}"))
+        out = out.select("*", hashed).select("*", place).select("*", word.alias("_word"), bit.alias(f"_bit{i}"))
+        out = out.drop("_hash", "_place").join(F.broadcast(marks), "_word", "left").drop("_word")
+        suspect = suspect | F.coalesce(F.col(f"_marks{i}").bitwiseAND(F.col(f"_bit{i}")) != 0, F.lit(False))
+    return out.select(*rows.columns, suspect.alias("_suspect"))
+
+
 def first_on_all_keys(
     df: DataFrame,
     keys: Sequence[Sequence[str]],
@@ -118,8 +141,9 @@ def first_on_all_keys(
     Plan. The rows are written once to the shared folder. A count per hash of a key, which
     reads only that key's columns and aggregates map-side, finds the keys that
     occur more than once. A row without such a key conflicts with nothing and is
-    accepted as it is; that is nearly all of a real feed, and it is never shuffled
-    while the repeated keys are few enough to broadcast, and never sorted. Which rows are
+    accepted as it is; that is nearly all of a real feed, and it is never sorted. Nor is it
+    shuffled: repeated keys are broadcast while they are few, and otherwise a small table of marks tells
+    which rows may have one (``_with_suspects``), so that only those are shuffled. Which rows are
     contested is written too, as the result is read several times. Keys that only share a hash
     are told apart with the contested rest, which is resolved: while it has more than ``IN_ORDER`` rows, in rounds that accept the rows earliest on
     every key and remove those sharing a key with them; then one task goes through what is left in
@@ -130,18 +154,28 @@ def first_on_all_keys(
     """
     keys = [list(k) for k in keys]
     rows = written(df, "arrivals")
-    marked = rows
-    for i, key in enumerate(keys):
+    repeated = []
+    for key in keys:
         filled = reduce(and_, [F.col(c).isNotNull() for c in key])
         hashed = F.when(filled, F.xxhash64(*key)).alias("_hash")
         again = rows.select(hashed).where("_hash is not null").groupBy("_hash").count().where("count > 1")
-        again = written(again.select("_hash"), "repeated-keys").withColumn(f"_again{i}", F.lit(True))
-        again = again.hint("broadcast" if again.count() <= MOST_BROADCAST else "shuffle_hash")
+        again = written(again.select("_hash"), "repeated-keys")
+        repeated.append((hashed, again, again.count()))
+    accepted = None
+    if any(number > MOST_BROADCAST for _, _, number in repeated):
+        rows = written(_with_suspects(rows, repeated), "suspects")
+        accepted = rows.where("not _suspect").select(*df.columns)
+        rows = rows.where("_suspect").select(*df.columns)
+    marked = rows
+    for i, (hashed, again, number) in enumerate(repeated):
+        again = again.withColumn(f"_again{i}", F.lit(True))
+        again = again.hint("broadcast" if number <= MOST_BROADCAST else "shuffle_hash")
         marked = marked.select("*", hashed).join(again, "_hash", "left").drop("_hash")
     contested_row = F.coalesce(*[F.col(f"_again{i}") for i in range(len(keys))], F.lit(False))
     marked = written(marked.select(*df.columns, contested_row.alias("_contested")), "marked")
 
-    accepted = marked.filter("not _contested").select(*df.columns)
+    alone = marked.filter("not _contested").select(*df.columns)
+    accepted = accepted.unionByName(alone) if accepted else alone
     left = marked.filter("_contested").select(*df.columns)
     if left.count() > IN_ORDER:
         left = written(left.dropDuplicates(list(order)).withColumn(POS, _pos(order)), "contested")

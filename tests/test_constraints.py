@@ -126,3 +126,19 @@ def test_many_repeated_keys_are_not_broadcast(spark, monkeypatch):
     arrivals = [(i // 2, f"nk{i // 3}") for i in range(60)]
     assert _accept(spark, arrivals) == sequential(arrivals)
     assert plans["marked"].count("ShuffledHashJoin") == 2 and "Broadcast" not in plans["marked"]
+
+
+def test_rows_without_a_repeated_key_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(constraints, "MOST_BROADCAST", 2)
+    looked_at = []
+
+    def noted(df, label):
+        out = written(df, label)
+        if label == "marked":
+            looked_at.append(out.count())
+        return out
+
+    monkeypatch.setattr(constraints, "written", noted)
+    arrivals = [(i // 2 if i < 40 else i, f"nk{i // 3 if i < 60 else i}") for i in range(2000)]
+    assert _accept(spark, arrivals) == sequential(arrivals)
+    assert 60 <= looked_at[0] < 600
