@@ -76,6 +76,18 @@ def file_metrics(
     return file_counts(type_games(records, position), accepted, position, files)
 
 
+def seen_lines(typed: DataFrame, line: str) -> DataFrame:
+    """Which lines of each feed file were ``read`` and ``parsed``: one bit for each, 64 lines a row.
+
+    Lines landed twice set the same bit, so they are counted exactly without a row for every record.
+    """
+    parsed = F.col("reject_reason").isNull() | (F.col("reject_reason") == F.lit("bad_win_flag"))
+    bit = F.expr(f"shiftleft(1L, cast({line} & 63 as int))")
+    return typed.where(F.col(line).isNotNull()).groupBy("feed_file", F.shiftright(line, 6).alias("lines")).agg(
+        F.bit_or(bit).alias("read"), F.bit_or(F.when(parsed, bit).otherwise(0)).alias("parsed")
+    )
+
+
 def file_counts(
     typed: DataFrame, accepted: DataFrame, position: Sequence[str], files: DataFrame | None = None
 ) -> DataFrame:
@@ -88,10 +100,9 @@ def file_counts(
     the landed files, so that those without any record get a row of zeros.
     """
     line = position[1]
-    parsed = F.col("reject_reason").isNull() | (F.col("reject_reason") == F.lit("bad_win_flag"))
-    once = typed.where(F.col(line).isNotNull()).groupBy("feed_file", line).agg(F.max(parsed).alias("parsed"))
-    counts = once.groupBy("feed_file").agg(
-        F.count(F.lit(1)).alias("records_read"), F.count_if("parsed").alias("records_parsed")
+    lines = seen_lines(typed, line)
+    counts = lines.groupBy("feed_file").agg(
+        F.sum(F.bit_count("read")).alias("records_read"), F.sum(F.bit_count("parsed")).alias("records_parsed")
     )
     inserted = accepted.groupBy("feed_file").agg(F.count(F.lit(1)).alias("records_inserted"))
     if files is not None:

@@ -150,6 +150,17 @@ def test_metrics_of_a_file_without_records(spark):
     assert got == [("g.csv", 2, 1, 1), ("h.csv", 0, 0, 0)]
 
 
+def test_lines_are_counted_without_a_row_for_each(spark):
+    reasons = {0: None, 1: "bad_win_flag", 2: "malformed_number"}
+    rows = [("g.csv", i, reasons[i % 3]) for i in range(2, 1002)] + [("g.csv", 64, "bad_win_flag"), ("h.csv", 2, "missing_field")]
+    typed = spark.createDataFrame(rows * 2, "feed_file string, feed_line long, reject_reason string")
+    assert audits.seen_lines(typed, "feed_line").count() == 17
+    accepted = typed.where("feed_line = 3").dropDuplicates()
+    counts = audits.file_counts(typed, accepted, ["feed_file", "feed_line"])
+    parsed = sum(i % 3 < 2 for i in range(2, 1002))
+    assert sorted(map(tuple, counts.collect())) == [("g.csv", 1000, parsed, 1), ("h.csv", 1, 0, 0)]
+
+
 def test_text_around_quotes_and_line_ends(spark):
     rows = [("f", 1, "A,B,C"), ("f", 2, '"a""b"cd,"x,y"z,"open\r\r')]
     found = feeds.parse_lines(lines(spark, rows), ["A", "B", "C"]).first()
