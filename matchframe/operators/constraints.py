@@ -75,7 +75,8 @@ def _earliest_on_all_keys(cand: DataFrame, keys: Sequence[Sequence[str]]) -> Dat
     """Rows (with ``_pos``) that are the earliest remaining arrival on every key."""
     out = cand
     for key in keys:
-        first = cand.groupBy(*key).agg(F.min(POS).alias("_first"))
+        # Spark goes by the compressed size of the rows, and would broadcast very many of them.
+        first = cand.groupBy(*key).agg(F.min(POS).alias("_first")).hint("shuffle_hash")
         # A NULL in a key matches nothing, so it holds nobody back.
         out = out.join(first, [*key], "left").filter(F.col("_first").isNull() | (F.col(POS) == F.col("_first")))
         out = out.drop("_first")
@@ -85,7 +86,7 @@ def _earliest_on_all_keys(cand: DataFrame, keys: Sequence[Sequence[str]]) -> Dat
 def _remove_conflicts(cand: DataFrame, accepted: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     out = cand
     for key in keys:
-        out = out.join(accepted.select(*key), list(key), "left_anti")
+        out = out.join(accepted.select(*key).hint("shuffle_hash"), list(key), "left_anti")
     return out
 
 

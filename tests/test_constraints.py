@@ -142,3 +142,18 @@ def test_rows_without_a_repeated_key_are_not_shuffled(spark, monkeypatch):
     arrivals = [(i // 2 if i < 40 else i, f"nk{i // 3 if i < 60 else i}") for i in range(2000)]
     assert _accept(spark, arrivals) == sequential(arrivals)
     assert 60 <= looked_at[0] < 600
+
+
+def test_many_contested_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(constraints, "IN_ORDER", 5)
+    plans = []
+
+    def noted(df, label):
+        if label in ("settled", "contested"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, label)
+
+    monkeypatch.setattr(constraints, "written", noted)
+    arrivals = [(i // 2, f"nk{i // 3}") for i in range(60)]
+    assert _accept(spark, arrivals) == sequential(arrivals)
+    assert any("ShuffledHashJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
