@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,11 +48,34 @@ def written(df: DataFrame, label: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def settings(spark: SparkSession, **values: object) -> Iterator[None]:
+    """Session settings that hold for a while; in their names, ``__`` stands for a dot."""
+    names = {name.replace("__", "."): value for name, value in values.items()}
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def listing_tasks(spark: SparkSession) -> dict[str, int]:
+    """For ``settings``: list very many files in a few tasks for each core, as Spark otherwise starts a task for each file."""
+    return {"spark__sql__sources__parallelPartitionDiscovery__parallelism": 4 * spark.sparkContext.defaultParallelism}
+
+
 # Rows that one task of a large shuffle takes, about.
-ROWS_A_TASK = 2_000_000
+ROWS_A_TASK = 500_000
 
 
 def tasks_for(rows: int, spark: SparkSession) -> list[int]:
-    """The number of tasks to give to ``repartition`` for so many rows; empty if the session's own number is enough."""
+    """The number of tasks to give to ``repartition`` for so many rows; empty if a task for each core is enough.
+
+    Without a number, adaptive execution joins tasks by the compressed size of their rows, which may be a small part of the
+    memory that they take.
+    """
     tasks = -(-rows // ROWS_A_TASK)
-    return [tasks] if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+    return [tasks] if tasks > spark.sparkContext.defaultParallelism else []

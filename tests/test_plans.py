@@ -5,7 +5,7 @@ import pytest
 from matchframe import jobs, session
 from matchframe.operators.records import project_games
 from matchframe.sources import store
-from matchframe.specs import GAME_COLUMNS, GAME_FEED_HEADERS
+from matchframe.specs import GAME_COLUMNS, GAME_FEED_HEADERS, GAMES_SCHEMA
 
 
 def _plan(df):
@@ -130,3 +130,13 @@ def test_more_tasks_for_more_rows(spark, monkeypatch):
     games = project_games(feed, ["feed_file", "feed_line"])
     assert games.count() == 40 and games.rdd.getNumPartitions() == 27
     assert store.clustered(games.select(*GAME_COLUMNS), "games").rdd.getNumPartitions() == 14
+
+
+def test_a_task_sorts_few_rows_however_many_partitions_a_session_allows(spark, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 5
+    monkeypatch.setattr(session, "ROWS_A_TASK", 10)
+    rows = [(i, f"2020-{i}", 2019, i, 1, 5, 4, 1) for i in range(10 * tasks)]
+    with session.settings(spark, spark__sql__shuffle__partitions=500):
+        games = spark.createDataFrame(rows, GAMES_SCHEMA)
+        assert store.clustered(games, "games").rdd.getNumPartitions() == tasks
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
