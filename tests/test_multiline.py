@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from matchframe import session
 from matchframe.sources import feeds
 
 HEADER = ["a", "b", "c"]
@@ -51,3 +52,20 @@ def test_a_quote_that_is_never_closed_fails(spark, scratch, monkeypatch):
         file.write('a,b,c\n1,"2,3\n' + "4,5,6\n" * 10)
     with pytest.raises(Exception, match="a quote opened in line 2 of open.csv is not closed"):
         feeds.csv_records(spark, scratch, HEADER).collect()
+
+
+def test_only_lines_with_quotes_are_put_in_order(spark, scratch, monkeypatch):
+    rows = {}
+
+    def written(df, label):
+        table = session.written(df, label)
+        rows[label] = table.count()
+        return table
+
+    monkeypatch.setattr(feeds, "written", written)
+    with open(f"{scratch}/notes.csv", "w") as file:
+        file.write("a,b,c\n" + "1,2,3\n" * 500 + '4,"5\n\n5",6\n' + "7,8,9\n" * 500)
+    found = feeds.csv_records(spark, scratch, HEADER)
+    assert [tuple(r) for r in found.where("a = 4").select("line_no", *HEADER).collect()] == [(502, "4", "5\n\n5", "6")]
+    assert found.count() == 1001
+    assert rows["quotes"] == 2 and rows["spans"] == 3
