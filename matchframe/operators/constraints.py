@@ -121,7 +121,7 @@ def _with_suspects(rows: DataFrame, repeated: Sequence[tuple[Column, DataFrame,
     for i, (hashed, again, number) in enumerate(repeated):
         place = F.pmod("_hash", F.lit(max(number, 1) * PLACES_A_KEY)).alias("_place")
         word, bit = F.expr("_place div 64"), F.expr("shiftleft(1L, cast(_place % 64 as int))")
-        marks = again.select(place).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias(f"_marks{i}"))
+        marks = written(again.select(place).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias(f"_marks{i}")), "marks")
         out = out.select("*", hashed).select("*", place).select("*", word.alias("_word"), bit.alias(f"_bit{i}"))
         out = out.drop("_hash", "_place").join(F.broadcast(marks), "_word", "left").drop("_word")
         suspect = suspect | F.coalesce(F.col(f"_marks{i}").bitwiseAND(F.col(f"_bit{i}")) != 0, F.lit(False))
@@ -132,6 +132,7 @@ def first_on_all_keys(
     df: DataFrame,
     keys: Sequence[Sequence[str]],
     order: Sequence[str],
+    from_table: bool = False,
 ) -> DataFrame:
     """Accept rows in arrival order unless an earlier *accepted* row shares any key.
 
@@ -139,7 +140,8 @@ def first_on_all_keys(
     rejected row reserves no key. Given (id, natural key) arrivals
     (1,A) (2,A) (2,B) (1,C) (3,C) it accepts the 1st, 3rd and 5th.
 
-    Plan. The rows are written once to the shared folder. A count per hash of a key, which
+    Plan. The rows are written once to the shared folder, unless they come ``from_table``, that is, they can be
+    read again at little cost. A count per hash of a key, which
     reads only that key's columns and aggregates map-side, finds the keys that
     occur more than once. A row without such a key conflicts with nothing and is
     accepted as it is; that is nearly all of a real feed, and it is never sorted. Nor is it
@@ -154,7 +156,7 @@ def first_on_all_keys(
     once. A NULL in a key conflicts with nothing; the first key holds none.
     """
     keys = [list(k) for k in keys]
-    rows = written(df, "arrivals")
+    rows = df if from_table else written(df, "arrivals")
     repeated = []
     for key in keys:
         filled = reduce(and_, [F.col(c).isNotNull() for c in key])
@@ -164,9 +166,9 @@ def first_on_all_keys(
         repeated.append((hashed, again, again.count()))
     accepted = None
     if any(number > MOST_BROADCAST for _, _, number in repeated):
-        rows = written(_with_suspects(rows, repeated), "suspects")
+        rows = _with_suspects(rows, repeated)
         accepted = rows.where("not _suspect").select(*df.columns)
-        rows = rows.where("_suspect").select(*df.columns)
+        rows = written(rows.where("_suspect").select(*df.columns), "suspects")
     marked = rows
     for i, (hashed, again, number) in enumerate(repeated):
         again = again.withColumn(f"_again{i}", F.lit(True))

@@ -65,6 +65,7 @@ def accepted_games(
     position: Sequence[str] = FEED_POSITION,
     small_batch: bool = False,
     teams: DataFrame | None = None,
+    from_table: bool = False,
 ) -> DataFrame:
     """The ``typed_games`` that a games load accepts, with their positions.
 
@@ -73,7 +74,8 @@ def accepted_games(
     key together. Position copies count once. ``small_batch`` narrows the
     stored keys to the batch's before the clash check (see
     ``insert_if_absent``). With ``teams``, records naming any other team are
-    left out first, so that they hold no key against a later record.
+    left out first, so that they hold no key against a later record. ``from_table`` tells that
+    ``typed`` is read from a table, so that it needn't be written again while no stored games are compared with it.
     """
     if teams is not None:
         typed = with_known_teams(typed, teams)
@@ -81,7 +83,7 @@ def accepted_games(
         typed = insert_if_absent(
             typed, stored_games, [GAME_KEY, GAME_NATURAL_KEY], small_batch=small_batch, span_by="season"
         )
-    return first_on_all_keys(typed, [GAME_KEY, GAME_NATURAL_KEY], position)
+    return first_on_all_keys(typed, [GAME_KEY, GAME_NATURAL_KEY], position, from_table=from_table and stored_games is None)
 
 
 def load_teams(
@@ -155,11 +157,12 @@ def load_games(
     records = type_games(game_records, position).select(*position, *GAME_COLUMNS, "reject_reason")
     records = written(records, "typed-games")
     typed = well_formed(records, position, GAME_COLUMNS)
+    stored = None if stored.isEmpty() else stored
     if unknown_teams == RAISE:
-        accepted = accepted_games(typed, stored, position, small_batch=small_batch)
+        accepted = accepted_games(typed, stored, position, small_batch=small_batch, from_table=True)
         raise_on_unknown_teams(accepted, teams)
     else:
-        accepted = accepted_games(typed, stored, position, small_batch=small_batch, teams=teams)
+        accepted = accepted_games(typed, stored, position, small_batch=small_batch, teams=teams, from_table=True)
         orphans = unknown_team_references(typed, teams, [*position, "game_id"])
         # The quarantine names positions as the games feed does, whatever the source.
         set_aside = orphans.select(

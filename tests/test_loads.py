@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from matchframe import catalog
+from matchframe import catalog, session
+from matchframe.operators import constraints
 from matchframe.operators.constraints import UnknownTeamError
 from matchframe.operators.records import MissingHeaderError
 from matchframe.plans import loads
@@ -179,3 +180,22 @@ def test_refresh_loads_a_folder_anew(spark, data_dir):
     assert catalog.store_location(spark, folder) == first
     catalog.refresh(spark, folder)
     assert catalog.store_location(spark, folder) != first
+
+
+def test_a_first_load_writes_its_typed_records_once(spark, scratch, monkeypatch):
+    copies = {}
+
+    def written(df, label):
+        table = session.written(df, label)
+        copies[label] = table.count()
+        return table
+
+    monkeypatch.setattr(constraints, "written", written)
+    monkeypatch.setattr(constraints, "MOST_BROADCAST", 0)
+    _store_with_teams(spark, scratch)
+    # Made-up games; the second repeats an id.
+    rows = [("2020-01-01", "1", "10", "60", "2019", "90", "80", "1"), ("2020-01-02", "1", "60", "10", "2019", "90", "80", "1")]
+    rows.append(("2020-01-03", "2", "10", "60", "2019", "90", "80", "1"))
+    loads.load_games(spark, game_feed(spark, rows), scratch)
+    assert sorted(r["game_id"] for r in store.table_scan(spark, scratch, "games").collect()) == [1, 2]
+    assert "arrivals" not in copies and copies["suspects"] == 2
