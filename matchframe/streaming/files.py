@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from matchframe.functions.expressions import round_half_away
 from matchframe.operators.records import game_rejects
 from matchframe.plans import loads
+from matchframe.session import listing_tasks, settings
 from matchframe.sources import feeds, store
 from matchframe.specs import DROP_POSITION, GAME_FEED_HEADERS, GAMES_SCHEMA
 
@@ -64,8 +65,10 @@ def landed_records(batch: DataFrame, strict: bool) -> DataFrame:
     return feeds.parse_lines(feeds.join_lines(feeds.number_lines(batch)), GAME_FEED_HEADERS, DROP_POSITION, strict=strict)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    # A stream keeps the settings that it was started with.
+    with settings(spark, **listing_tasks(spark)):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -100,7 +103,7 @@ def incremental_game_load(
         )
 
     writer = landed_lines(spark, landing, files_per_trigger).writeStream.foreachBatch(load_batch)
-    _run(writer, checkpoint)
+    _run(spark, writer, checkpoint)
     return store.table_scan(spark, location, "games")
 
 
@@ -122,7 +125,7 @@ def stream_game_rejects(
         rejects = game_rejects(landed_records(batch, strict=False), DROP_POSITION).select(*columns)
         store.quarantine_append(rejects, location, "game_rejects", DROP_POSITION)
 
-    _run(landed_lines(spark, landing, files_per_trigger).writeStream.foreachBatch(set_aside), checkpoint)
+    _run(spark, landed_lines(spark, landing, files_per_trigger).writeStream.foreachBatch(set_aside), checkpoint)
     if not store.exists(spark, f"{location}/quarantine/game_rejects"):
         return spark.createDataFrame([], "feed_file string, line_no long, GAME_ID string, reason string")
     return store.read_quarantine(spark, location, "game_rejects")
@@ -186,7 +189,7 @@ def season_scoring_stream(
             batch_id,
         )
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(spark, agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     return latest_report(spark, result, SEASON_REPORT).orderBy("season")
 
 
@@ -232,7 +235,7 @@ def home_advantage_stream(
         )
         _publish(board, result, batch_id)
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(spark, agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     return (
         latest_report(spark, result, LEADERBOARD)
         .orderBy(*rank)

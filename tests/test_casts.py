@@ -29,6 +29,14 @@ def test_strict_int(spark):
     assert got == dict(STRICT)
 
 
+def test_plain_numbers_need_no_pattern(spark, monkeypatch):
+    for pattern in ("STRICT_INT_PATTERN", "DECIMAL_PATTERN"):
+        monkeypatch.setattr(casts, pattern, "matches nothing")
+    assert _eval(spark, ["-12", "007"], casts.strict_int) == {"-12": -12, "007": 7}
+    assert _eval(spark, ["99.9", "1e2", "0x1p3"], casts.truncated_int) == {"99.9": 99, "1e2": 100, "0x1p3": None}
+    assert _eval(spark, ["7\t", "7\x7f", "7\n"], casts.strict_int) == {"7\t": None, "7\x7f": None, "7\n": None}
+
+
 def test_optional_int_empty_and_null(spark):
     df = spark.createDataFrame([("",), (None,), (" ",), ("17000.0",), ("n/a",), ("0",), (" 18000 ",)], "raw string")
     got = {
