@@ -31,7 +31,7 @@ MARKS = ".,!?#*&$%"
 #: Pieces that a worker remembers between batches, about 50 MB of them.
 REMEMBERED = 300_000
 #: Pieces that are looked up at a time.
-GROUP = 300_000
+GROUP = 50_000
 BATCH_BYTES = 1 << 18
 #: New words that are encoded as lines of one text.
 LINES = 4_096
@@ -117,9 +117,8 @@ class PieceEncoder:
                 yield [ids[0], *map(known.__getitem__, pieces[1:])]
             else:
                 yield ids
-        if len(known) > REMEMBERED:  # what came first is what recurs most
-            for piece in [piece for piece in missed if piece in known][REMEMBERED - len(known) :]:
-                del known[piece]
+        while len(known) > REMEMBERED:  # what came first is what recurs most
+            known.popitem()
 
     def _learn(self, missed: set[str]) -> None:
         """Remember the ids of pieces, each with a space before it."""

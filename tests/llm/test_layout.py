@@ -57,6 +57,14 @@ def test_remembered_pieces_stay_bounded(monkeypatch):
     assert len(encoder.known) <= 10
 
 
+def test_words_remembered_without_their_marks_stay_bounded(monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED", 10)
+    encoder = tokenizing.PieceEncoder(tokenizing.vocabulary())
+    for i in range(9):
+        list(encoder.encode([" ".join(f"w{i}x{j}y!" for j in range(8))]))
+    assert len(encoder.known) <= 10
+
+
 def test_packing_round_trip(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS * 3)], "doc_id long, text string, length int")
     packed = sequence_packing.pack(sequence_packing.token_pieces(docs, capacity=64, with_ids=True), capacity=64).collect()
