@@ -169,8 +169,10 @@ def load_games(
             *[F.col(p).alias(q) for p, q in zip(position, FEED_POSITION)], "game_id", "role", "team_id"
         )
         store.quarantine_append(set_aside, location, "unknown_team_games", [*FEED_POSITION, "role"])
-    store.record_file_counts(file_counts(records, accepted, position, files), location)
-    store.validated_append(accepted, location, "games")
+    counts = written(file_counts(records, accepted, position, files), "file-counts")
+    store.record_file_counts(counts, location)
+    inserted = counts.agg(F.sum("records_inserted")).first()[0]
+    store.validated_append(accepted, location, "games", inserted or 0)
     return accepted
 
 

@@ -86,29 +86,30 @@ def table_scan(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(location, table)).select(*columns)
 
 
-def clustered(df: DataFrame, table: str) -> DataFrame:
+def clustered(df: DataFrame, table: str, rows: int | None = None) -> DataFrame:
     """Lay rows out for the table's access paths.
 
     Range partitioning on the sort columns (sampled, so balanced however the
     keys are skewed) gives each task a contiguous slice of seasons and dates;
     sorting within the task orders the files' row groups. A partition count is given
     only for very many rows, to bound what a task sorts; otherwise adaptive execution coalesces
-    the slices of a small batch instead of writing many tiny files.
+    the slices of a small batch instead of writing many tiny files. ``rows`` is about how many there are, if
+    that is known; otherwise they are counted, which takes all the work behind ``df`` once more.
     """
     sort_by = SORT_BY[table]
-    tasks = tasks_for(df.count(), df.sparkSession)
+    tasks = tasks_for(df.count() if rows is None else rows, df.sparkSession)
     return df.repartitionByRange(*tasks, *[F.col(c) for c in sort_by]).sortWithinPartitions(*sort_by)
 
 
-def validated_append(df: DataFrame, location: str, table: str) -> None:
+def validated_append(df: DataFrame, location: str, table: str, rows: int | None = None) -> None:
     """Append an already validated batch in one write job.
 
     Validation happens before this call, so bad data writes nothing. A crash
     inside the job commit can leave part of the batch; replaying the load
-    completes it, because stored rows win on every key.
+    completes it, because stored rows win on every key. ``rows`` as in ``clustered``.
     """
     columns = TEAM_COLUMNS if table == "teams" else GAME_COLUMNS
-    _writer(clustered(df.select(*columns), table), table, "append").parquet(
+    _writer(clustered(df.select(*columns), table, rows), table, "append").parquet(
         table_path(location, table)
     )
 
@@ -143,10 +144,10 @@ def read_quarantine(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/quarantine/{name}")
 
 
-def clustered_write(df: DataFrame, path: str) -> None:
+def clustered_write(df: DataFrame, path: str, rows: int | None = None) -> None:
     """Write a games table to the new folder ``path``, partitioned by season and
-    sorted by date and home team within each season; an existing folder is an error."""
-    _writer(clustered(df.select(*GAME_COLUMNS), "games"), "games", "errorifexists").parquet(path)
+    sorted by date and home team within each season; an existing folder is an error. ``rows`` as in ``clustered``."""
+    _writer(clustered(df.select(*GAME_COLUMNS), "games", rows), "games", "errorifexists").parquet(path)
 
 
 def read_games(spark: SparkSession, path: str) -> DataFrame:

@@ -139,9 +139,10 @@ def stored_games_stream(spark: SparkSession, games_path: str) -> DataFrame:
 def _publish(df: DataFrame, result: str, batch_id: int) -> None:
     """Write one trigger's report under ``result`` as its own batch folder.
 
-    A replayed batch rewrites only the folder that batch id wrote before.
+    A replayed batch rewrites only the folder that batch id wrote before. The rows are shuffled into
+    one file, as ``coalesce`` would have one task keep the state of all partitions.
     """
-    df.coalesce(1).write.mode("overwrite").parquet(f"{result.rstrip('/')}/batch={batch_id}")
+    df.repartition(1).write.mode("overwrite").parquet(f"{result.rstrip('/')}/batch={batch_id}")
 
 
 def latest_report(spark: SparkSession, result: str, schema: str) -> DataFrame:

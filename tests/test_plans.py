@@ -1,11 +1,14 @@
 """Physical plans: built-in operators only, no nested-loop joins, pruning reaches the scan."""
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from matchframe import jobs, session
 from matchframe.operators.records import project_games
 from matchframe.sources import store
 from matchframe.specs import GAME_COLUMNS, GAME_FEED_HEADERS, GAMES_SCHEMA
+from matchframe.streaming import files
 
 
 def _plan(df):
@@ -140,3 +143,15 @@ def test_a_task_sorts_few_rows_however_many_partitions_a_session_allows(spark, m
         games = spark.createDataFrame(rows, GAMES_SCHEMA)
         assert store.clustered(games, "games").rdd.getNumPartitions() == tasks
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_rows_of_known_number_are_not_counted_before_writing(spark):
+    games = spark.createDataFrame([(1, "2020-01-01", 2019, 2, 3, 5, 4, 1)], GAMES_SCHEMA)
+    unread = games.where(F.raise_error(F.lit("read")).isNull())
+    assert store.clustered(unread, "games", rows=1).columns == GAMES_SCHEMA.names
+
+
+def test_published_report_is_worked_out_by_all_tasks(spark, scratch):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    files._publish(spark.range(0, 8, 1, 8).select(task("id").alias("task")), scratch, 0)
+    assert spark.read.parquet(scratch).select("task").distinct().count() == 8
