@@ -155,3 +155,9 @@ def test_published_report_is_worked_out_by_all_tasks(spark, scratch):
     task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
     files._publish(spark.range(0, 8, 1, 8).select(task("id").alias("task")), scratch, 0)
     assert spark.read.parquet(scratch).select("task").distinct().count() == 8
+
+
+def test_corrections_know_how_many_games_they_write(spark, folder, monkeypatch):
+    told, write = [], store.clustered_write
+    monkeypatch.setattr(store, "clustered_write", lambda df, path, rows=None: told.append(rows) or write(df, path, rows))
+    assert [jobs.apply_game_corrections(spark, folder).count()] == told
